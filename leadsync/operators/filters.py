@@ -79,7 +79,7 @@ def filter_tenant(orders: DataFrame, projects: DataFrame, charities: DataFrame,
     )
 
 
-def in_report_window(report: DataFrame, rules: ReportRules):
+def in_report_window(rules: ReportRules):
     """Predicate: the report row's signup date is a strict date inside the window."""
     return signup_window_predicate(strict_date(F.col("signup_date")), rules)
 
