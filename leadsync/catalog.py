@@ -636,3 +636,55 @@ def approx_calls_per_lead_quantiles(spark: SparkSession, tables_dir: str) -> Dat
 
 def approx_distinct_leads_per_agent(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summ.approx_distinct_leads_per_agent(tables_at(spark, tables_dir)["call_attempts"])
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def call_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls per lead, counted as call attempts stream in."""
+    from leadsync.streaming import jobs
+
+    return jobs.call_counts(spark, tables_dir, fresh_dir(spark, "call_counts_stream"))
+
+
+def agent_hourly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls per agent per clock hour, counted as call attempts stream in."""
+    from leadsync.streaming import jobs
+
+    return jobs.agent_hourly(spark, tables_dir, fresh_dir(spark, "agent_hourly_stream"))
+
+
+def latest_recording_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest recordings per call and project, kept current as recordings stream in."""
+    from leadsync.streaming import jobs
+
+    return jobs.latest_recording(spark, tables_dir, fresh_dir(spark, "latest_recording_stream"))
+
+
+def report_sync_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report upserted after each streamed batch of leads, attempts and recordings."""
+    from leadsync.streaming import jobs
+
+    t = tables_at(spark, tables_dir)
+    return jobs.report_sync(spark, tables_dir, fresh_dir(spark, "report_sync_stream"), t.path("report"), RULES)
+
+
+CALL_COUNTS_STREAM_SQL = "SELECT lead_pk, COUNT(*) AS calls FROM call_attempts GROUP BY lead_pk"
+AGENT_HOURLY_STREAM_SQL = """
+SELECT agent_pk, date_trunc('hour', finished_at) AS window_start, COUNT(DISTINCT attempt_pk) AS calls
+FROM call_attempts WHERE finished_at IS NOT NULL GROUP BY 1, 2
+"""
+LATEST_RECORDING_STREAM_SQL = """
+WITH mx AS (SELECT attempt_pk, project_pk, MAX(ended_at) AS m FROM recordings GROUP BY attempt_pk, project_pk)
+SELECT r.attempt_pk, r.project_pk, r.ended_at, r.file_name
+FROM recordings r JOIN mx ON r.attempt_pk = mx.attempt_pk AND r.project_pk = mx.project_pk AND r.ended_at = mx.m
+"""
+
+
+def initial_load_from(spark: SparkSession, tables_dir: str, header_only: DataFrame) -> DataFrame:
+    """First fill of ``header_only`` (a report with no rows) from a 400-day window of leads."""
+    t = tables_at(spark, tables_dir)
+    root = fresh_dir(spark, "report_initial_load")
+    syn.initial_load(spark, root, t, RULES.with_(days_back=400), header_only)
+    return ReportStore(spark, root).read()

@@ -200,23 +200,24 @@ FROM lr
 _MANAGED = ", ".join(MANAGED_COLUMNS)
 
 
-def _upsert_ctes(scope_all: bool) -> str:
+def _upsert_ctes(scope_all: bool, base: str = "SELECT * FROM report") -> str:
     scope = "TRUE" if scope_all else sql.in_signup_window("signup_date")
     return f"""
 lr AS ({LEAD_REPORT_SQL}),
+base AS ({base}),
 rendered AS (SELECT {_render_sql()} FROM lr),
-scope AS (SELECT * FROM report WHERE {scope}),
+scope AS (SELECT * FROM base WHERE {scope}),
 addressed AS (SELECT s.sheet_row, s.result_id FROM scope s JOIN rendered r ON s.result_id = r.result_id),
 newkeys AS (
   SELECT r.* FROM rendered r
   WHERE NOT EXISTS (SELECT 1 FROM scope s WHERE s.result_id = r.result_id)
 ),
-top AS (SELECT coalesce(max(sheet_row), 1) AS m FROM report),
+top AS (SELECT coalesce(max(sheet_row), 1) AS m FROM base),
 updated AS (
   SELECT rep.sheet_row,
          {", ".join(f"CASE WHEN a.sheet_row IS NOT NULL THEN r.{c} ELSE rep.{c} END AS {c}" for c in MANAGED_COLUMNS)},
          rep.note
-  FROM report rep
+  FROM base rep
   LEFT JOIN addressed a ON rep.sheet_row = a.sheet_row
   LEFT JOIN rendered r ON a.result_id = r.result_id
 ),
@@ -227,9 +228,9 @@ appended AS (
 )"""
 
 
-def _upsert_sql(scope_all: bool) -> str:
+def _upsert_sql(scope_all: bool, base: str = "SELECT * FROM report") -> str:
     return f"""
-WITH {_upsert_ctes(scope_all)}
+WITH {_upsert_ctes(scope_all, base)}
 SELECT * FROM updated
 UNION ALL
 SELECT * FROM appended
@@ -238,6 +239,10 @@ SELECT * FROM appended
 
 REPORT_UPSERT_SQL = _upsert_sql(scope_all=False)
 REPORT_UPSERT_ALL_SCOPE_SQL = _upsert_sql(scope_all=True)
+# First fill of a header-only report: every lead of a 400-day window appended from row 2.
+REPORT_INITIAL_LOAD_SQL = sql.with_parameters(
+    _upsert_sql(scope_all=False, base="SELECT * FROM report WHERE FALSE"), days_back=400
+)
 
 JOIN_ROW_ADDRESS_SQL = f"WITH {_upsert_ctes(False)} SELECT sheet_row, result_id FROM addressed"
 SEMI_EXISTING_SQL = f"WITH {_upsert_ctes(False)} SELECT DISTINCT result_id FROM addressed"

@@ -46,13 +46,21 @@ class Published:
 
 
 class ReportStore:
-    """Snapshots of one report under ``root``, seeded by an existing table."""
-
-    def __init__(self, spark: SparkSession, root: str, seed: str | None = None, schema: T.StructType = schemas.REPORT):
+    """Snapshots of one table (by default the report) under ``root``, seeded by an existing table."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        seed: str | None = None,
+        schema: T.StructType = schemas.REPORT,
+        name: str = "report",
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed
         self.schema = schema
+        self.name = name
 
     @property
     def log_path(self) -> str:
@@ -81,7 +89,18 @@ class ReportStore:
 
     def read(self, path: str | None = None) -> DataFrame:
         df = self.spark.read.parquet(path or self.current_path())
-        return conform("report", df, self.schema)
+        return conform(self.name, df, self.schema)
+
+    def read_or_empty(self) -> DataFrame:
+        """The newest snapshot, or no rows when nothing is published and there is no seed."""
+        if self.latest() is None and self.seed is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.read()
+
+    def published_before(self, label_number: int) -> Published | None:
+        """The newest entry whose numeric label is below ``label_number``."""
+        earlier = [p for p in self.history() if p.label is not None and p.label.isdigit() and int(p.label) < label_number]
+        return earlier[-1] if earlier else None
 
     def publish(self, snapshot: DataFrame, label: str | None = None, updated_rows: int = 0, appended_rows: int = 0) -> Published:
         """Write ``snapshot`` to a new folder, then append its entry to the log."""
