@@ -18,25 +18,28 @@ from leadsync.functions.rules import order_status_label
 from leadsync.functions.text import agent_full_name
 from leadsync.operators.aggregates import count_repeat_calls, latest_recordings
 from leadsync.operators.filters import client_projects, filter_order_window
-from leadsync.operators.sizing import KEYSET_MAX_ROWS, bounded_broadcast, row_count_at_most
+from leadsync.operators.sizing import KEYSET_MAX_ROWS, broadcast_if, row_count_at_most
 
 ATTEMPT_COLUMNS = ("attempt_pk", "agent_pk", "project_pk", "finished_at")
 
 
-def restrict(big: DataFrame, keys: DataFrame, on: list[str], max_rows: int = KEYSET_MAX_ROWS) -> DataFrame:
+def restrict(big: DataFrame, keys: DataFrame, on: list[str], small: bool | None = None) -> DataFrame:
     """Rows of ``big`` whose ``on`` values occur in ``keys``.
 
-    The distinct key set is broadcast when measured under ``max_rows``; above
-    that the semi-join shuffles both sides on the key.
+    ``small`` says whether the distinct key set is known to be within
+    ``KEYSET_MAX_ROWS`` (the caller measured a bound); when it is not given,
+    the key set is counted. A small key set is broadcast, so ``big`` is
+    filtered where it is read and only its matching rows reach a shuffle;
+    otherwise the semi-join shuffles both sides on the key.
     """
     present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in on])
     keyset = keys.select(*on).where(present).distinct()
-    if row_count_at_most(keyset, max_rows):
-        keyset = F.broadcast(keyset)
-    return big.join(keyset, on, "left_semi")
+    if small is None:
+        small = row_count_at_most(keyset, KEYSET_MAX_ROWS)
+    return big.join(broadcast_if(keyset, small), on, "left_semi")
 
 
-def join_last_attempt(leads: DataFrame, attempts: DataFrame, prune: bool = True) -> DataFrame:
+def join_last_attempt(leads: DataFrame, attempts: DataFrame, prune: bool = True, small: bool | None = None) -> DataFrame:
     """Each lead with the attempt its last-attempt pointer names (not the latest by time).
 
     A stored copy of that attempt gives a second, identical row; a NULL or
@@ -45,7 +48,7 @@ def join_last_attempt(leads: DataFrame, attempts: DataFrame, prune: bool = True)
     att = attempts.select(*ATTEMPT_COLUMNS)
     if prune:
         pointers = leads.select(F.col("last_attempt_pk").alias("attempt_pk"))
-        att = restrict(att, pointers, ["attempt_pk"])
+        att = restrict(att, pointers, ["attempt_pk"], small)
     att = att.withColumnRenamed("attempt_pk", "_attempt")
     joined = leads.join(att, leads["last_attempt_pk"] == att["_attempt"], "left")
     return joined.withColumnRenamed("_attempt", "attempt_pk")
@@ -53,7 +56,7 @@ def join_last_attempt(leads: DataFrame, attempts: DataFrame, prune: bool = True)
 
 def join_agent(rows: DataFrame, agents: DataFrame) -> DataFrame:
     """Adds the agent's name parts and display name for ``agent_pk``; no agent gives '  '."""
-    dims = bounded_broadcast(agents.select("agent_pk", "first_name", "infix", "last_name"))
+    dims = agents.select("agent_pk", "first_name", "infix", "last_name")
     joined = rows.join(dims, "agent_pk", "left")
     return joined.withColumn("agent_name", agent_full_name(F.col("first_name"), F.col("infix"), F.col("last_name")))
 
@@ -70,21 +73,21 @@ def join_result_code(leads: DataFrame, result_codes: DataFrame, rules: ReportRul
     Codes match when trailing spaces are ignored (case and leading spaces
     count). Leads with a NULL or unknown code drop out.
     """
-    codes = bounded_broadcast(campaign_codes(result_codes, rules))
+    codes = campaign_codes(result_codes, rules)
     keyed = leads.withColumn("_code", F.rtrim("last_result_code"))
     return keyed.join(codes, "_code", "inner").drop("_code")
 
 
-def join_call_counts(leads: DataFrame, attempts: DataFrame, prune: bool = True) -> DataFrame:
+def join_call_counts(leads: DataFrame, attempts: DataFrame, prune: bool = True, small: bool | None = None) -> DataFrame:
     """Adds ``repeat_calls``: attempts over all history, NULL for leads called at most once."""
     att = attempts.select("lead_pk")
     if prune:
-        att = restrict(att, leads.select("lead_pk"), ["lead_pk"])
+        att = restrict(att, leads.select("lead_pk"), ["lead_pk"], small)
     counts = count_repeat_calls(att).withColumnRenamed("n", "repeat_calls")
     return leads.join(counts, "lead_pk", "left")
 
 
-def join_latest_recording(rows: DataFrame, recordings: DataFrame, prune: bool = True) -> DataFrame:
+def join_latest_recording(rows: DataFrame, recordings: DataFrame, prune: bool = True, small: bool | None = None) -> DataFrame:
     """Pairs each row with every newest recording of its (attempt_pk, project_pk).
 
     Rows without one (no attempt, no recordings, all end times NULL) are kept
@@ -92,7 +95,7 @@ def join_latest_recording(rows: DataFrame, recordings: DataFrame, prune: bool =
     """
     recs = recordings.select("attempt_pk", "project_pk", "ended_at", "file_name")
     if prune:
-        recs = restrict(recs, rows.select("attempt_pk", "project_pk"), ["attempt_pk", "project_pk"])
+        recs = restrict(recs, rows.select("attempt_pk", "project_pk"), ["attempt_pk", "project_pk"], small)
     newest = latest_recordings(recs).select(
         F.col("attempt_pk").alias("_r_attempt"),
         F.col("project_pk").alias("_r_project"),
@@ -106,7 +109,7 @@ def join_latest_recording(rows: DataFrame, recordings: DataFrame, prune: bool =
 def recent_client_orders(orders: DataFrame, projects: DataFrame, charities: DataFrame, rules: ReportRules) -> DataFrame:
     """Orders in the order window that belong to the served charity."""
     recent = filter_order_window(orders, rules)
-    return recent.join(bounded_broadcast(client_projects(projects, charities, rules)), "client_project_id", "inner")
+    return recent.join(client_projects(projects, charities, rules), "client_project_id", "inner")
 
 
 def order_branch_lookup(
@@ -114,7 +117,7 @@ def order_branch_lookup(
 ) -> DataFrame:
     """(id, external_id, branch) of recent orders of the served charity with a known branch."""
     recent = recent_client_orders(orders, projects, charities, rules)
-    dims = bounded_broadcast(branches.select(F.col("id").alias("branch_id"), F.col("name").alias("branch")))
+    dims = branches.select(F.col("id").alias("branch_id"), F.col("name").alias("branch"))
     return recent.join(dims, "branch_id", "inner").select("id", "external_id", "branch")
 
 
@@ -123,7 +126,7 @@ def order_status_lookup(
 ) -> DataFrame:
     """(id, external_id, order_status) of recent orders of the served charity with a known status id."""
     recent = recent_client_orders(orders, projects, charities, rules)
-    known = bounded_broadcast(statuses.select(F.col("id").alias("order_status_id")))
+    known = statuses.select(F.col("id").alias("order_status_id"))
     return recent.join(known, "order_status_id", "left_semi").select(
         "id", "external_id", order_status_label(F.col("order_status_id"), rules).alias("order_status")
     )

@@ -1,18 +1,19 @@
-"""Size checks before broadcasting.
-
-A side of a join is broadcast only after its row count has been measured to
-be under a bound; above the bound the join stays a shuffle join (AQE may still
-convert it at run time from measured shuffle sizes). Dimension tables are tiny
-in practice, but nothing promises that, so they are checked too.
+"""Size checks before broadcasting, and reuse of small intermediate sets.
+
+A side of a join is broadcast by hand only after its row count has been
+measured to be under a bound; above the bound the join stays a shuffle join.
+Joins with dimension tables carry no hint: Spark's planner broadcasts a side
+only when its size estimate (from file sizes, an upper bound for any filter
+or projection of the file) is under ``spark.sql.autoBroadcastJoinThreshold``,
+and AQE converts joins at run time from measured shuffle sizes.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a dimension table that may be shipped to every executor.
-DIMENSION_MAX_ROWS = 1_000_000
 # Rows of a key set (e.g. the leads of one look-back window) that may be
 # shipped to every executor to reduce a large table before it is shuffled.
 KEYSET_MAX_ROWS = 5_000_000
@@ -23,16 +24,30 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:
+def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
+    return F.broadcast(df) if small else df
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = KEYSET_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` when its measured size is within ``max_rows``, else ``df``."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+    return broadcast_if(df, row_count_at_most(df, max_rows))
+
+
+def keep(df: DataFrame) -> tuple[DataFrame, int]:
+    """Persist a small set that several steps read, and count it once.
+
+    Memory first, disk when memory is short; a lost executor's blocks are
+    recomputed from the plan, so the job survives it. The count both
+    materialises the set and sizes the joins that use it.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return kept, kept.count()
 
 
 def pin(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once in the shared checkpoint folder and cut its lineage.
+    """Write ``df`` to the shared checkpoint folder and cut its lineage.
 
-    Used for small intermediate sets that several later steps read (and
-    whose size decides a join strategy), so they are computed once and
-    survive the loss of an executor.
+    For results that a long chain of later steps builds on; the data then
+    survives executor loss without recomputing the chain.
     """
     return df.checkpoint(eager=True)

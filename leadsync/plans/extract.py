@@ -30,7 +30,7 @@ from leadsync.operators.joins import (
     join_latest_recording,
     join_result_code,
 )
-from leadsync.operators.sizing import pin
+from leadsync.operators.sizing import KEYSET_MAX_ROWS, keep
 from leadsync.plans import sql_text as sql
 from leadsync.sources.tables import Tables
 
@@ -87,20 +87,33 @@ EXTRACT_COLUMNS = (
 )
 
 
-def window_leads(tables: Tables, rules: ReportRules, materialise: bool = True) -> DataFrame:
+def window_leads(tables: Tables, rules: ReportRules) -> DataFrame:
     """Leads passing all extract filters, with the matched outcome code row."""
     leads = tables["leads"].select(*LEAD_COLUMNS, "imported_at")
-    qualified = join_result_code(qualify_leads(leads, rules), tables["result_codes"], rules).drop("imported_at")
-    return pin(qualified) if materialise else qualified
+    return join_result_code(qualify_leads(leads, rules), tables["result_codes"], rules).drop("imported_at")
+
+
+def kept_window_leads(tables: Tables, rules: ReportRules) -> tuple[DataFrame, bool]:
+    """The window's leads, persisted and counted once; and whether they are few enough to broadcast.
+
+    Every key set taken from them (lead ids, distinct last-attempt pointers,
+    distinct (attempt, project) pairs of those attempts) has at most one
+    value per lead, so this one count bounds them all.
+    """
+    leads, n = keep(window_leads(tables, rules))
+    return leads, n <= KEYSET_MAX_ROWS
 
 
 def joined_lead_rows(tables: Tables, rules: ReportRules, leads: DataFrame | None = None) -> DataFrame:
     """Window leads joined to last attempt, agent, repeat-call count and newest recordings."""
-    leads = window_leads(tables, rules) if leads is None else leads
-    rows = join_last_attempt(leads, tables["call_attempts"])
+    if leads is None:
+        leads, small = kept_window_leads(tables, rules)
+    else:
+        small = None
+    rows = join_last_attempt(leads, tables["call_attempts"], small=small)
     rows = join_agent(rows, tables["agents"])
-    rows = join_call_counts(rows, tables["call_attempts"])
-    return join_latest_recording(rows, tables["recordings"])
+    rows = join_call_counts(rows, tables["call_attempts"], small=small)
+    return join_latest_recording(rows, tables["recordings"], small=small)
 
 
 def lead_extract(tables: Tables, rules: ReportRules = ReportRules(), leads: DataFrame | None = None) -> DataFrame:
@@ -130,8 +143,8 @@ def lead_extract(tables: Tables, rules: ReportRules = ReportRules(), leads: Data
 
 def lead_status_calls(tables: Tables, rules: ReportRules = ReportRules()) -> DataFrame:
     """Minimum slice: each window lead's exported status and how often it was called."""
-    leads = window_leads(tables, rules, materialise=False)
-    counted = join_call_counts(leads, tables["call_attempts"], prune=True)
+    leads, small = kept_window_leads(tables, rules)
+    counted = join_call_counts(leads, tables["call_attempts"], small=small)
     return counted.select(
         "lead_pk",
         "result_id",

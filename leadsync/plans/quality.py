@@ -13,7 +13,6 @@ from leadsync.config import ReportRules
 from leadsync.functions.dates import strict_date
 from leadsync.operators.filters import filter_required, qualify_leads
 from leadsync.operators.joins import campaign_codes
-from leadsync.operators.sizing import bounded_broadcast
 from leadsync.plans import sql_text as sql
 from leadsync.sources.tables import Tables
 
@@ -29,7 +28,7 @@ def lead_rejects(tables: Tables, rules: ReportRules = ReportRules()) -> DataFram
     leads = tables["leads"].select(
         "lead_pk", "result_id", "required_marker", "imported_at", "signup_date_raw", "last_result_code"
     )
-    codes = bounded_broadcast(campaign_codes(tables["result_codes"], rules).select("_code").distinct())
+    codes = campaign_codes(tables["result_codes"], rules).select("_code").distinct()
     flagged = leads.join(
         codes.withColumn("_known", F.lit(True)), F.rtrim(leads["last_result_code"]) == codes["_code"], "left"
     )

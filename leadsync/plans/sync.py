@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from leadsync.config import ReportRules
-from leadsync.operators.sizing import pin
+from leadsync.operators.sizing import keep
 from leadsync.plans.report import lead_report
 from leadsync.plans.upsert import plan_upsert
 from leadsync.sources.report_store import Published, ReportStore, empty_report
@@ -33,12 +33,18 @@ class SyncResult:
 def upsert_into(store: ReportStore, leads_report: DataFrame, rules: ReportRules, label: str | None = None, target: str = "report") -> SyncResult:
     """Upsert ``leads_report`` into the store's newest snapshot and publish the result."""
     report = store.read()
-    pinned = pin(leads_report)
-    if pinned.isEmpty():
-        return SyncResult(target, True, 0, 0, None)
-    plan = plan_upsert(report, pinned, rules)
-    published = store.publish(plan.snapshot, label, plan.updated_rows, plan.appended_rows)
-    return SyncResult(target, False, plan.updated_rows, plan.appended_rows, published)
+    kept, n = keep(leads_report)
+    try:
+        if n == 0:
+            return SyncResult(target, True, 0, 0, None)
+        plan = plan_upsert(report, kept, rules, n)
+        try:
+            published = store.publish(plan.snapshot, label, plan.updated_rows, plan.appended_rows)
+        finally:
+            plan.release()
+        return SyncResult(target, False, plan.updated_rows, plan.appended_rows, published)
+    finally:
+        kept.unpersist()
 
 
 def run_upsert(store: ReportStore, tables: Tables, rules: ReportRules, label: str | None = None, target: str = "report") -> SyncResult:

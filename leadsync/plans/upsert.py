@@ -23,7 +23,7 @@ from leadsync.config import ReportRules
 from leadsync.functions.render import rendered_columns
 from leadsync.operators.addressing import number_rows
 from leadsync.operators.filters import filter_valid_address, in_report_window
-from leadsync.operators.sizing import KEYSET_MAX_ROWS, bounded_broadcast, pin
+from leadsync.operators.sizing import KEYSET_MAX_ROWS, broadcast_if, keep, row_count_at_most
 from leadsync.plans import sql_text as sql
 from leadsync.plans.report import LEAD_REPORT_SQL
 from leadsync.schemas import MANAGED_COLUMNS, REPORT
@@ -55,10 +55,17 @@ def distinct_scope_keys(report: DataFrame, rules: ReportRules) -> DataFrame:
     return scope_rows(report, rules).select("result_id").distinct()
 
 
-def join_row_address(report: DataFrame, lead_report: DataFrame, rules: ReportRules) -> DataFrame:
-    """(sheet_row, result_id) of every scope row whose key is a lead key, each copy included."""
-    keys = bounded_broadcast(lead_report.select("result_id"), KEYSET_MAX_ROWS)
-    return scope_rows(report, rules).join(keys, "result_id", "inner").select("sheet_row", "result_id")
+def join_row_address(report: DataFrame, lead_report: DataFrame, rules: ReportRules, small: bool | None = None) -> DataFrame:
+    """(sheet_row, result_id) of every scope row whose key is a lead key, each copy included.
+
+    ``small``: the lead report is known to be within ``KEYSET_MAX_ROWS``
+    (counted when not given); its keys are then broadcast and the report is
+    matched where it is read.
+    """
+    keys = lead_report.select("result_id")
+    if small is None:
+        small = row_count_at_most(keys, KEYSET_MAX_ROWS)
+    return scope_rows(report, rules).join(broadcast_if(keys, small), "result_id", "inner").select("sheet_row", "result_id")
 
 
 def semi_existing(report: DataFrame, lead_report: DataFrame, rules: ReportRules) -> DataFrame:
@@ -85,11 +92,19 @@ def cell_changes(addressed: DataFrame, rendered: DataFrame) -> DataFrame:
     return exploded.select("sheet_row", (F.col("pos") + 1).cast("int").alias("col_index"), "cell_value")
 
 
-def apply_updates(report: DataFrame, addressed: DataFrame, rendered: DataFrame) -> DataFrame:
-    """Every report row once; addressed rows carry their lead's rendered cells."""
+def apply_updates(report: DataFrame, addressed: DataFrame, rendered: DataFrame, small: bool | None = None) -> DataFrame:
+    """Every report row once; addressed rows carry their lead's rendered cells.
+
+    ``small``: the addressed rows are known to be within ``KEYSET_MAX_ROWS``
+    (counted when not given); the new cells are then broadcast to the
+    report's scan instead of shuffling the whole report.
+    """
     updates = addressed.select("sheet_row", "result_id").join(rendered, "result_id", "inner")
     updates = updates.select("sheet_row", *[F.col(c).alias(f"_new_{c}") for c in MANAGED_COLUMNS])
-    updates = bounded_broadcast(updates.withColumn("_hit", F.lit(True)), KEYSET_MAX_ROWS)
+    updates = updates.withColumn("_hit", F.lit(True))
+    if small is None:
+        small = row_count_at_most(addressed, KEYSET_MAX_ROWS)
+    updates = broadcast_if(updates, small)
     joined = report.join(updates, "sheet_row", "left")
     hit = F.col("_hit").isNotNull()
     cols = []
@@ -154,17 +169,27 @@ class UpsertPlan:
     appended_rows: int
     rejected: DataFrame
 
+    def release(self) -> None:
+        """Drop the persisted key sets once the snapshot is written."""
+        self.addressed.unpersist()
+        self.new_keys.unpersist()
 
-def plan_upsert(report: DataFrame, lead_report: DataFrame, rules: ReportRules) -> UpsertPlan:
-    """Build the new snapshot of ``report`` for ``lead_report`` (pinned, non-empty)."""
+
+def plan_upsert(report: DataFrame, lead_report: DataFrame, rules: ReportRules, lead_rows: int | None = None) -> UpsertPlan:
+    """Build the new snapshot of ``report`` for a non-empty ``lead_report``.
+
+    ``lead_rows`` is the lead report's row count when the caller has it
+    (the lead report is then expected to be persisted). The update set and
+    the new keys are persisted and counted once: their counts are the
+    run's figures and size the joins that use them.
+    """
+    small_leads = None if lead_rows is None else lead_rows <= KEYSET_MAX_ROWS
     rendered = render_report(lead_report)
-    addressed_all = join_row_address(report, lead_report, rules)
+    addressed_all = join_row_address(report, lead_report, rules, small_leads)
     addressed, rejected = filter_valid_address(addressed_all)
-    addressed = pin(addressed)
-    new_keys = pin(anti_new(report, lead_report, rules))
-    updated_rows = addressed.count()
-    appended_rows = new_keys.count()
-    updated = apply_updates(report, addressed, rendered)
+    addressed, updated_rows = keep(addressed)
+    new_keys, appended_rows = keep(anti_new(report, lead_report, rules))
+    updated = apply_updates(report, addressed, rendered, updated_rows <= KEYSET_MAX_ROWS)
     if appended_rows:
         new_rendered = rendered.join(new_keys, "result_id", "left_semi")
         first_row = max_sheet_row(report) + 1

@@ -61,19 +61,27 @@ class ReportStore:
         self.seed = seed
         self.schema = schema
         self.name = name
+        self._history: list[Published] | None = None
 
     @property
     def log_path(self) -> str:
         return f"{self.root}/_published"
 
     def history(self) -> list[Published]:
-        """Published snapshots, oldest first (a small log: one row per publish)."""
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
-            rows = log.orderBy("version").collect()
-        except AnalysisException:
-            return []
-        return [Published(r.version, r.path, r.label, r.updated_rows or 0, r.appended_rows or 0) for r in rows]
+        """Published snapshots, oldest first (a small log: one row per publish).
+
+        Read once per store object; this object's own publishes extend it.
+        """
+        if self._history is None:
+            try:
+                log = self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
+                rows = log.orderBy("version").collect()
+            except AnalysisException:
+                rows = []
+            self._history = [
+                Published(r.version, r.path, r.label, r.updated_rows or 0, r.appended_rows or 0) for r in rows
+            ]
+        return list(self._history)
 
     def latest(self) -> Published | None:
         hist = self.history()
@@ -112,7 +120,9 @@ class ReportStore:
             [(version, path, label, int(updated_rows), int(appended_rows))], LOG_SCHEMA
         )
         entry.coalesce(1).write.mode("append").json(self.log_path)
-        return Published(version, path, label, updated_rows, appended_rows)
+        published = Published(version, path, label, updated_rows, appended_rows)
+        self._history = self.history() + [published]
+        return published
 
     def labels(self) -> set[str]:
         return {p.label for p in self.history() if p.label is not None}
