@@ -688,3 +688,14 @@ def initial_load_from(spark: SparkSession, tables_dir: str, header_only: DataFra
     root = fresh_dir(spark, "report_initial_load")
     syn.initial_load(spark, root, t, RULES.with_(days_back=400), header_only)
     return ReportStore(spark, root).read()
+
+
+def dangling_attempt_pointers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leads whose last-attempt pointer names a missing attempt or another lead's attempt."""
+    t = tables_at(spark, tables_dir)
+    return qa.dangling_attempt_pointers(t["leads"], t["call_attempts"])
+
+
+def recording_name_problems(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recordings whose file name cannot give a working link."""
+    return qa.recording_name_problems(tables_at(spark, tables_dir)["recordings"])

@@ -150,3 +150,57 @@ SELECT coalesce(lk.result_id, ok.result_id) AS result_id,
        CAST(coalesce(ok.orders, 0) AS BIGINT) AS orders
 FROM lk FULL OUTER JOIN ok ON lk.result_id = ok.result_id
 """
+
+
+def dangling_attempt_pointers(leads: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Leads whose last-attempt pointer names no attempt, or an attempt of another lead.
+
+    Such leads get no call time, agent or recording in the report, or those of
+    someone else; listing them lets the dialer team repair the pointers.
+    One row per lead: lead_pk, last_attempt_pk, problem (missing_attempt or
+    other_lead), owner_lead_pk (the attempt's lead, NULL when missing).
+    """
+    owners = attempts.select(F.col("attempt_pk").alias("_attempt"), F.col("lead_pk").alias("owner_lead_pk")).distinct()
+    pointed = leads.where(F.col("last_attempt_pk").isNotNull()).select("lead_pk", "last_attempt_pk")
+    joined = pointed.join(owners, pointed["last_attempt_pk"] == owners["_attempt"], "left")
+    problem = F.when(F.col("_attempt").isNull(), F.lit("missing_attempt")).when(
+        F.col("owner_lead_pk") != F.col("lead_pk"), F.lit("other_lead")
+    )
+    return joined.select("lead_pk", "last_attempt_pk", problem.alias("problem"), "owner_lead_pk").where(
+        F.col("problem").isNotNull()
+    )
+
+
+def recording_name_problems(recordings: DataFrame) -> DataFrame:
+    """Recordings whose link would be broken: the name is missing or does not start with a real yyyyMMdd day.
+
+    One row per such recordings row: attempt_pk, project_pk, file_name,
+    problem (no_name or bad_day).
+    """
+    f = F.trim(F.col("file_name"))
+    day = F.substring_index(f, "-", 1)
+    valid_day = day.rlike("^[0-9]{8}$") & F.try_to_date(day, "yyyyMMdd").isNotNull()
+    problem = F.when(f.isNull() | (f == ""), F.lit("no_name")).when(~valid_day, F.lit("bad_day"))
+    return recordings.select("attempt_pk", "project_pk", "file_name", problem.alias("problem")).where(
+        F.col("problem").isNotNull()
+    )
+
+
+DANGLING_ATTEMPT_POINTERS_SQL = """
+WITH owners AS (SELECT DISTINCT attempt_pk, lead_pk FROM call_attempts)
+SELECT l.lead_pk, l.last_attempt_pk,
+       CASE WHEN o.attempt_pk IS NULL THEN 'missing_attempt' ELSE 'other_lead' END AS problem,
+       o.lead_pk AS owner_lead_pk
+FROM leads l LEFT JOIN owners o ON o.attempt_pk = l.last_attempt_pk
+WHERE l.last_attempt_pk IS NOT NULL AND (o.attempt_pk IS NULL OR o.lead_pk <> l.lead_pk)
+"""
+
+RECORDING_NAME_PROBLEMS_SQL = """
+WITH r AS (SELECT attempt_pk, project_pk, file_name, trim(file_name) AS f FROM recordings)
+SELECT attempt_pk, project_pk, file_name,
+       CASE WHEN f IS NULL OR f = '' THEN 'no_name' ELSE 'bad_day' END AS problem
+FROM r
+WHERE f IS NULL OR f = ''
+   OR NOT regexp_full_match(split_part(f, '-', 1), '[0-9]{8}')
+   OR try_strptime(split_part(f, '-', 1), '%Y%m%d') IS NULL
+"""

@@ -47,11 +47,6 @@ def branch_order_status_summary(lead_report: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_attempts(attempts: DataFrame) -> DataFrame:
-    """One row per attempt: stored copies of an attempt are identical rows."""
-    return attempts.dropDuplicates(["attempt_pk"])
-
-
 def agent_call_activity(attempts: DataFrame) -> DataFrame:
     """Per agent and call day: distinct attempts and distinct leads, over all history."""
     calls = attempts.where(F.col("finished_at").isNotNull()).select(

@@ -68,6 +68,13 @@ ORACLES = {
     "branch_order_status_summary": summaries.BRANCH_ORDER_STATUS_SUMMARY_SQL,
     "agent_call_activity": summaries.AGENT_CALL_ACTIVITY_SQL,
     "lead_call_history": summaries.LEAD_CALL_HISTORY_SQL,
+    "dangling_attempt_pointers": quality.DANGLING_ATTEMPT_POINTERS_SQL,
+    "recording_name_problems": quality.RECORDING_NAME_PROBLEMS_SQL,
+    "call_counts_stream": catalog.CALL_COUNTS_STREAM_SQL,
+    "agent_hourly_stream": catalog.AGENT_HOURLY_STREAM_SQL,
+    "latest_recording_stream": catalog.LATEST_RECORDING_STREAM_SQL,
+    "scan_dialer": "SELECT * FROM leads",
+    "scan_backoffice": "SELECT * FROM bo_orders",
 }
 
 
