@@ -104,21 +104,27 @@ def kept_window_leads(tables: Tables, rules: ReportRules) -> tuple[DataFrame, bo
     return leads, n <= KEYSET_MAX_ROWS
 
 
-def joined_lead_rows(tables: Tables, rules: ReportRules, leads: DataFrame | None = None) -> DataFrame:
-    """Window leads joined to last attempt, agent, repeat-call count and newest recordings."""
+def joined_lead_rows(
+    tables: Tables, rules: ReportRules, leads: DataFrame | None = None, small: bool | None = None
+) -> DataFrame:
+    """Window leads joined to last attempt, agent, repeat-call count and newest recordings.
+
+    ``leads``/``small``: the window's leads and whether they fit the broadcast
+    bound, when the caller already holds them (see ``kept_window_leads``).
+    """
     if leads is None:
         leads, small = kept_window_leads(tables, rules)
-    else:
-        small = None
     rows = join_last_attempt(leads, tables["call_attempts"], small=small)
     rows = join_agent(rows, tables["agents"])
     rows = join_call_counts(rows, tables["call_attempts"], small=small)
     return join_latest_recording(rows, tables["recordings"], small=small)
 
 
-def lead_extract(tables: Tables, rules: ReportRules = ReportRules(), leads: DataFrame | None = None) -> DataFrame:
+def lead_extract(
+    tables: Tables, rules: ReportRules = ReportRules(), leads: DataFrame | None = None, small: bool | None = None
+) -> DataFrame:
     """One row per report line of the window: the fourteen extract columns."""
-    rows = joined_lead_rows(tables, rules, leads)
+    rows = joined_lead_rows(tables, rules, leads, small)
     lines = rows.groupBy(*LINE_COLUMNS).agg(F.sum("repeat_calls").alias("_calls"))
     remark, reason = reason_split(F.col("result_code"), F.col("remark"), rules)
     return lines.select(

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from leadsync.config import ReportRules
 from leadsync.operators.sizing import keep
+from leadsync.plans.extract import kept_window_leads
 from leadsync.plans.report import lead_report
 from leadsync.plans.upsert import plan_upsert
 from leadsync.sources.report_store import Published, ReportStore, empty_report
@@ -48,8 +49,15 @@ def upsert_into(store: ReportStore, leads_report: DataFrame, rules: ReportRules,
 
 
 def run_upsert(store: ReportStore, tables: Tables, rules: ReportRules, label: str | None = None, target: str = "report") -> SyncResult:
-    """Build the lead report from ``tables`` and upsert it into ``store``."""
-    return upsert_into(store, lead_report(tables, rules), rules, label, target)
+    """Build the lead report from ``tables`` and upsert it into ``store``.
+
+    The window's leads are persisted for the run and released after it.
+    """
+    leads, small = kept_window_leads(tables, rules)
+    try:
+        return upsert_into(store, lead_report(tables, rules, leads=leads, small=small), rules, label, target)
+    finally:
+        leads.unpersist()
 
 
 @dataclass(frozen=True)

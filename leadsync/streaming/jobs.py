@@ -24,8 +24,7 @@ from pyspark.sql import types as T
 from leadsync import schemas
 from leadsync.config import ReportRules
 from leadsync.operators.aggregates import latest_recordings
-from leadsync.plans.report import lead_report
-from leadsync.plans.sync import upsert_into
+from leadsync.plans.sync import run_upsert
 from leadsync.sources.report_store import ReportStore
 from leadsync.sources.tables import FrameTables, ParquetTables
 from leadsync.streaming.sources import already_published, publish_batch, read_stream, run_available
@@ -147,7 +146,7 @@ def report_sync(
 
     def upsert_seen() -> None:
         seen = FrameTables({name: zone.read() for name, zone in zones.items()}, fallback=fixed)
-        upsert_into(store, lead_report(seen, rules), rules)
+        run_upsert(store, seen, rules)
 
     for name in STREAMED_TABLES:
         zone = zones[name]
