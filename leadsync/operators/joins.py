@@ -39,6 +39,22 @@ def restrict(big: DataFrame, keys: DataFrame, on: list[str], small: bool | None
     return big.join(broadcast_if(keyset, small), on, "left_semi")
 
 
+def left_join_skipping_null_keys(left: DataFrame, right: DataFrame, cond, key: str) -> DataFrame:
+    """``left`` left-joined to ``right``, with rows whose ``key`` is NULL kept out of the shuffle.
+
+    A NULL key never matches, yet a shuffle join sends every NULL-key row to
+    the same task; when many rows lack the key (leads never called, calls
+    without a recording) that task would hold them all. Those rows bypass
+    the join and get NULL right-hand columns.
+    """
+    right_fields = [f for f in right.schema.fields]
+    matched = left.where(F.col(key).isNotNull()).join(right, cond, "left")
+    unmatched = left.where(F.col(key).isNull()).select(
+        *left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in right_fields]
+    )
+    return matched.unionByName(unmatched)
+
+
 def join_last_attempt(leads: DataFrame, attempts: DataFrame, prune: bool = True, small: bool | None = None) -> DataFrame:
     """Each lead with the attempt its last-attempt pointer names (not the latest by time).
 
@@ -50,7 +66,7 @@ def join_last_attempt(leads: DataFrame, attempts: DataFrame, prune: bool = True,
         pointers = leads.select(F.col("last_attempt_pk").alias("attempt_pk"))
         att = restrict(att, pointers, ["attempt_pk"], small)
     att = att.withColumnRenamed("attempt_pk", "_attempt")
-    joined = leads.join(att, leads["last_attempt_pk"] == att["_attempt"], "left")
+    joined = left_join_skipping_null_keys(leads, att, F.col("last_attempt_pk") == F.col("_attempt"), "last_attempt_pk")
     return joined.withColumnRenamed("_attempt", "attempt_pk")
 
 
@@ -103,7 +119,7 @@ def join_latest_recording(rows: DataFrame, recordings: DataFrame, prune: bool =
         "file_name",
     )
     cond = (F.col("attempt_pk") == F.col("_r_attempt")) & (F.col("project_pk") == F.col("_r_project"))
-    return rows.join(newest, cond, "left").drop("_r_attempt", "_r_project")
+    return left_join_skipping_null_keys(rows, newest, cond, "attempt_pk").drop("_r_attempt", "_r_project")
 
 
 def recent_client_orders(orders: DataFrame, projects: DataFrame, charities: DataFrame, rules: ReportRules) -> DataFrame:

@@ -78,7 +78,14 @@ ORACLES = {
 }
 
 
+# Plan nodes that must not appear: row-at-a-time Python, and pair-emitting joins.
+FORBIDDEN_PLAN_NODES = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
+
+
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_job_matches_reference_sql(name, spark, sf001, duck001):
+def test_job_matches_reference_sql(name, spark, sf001, duck001, capsys):
     df = getattr(catalog, name)(spark, sf001)
     assert_same_rows(df, duck001, ORACLES[name])
+    df.explain(mode="formatted")
+    plan = capsys.readouterr().out
+    assert not [node for node in FORBIDDEN_PLAN_NODES if node in plan], plan[:2000]
