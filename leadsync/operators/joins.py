@@ -45,7 +45,8 @@ def left_join_skipping_null_keys(left: DataFrame, right: DataFrame, cond, key: s
     A NULL key never matches, yet a shuffle join sends every NULL-key row to
     the same task; when many rows lack the key (leads never called, calls
     without a recording) that task would hold them all. Those rows bypass
-    the join and get NULL right-hand columns.
+    the join and get NULL right-hand columns. Used for joins of whole
+    tables; ``left`` is read twice, so it should be a scan, not a long plan.
     """
     right_fields = [f for f in right.schema.fields]
     matched = left.where(F.col(key).isNotNull()).join(right, cond, "left")
@@ -55,18 +56,37 @@ def left_join_skipping_null_keys(left: DataFrame, right: DataFrame, cond, key: s
     return matched.unionByName(unmatched)
 
 
-def join_last_attempt(leads: DataFrame, attempts: DataFrame, prune: bool = True, small: bool | None = None) -> DataFrame:
+def pointed_attempts(leads: DataFrame, attempts: DataFrame, small: bool | None = None) -> DataFrame:
+    """The call attempts the leads' last-attempt pointers name (copies included)."""
+    pointers = leads.select(F.col("last_attempt_pk").alias("attempt_pk"))
+    return restrict(attempts.select(*ATTEMPT_COLUMNS), pointers, ["attempt_pk"], small)
+
+
+def join_last_attempt(
+    leads: DataFrame,
+    attempts: DataFrame,
+    prune: bool = True,
+    small: bool | None = None,
+    pointed: DataFrame | None = None,
+) -> DataFrame:
     """Each lead with the attempt its last-attempt pointer names (not the latest by time).
 
     A stored copy of that attempt gives a second, identical row; a NULL or
-    dangling pointer gives NULL attempt columns.
+    dangling pointer gives NULL attempt columns. ``pointed`` is the result of
+    ``pointed_attempts`` when the caller already built it.
     """
-    att = attempts.select(*ATTEMPT_COLUMNS)
-    if prune:
-        pointers = leads.select(F.col("last_attempt_pk").alias("attempt_pk"))
-        att = restrict(att, pointers, ["attempt_pk"], small)
+    if pointed is not None:
+        att = pointed
+    elif prune:
+        att = pointed_attempts(leads, attempts, small)
+    else:
+        att = attempts.select(*ATTEMPT_COLUMNS)
     att = att.withColumnRenamed("attempt_pk", "_attempt")
-    joined = left_join_skipping_null_keys(leads, att, F.col("last_attempt_pk") == F.col("_attempt"), "last_attempt_pk")
+    cond = F.col("last_attempt_pk") == F.col("_attempt")
+    if prune or pointed is not None:
+        joined = leads.join(att, cond, "left")
+    else:
+        joined = left_join_skipping_null_keys(leads, att, cond, "last_attempt_pk")
     return joined.withColumnRenamed("_attempt", "attempt_pk")
 
 
@@ -94,24 +114,43 @@ def join_result_code(leads: DataFrame, result_codes: DataFrame, rules: ReportRul
     return keyed.join(codes, "_code", "inner").drop("_code")
 
 
-def join_call_counts(leads: DataFrame, attempts: DataFrame, prune: bool = True, small: bool | None = None) -> DataFrame:
-    """Adds ``repeat_calls``: attempts over all history, NULL for leads called at most once."""
+def join_call_counts(
+    leads: DataFrame,
+    attempts: DataFrame,
+    prune: bool = True,
+    small: bool | None = None,
+    keys: DataFrame | None = None,
+) -> DataFrame:
+    """Adds ``repeat_calls``: attempts over all history, NULL for leads called at most once.
+
+    ``keys`` (with lead_pk) names the leads whose calls are counted, when it
+    is cheaper to get than ``leads`` itself.
+    """
     att = attempts.select("lead_pk")
     if prune:
-        att = restrict(att, leads.select("lead_pk"), ["lead_pk"], small)
+        att = restrict(att, (leads if keys is None else keys).select("lead_pk"), ["lead_pk"], small)
     counts = count_repeat_calls(att).withColumnRenamed("n", "repeat_calls")
     return leads.join(counts, "lead_pk", "left")
 
 
-def join_latest_recording(rows: DataFrame, recordings: DataFrame, prune: bool = True, small: bool | None = None) -> DataFrame:
+def join_latest_recording(
+    rows: DataFrame,
+    recordings: DataFrame,
+    prune: bool = True,
+    small: bool | None = None,
+    calls: DataFrame | None = None,
+) -> DataFrame:
     """Pairs each row with every newest recording of its (attempt_pk, project_pk).
 
     Rows without one (no attempt, no recordings, all end times NULL) are kept
-    once with NULL recording columns.
+    once with NULL recording columns. ``calls`` (with attempt_pk and
+    project_pk) names the calls whose recordings are needed, when it is
+    cheaper to get than ``rows`` itself.
     """
     recs = recordings.select("attempt_pk", "project_pk", "ended_at", "file_name")
     if prune:
-        recs = restrict(recs, rows.select("attempt_pk", "project_pk"), ["attempt_pk", "project_pk"], small)
+        wanted = (rows if calls is None else calls).select("attempt_pk", "project_pk")
+        recs = restrict(recs, wanted, ["attempt_pk", "project_pk"], small)
     newest = latest_recordings(recs).select(
         F.col("attempt_pk").alias("_r_attempt"),
         F.col("project_pk").alias("_r_project"),
@@ -119,7 +158,11 @@ def join_latest_recording(rows: DataFrame, recordings: DataFrame, prune: bool =
         "file_name",
     )
     cond = (F.col("attempt_pk") == F.col("_r_attempt")) & (F.col("project_pk") == F.col("_r_project"))
-    return left_join_skipping_null_keys(rows, newest, cond, "attempt_pk").drop("_r_attempt", "_r_project")
+    if prune:
+        joined = rows.join(newest, cond, "left")
+    else:
+        joined = left_join_skipping_null_keys(rows, newest, cond, "attempt_pk")
+    return joined.drop("_r_attempt", "_r_project")
 
 
 def recent_client_orders(orders: DataFrame, projects: DataFrame, charities: DataFrame, rules: ReportRules) -> DataFrame:

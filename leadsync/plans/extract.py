@@ -29,6 +29,7 @@ from leadsync.operators.joins import (
     join_last_attempt,
     join_latest_recording,
     join_result_code,
+    pointed_attempts,
 )
 from leadsync.operators.sizing import KEYSET_MAX_ROWS, keep
 from leadsync.plans import sql_text as sql
@@ -114,10 +115,11 @@ def joined_lead_rows(
     """
     if leads is None:
         leads, small = kept_window_leads(tables, rules)
-    rows = join_last_attempt(leads, tables["call_attempts"], small=small)
+    pointed = pointed_attempts(leads, tables["call_attempts"], small)
+    rows = join_last_attempt(leads, tables["call_attempts"], small=small, pointed=pointed)
     rows = join_agent(rows, tables["agents"])
-    rows = join_call_counts(rows, tables["call_attempts"], small=small)
-    return join_latest_recording(rows, tables["recordings"], small=small)
+    rows = join_call_counts(rows, tables["call_attempts"], small=small, keys=leads)
+    return join_latest_recording(rows, tables["recordings"], small=small, calls=pointed)
 
 
 def lead_extract(

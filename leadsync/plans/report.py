@@ -23,7 +23,8 @@ from leadsync.functions.dates import calendar_columns, strict_date
 from leadsync.functions.rules import escalate_status, override_caption
 from leadsync.functions.text import recording_url, trim_white_space
 from leadsync.operators.aggregates import asc_nulls_last, desc_nulls_last, first_per_key
-from leadsync.operators.joins import order_branch_lookup, order_status_lookup
+from leadsync.functions.rules import order_status_label
+from leadsync.operators.joins import order_branch_lookup, order_status_lookup, recent_client_orders
 from leadsync.plans import sql_text as sql
 from leadsync.plans.extract import LEAD_EXTRACT_SQL, lead_extract
 from leadsync.schemas import MANAGED_COLUMNS
@@ -59,23 +60,22 @@ def branch_lookup(tables: Tables, rules: ReportRules) -> DataFrame:
     )
 
 
-def key_status(tables: Tables, rules: ReportRules) -> DataFrame:
-    """(result_id, order_status): the first status label of the key's orders, NULLs last."""
-    return (
-        status_lookup(tables, rules)
-        .where(F.col("external_id").isNotNull())
-        .groupBy(F.col("external_id").alias("result_id"))
-        .agg(F.min("order_status").alias("order_status"))
-    )
-
+def key_orders(tables: Tables, rules: ReportRules) -> DataFrame:
+    """(result_id, order_status, branch) per key, from one pass over the recent client orders.
 
-def key_branch(tables: Tables, rules: ReportRules) -> DataFrame:
-    """(result_id, branch): the first trimmed branch name of the key's orders, NULLs last."""
-    return (
-        branch_lookup(tables, rules)
-        .where(F.col("external_id").isNotNull())
-        .groupBy(F.col("external_id").alias("result_id"))
-        .agg(F.min(trim_white_space(F.col("branch"))).alias("branch"))
+    The first status label among the key's orders with a known status, and
+    the first trimmed name among those with a known branch (NULLs last); one
+    scan of the orders and one shuffle serve both lookups.
+    """
+    recent = recent_client_orders(tables["bo_orders"], tables["bo_projects"], tables["bo_charities"], rules)
+    recent = recent.where(F.col("external_id").isNotNull())
+    statuses = tables["bo_order_statuses"].select(F.col("id").alias("order_status_id"), F.lit(True).alias("_known"))
+    branches = tables["bo_branches"].select(F.col("id").alias("branch_id"), F.col("name").alias("_branch"), F.lit(True).alias("_has_branch"))
+    rows = recent.join(statuses, "order_status_id", "left").join(branches, "branch_id", "left")
+    label = order_status_label(F.col("order_status_id"), rules)
+    return rows.groupBy(F.col("external_id").alias("result_id")).agg(
+        F.min(F.when(F.col("_known"), label)).alias("order_status"),
+        F.min(F.when(F.col("_has_branch"), trim_white_space(F.col("_branch")))).alias("branch"),
     )
 
 
@@ -121,9 +121,7 @@ def lead_report(
     """
     extract = lead_extract(tables, rules, leads, small) if extract is None else extract
     lines = first_line_per_key(recode_lines(extract, rules))
-    enriched = lines.join(key_status(tables, rules), "result_id", "left").join(
-        key_branch(tables, rules), "result_id", "left"
-    )
+    enriched = lines.join(key_orders(tables, rules), "result_id", "left")
     cal = calendar_columns(F.col("signup_date"))
     return enriched.select(
         *[cal[c].alias(c) if c in cal else F.col(c) for c in MANAGED_COLUMNS]
