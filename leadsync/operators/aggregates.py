@@ -69,18 +69,19 @@ def asc_nulls_last(c: Column) -> list[Column]:
     return [c.isNull(), c]
 
 
-def first_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
-    """One row per ``key``: the smallest by the struct of ``order`` fields.
+def first_per_key(df: DataFrame, key: str | list[str], order: list[Column]) -> DataFrame:
+    """One row per ``key`` (a column or list of columns): the smallest by the struct of ``order`` fields.
 
     ``order`` is a list of sort fields compared left to right (ascending);
     build them with ``asc_nulls_last`` / ``desc_nulls_last``. The pick is an
     aggregate (``min_by``), so it is combined map-side and never gathers a
     whole group in one task.
     """
-    payload = [c for c in df.columns if c != key]
+    keys = [key] if isinstance(key, str) else list(key)
+    payload = [c for c in df.columns if c not in keys]
     sort_key = F.struct(*[o.alias(f"k{i}") for i, o in enumerate(order)])
-    picked = df.groupBy(key).agg(F.min_by(F.struct(*payload), sort_key).alias("_row"))
-    return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in payload])
+    picked = df.groupBy(*keys).agg(F.min_by(F.struct(*payload), sort_key).alias("_row"))
+    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload])
 
 
 def distinct_keys(df: DataFrame, key: str = "result_id") -> DataFrame:

@@ -126,10 +126,19 @@ def lead_extract(
     tables: Tables, rules: ReportRules = ReportRules(), leads: DataFrame | None = None, small: bool | None = None
 ) -> DataFrame:
     """One row per report line of the window: the fourteen extract columns."""
-    rows = joined_lead_rows(tables, rules, leads, small)
-    lines = rows.groupBy(*LINE_COLUMNS).agg(F.sum("repeat_calls").alias("_calls"))
+    return extract_lines(joined_lead_rows(tables, rules, leads, small), rules)
+
+
+def extract_lines(rows: DataFrame, rules: ReportRules, by: tuple[str, ...] = ()) -> DataFrame:
+    """Group joined lead rows into report lines and apply the extract's rules.
+
+    ``by`` are extra grouping columns kept in front (e.g. the run day when
+    several runs are computed at once).
+    """
+    lines = rows.groupBy(*by, *LINE_COLUMNS).agg(F.sum("repeat_calls").alias("_calls"))
     remark, reason = reason_split(F.col("result_code"), F.col("remark"), rules)
     return lines.select(
+        *by,
         "result_id",
         "recruiter",
         agent_full_name(F.col("first_name"), F.col("infix"), F.col("last_name")).alias("agent_name"),

@@ -15,18 +15,17 @@ multiplying lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadsync.config import ReportRules
 from leadsync.functions.dates import calendar_columns, strict_date
-from leadsync.functions.rules import escalate_status, override_caption
+from leadsync.functions.rules import escalate_status, order_status_label, override_caption
 from leadsync.functions.text import recording_url, trim_white_space
 from leadsync.operators.aggregates import asc_nulls_last, desc_nulls_last, first_per_key
-from leadsync.functions.rules import order_status_label
 from leadsync.operators.joins import order_branch_lookup, order_status_lookup, recent_client_orders
 from leadsync.plans import sql_text as sql
-from leadsync.plans.extract import LEAD_EXTRACT_SQL, lead_extract
+from leadsync.plans.extract import LEAD_EXTRACT_SQL, extract_lines, lead_extract
 from leadsync.schemas import MANAGED_COLUMNS
 from leadsync.sources.tables import Tables
 
@@ -79,10 +78,11 @@ def key_orders(tables: Tables, rules: ReportRules) -> DataFrame:
     )
 
 
-def recode_lines(extract: DataFrame, rules: ReportRules) -> DataFrame:
+def recode_lines(extract: DataFrame, rules: ReportRules, by: tuple[str, ...] = ()) -> DataFrame:
     """Extract lines with link, parsed signup date and the escalated status and caption."""
     status = escalate_status(F.col("status"), F.col("call_count"), rules)
     return extract.select(
+        *by,
         "result_id",
         "recruiter",
         "agent_name",
@@ -100,11 +100,11 @@ def recode_lines(extract: DataFrame, rules: ReportRules) -> DataFrame:
     )
 
 
-def first_line_per_key(lines: DataFrame) -> DataFrame:
+def first_line_per_key(lines: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     order = desc_nulls_last(F.col("last_called_at"))
     for c in LINE_ORDER:
         order += asc_nulls_last(F.col(c))
-    return first_per_key(lines, "result_id", order)
+    return first_per_key(lines, [*by, "result_id"], order)
 
 
 def lead_report(
@@ -185,3 +185,58 @@ SELECT result_id, recruiter, agent_name, signup_date, last_called_at, branch, st
        CAST({sql.iso_quarter('signup_date')} AS INTEGER) AS iso_quarter
 FROM ranked WHERE rn = 1
 """
+
+
+def _days_where(days: list, condition) -> Column:
+    """The run days (as a column of dates) for which ``condition(day_struct)`` holds."""
+    return F.filter(F.array(*days), condition)
+
+
+def lead_reports_for_runs(tables: Tables, rows: DataFrame, runs: dict) -> DataFrame:
+    """The lead reports of several runs at once, with a ``run_day`` column in front.
+
+    ``rows`` are joined lead rows that still carry ``imported_at`` and
+    ``signup_date`` (see ``plans.sync.span_rows``); ``runs`` maps each run
+    day to its ``ReportRules``. Each row is repeated once per run its lead
+    qualifies on, and each order once per run whose order window holds it:
+    at most one copy per run, so the work grows with the number of runs and
+    never with pairs of rows. Grouping by (run_day, key) then gives each
+    run's report exactly as ``lead_report`` would.
+    """
+    run_list = sorted(runs)
+    any_rules = runs[run_list[0]]
+    infos = [
+        F.struct(
+            F.lit(d).alias("day"),
+            F.lit(r.first_signup_date).alias("first_signup"),
+            F.lit(r.first_order_date).alias("first_order"),
+            F.lit(r.as_of_date).alias("as_of_date"),
+        )
+        for d, r in sorted(runs.items())
+    ]
+    qualifying = _days_where(
+        infos,
+        lambda i: (F.to_date(F.col("imported_at")) <= i["as_of_date"]) & (F.col("signup_date") >= i["first_signup"]),
+    )
+    per_run = rows.withColumn("_run", F.explode(qualifying)).withColumn("run_day", F.col("_run.day")).drop("_run")
+    by = ("run_day",)
+    extract = extract_lines(per_run, any_rules, by)
+    lines = first_line_per_key(recode_lines(extract, any_rules, by), by)
+
+    earliest = min(runs.values(), key=lambda r: r.first_order_date)
+    recent = recent_client_orders(tables["bo_orders"], tables["bo_projects"], tables["bo_charities"], earliest)
+    recent = recent.where(F.col("external_id").isNotNull())
+    in_window = _days_where(infos, lambda i: F.to_date(F.col("ordered_at")) >= i["first_order"])
+    orders = recent.withColumn("_run", F.explode(in_window)).withColumn("run_day", F.col("_run.day")).drop("_run")
+    statuses = tables["bo_order_statuses"].select(F.col("id").alias("order_status_id"), F.lit(True).alias("_known"))
+    branches = tables["bo_branches"].select(
+        F.col("id").alias("branch_id"), F.col("name").alias("_branch"), F.lit(True).alias("_has_branch")
+    )
+    joined = orders.join(statuses, "order_status_id", "left").join(branches, "branch_id", "left")
+    by_key = joined.groupBy("run_day", F.col("external_id").alias("result_id")).agg(
+        F.min(F.when(F.col("_known"), order_status_label(F.col("order_status_id"), any_rules))).alias("order_status"),
+        F.min(F.when(F.col("_has_branch"), trim_white_space(F.col("_branch")))).alias("branch"),
+    )
+    enriched = lines.join(by_key, ["run_day", "result_id"], "left")
+    cal = calendar_columns(F.col("signup_date"))
+    return enriched.select("run_day", *[cal[c].alias(c) if c in cal else F.col(c) for c in MANAGED_COLUMNS])

@@ -15,8 +15,13 @@ from pyspark.sql import types as T
 
 from leadsync.config import ReportRules
 from leadsync.operators.sizing import keep
-from leadsync.plans.extract import kept_window_leads
-from leadsync.plans.report import lead_report
+from pyspark.sql import functions as F
+
+from leadsync.operators.filters import filter_imported, filter_required, signup_window_predicate, with_signup_date
+from leadsync.operators.joins import join_result_code
+from leadsync.operators.sizing import KEYSET_MAX_ROWS
+from leadsync.plans.extract import LEAD_COLUMNS, extract_lines, joined_lead_rows, kept_window_leads
+from leadsync.plans.report import lead_report, lead_reports_for_runs
 from leadsync.plans.upsert import plan_upsert
 from leadsync.sources.report_store import Published, ReportStore, empty_report
 from leadsync.sources.tables import Tables
@@ -38,9 +43,9 @@ def upsert_into(store: ReportStore, leads_report: DataFrame, rules: ReportRules,
     try:
         if n == 0:
             return SyncResult(target, True, 0, 0, None)
-        plan = plan_upsert(report, kept, rules, n)
+        plan = plan_upsert(report, kept, rules, n, store.max_row())
         try:
-            published = store.publish(plan.snapshot, label, plan.updated_rows, plan.appended_rows)
+            published = store.publish(plan.snapshot, label, plan.updated_rows, plan.appended_rows, plan.max_row)
         finally:
             plan.release()
         return SyncResult(target, False, plan.updated_rows, plan.appended_rows, published)
@@ -94,6 +99,32 @@ def days(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
+def span_rows(tables: Tables, first_rules: ReportRules, last_rules: ReportRules) -> tuple[DataFrame, DataFrame]:
+    """Joined lead rows (and the persisted leads) of every lead that qualifies on some run of a span.
+
+    Runs later in the span have later cut-offs for both the import date and
+    the signup date, so a lead qualifies on some run exactly when it has the
+    required fields and a known code, was imported by the last run day and
+    signed up on or after the first run's first window day. The rows keep
+    ``imported_at`` and ``signup_date`` so each run can pick its own leads.
+    """
+    leads = tables["leads"].select(*LEAD_COLUMNS, "imported_at")
+    leads = filter_imported(filter_required(leads), last_rules)
+    leads = with_signup_date(leads).where(signup_window_predicate(F.col("signup_date"), first_rules))
+    leads = join_result_code(leads, tables["result_codes"], first_rules)
+    kept, n = keep(leads)
+    return joined_lead_rows(tables, first_rules, kept, n <= KEYSET_MAX_ROWS), kept
+
+
+def rows_of_run(rows: DataFrame, rules: ReportRules) -> DataFrame:
+    """The span rows whose lead qualifies on the run described by ``rules``."""
+    next_day = dt.datetime.combine(rules.as_of_date + dt.timedelta(days=1), dt.time())
+    return rows.where(
+        (F.col("imported_at") < F.lit(next_day).cast("timestamp_ntz"))
+        & signup_window_predicate(F.col("signup_date"), rules)
+    )
+
+
 def replay_days(
     store: ReportStore,
     tables: Tables,
@@ -107,22 +138,35 @@ def replay_days(
     Each day runs with ``as_of`` = that day at ``run_time`` and upserts into
     the previous day's snapshot. Each day's result is published with the day
     as its label, so a replay stopped part-way resumes after the last
-    published day. A day with an empty lead report publishes nothing and
-    leaves the snapshot unchanged.
+    published day. A day with an empty lead report publishes an unchanged
+    copy, so it too counts as done.
+
+    The joins of leads with call attempts, agents, call counts and
+    recordings do not depend on the day, only which leads qualify does; they
+    run once for every lead that qualifies on some day of the span, and the
+    lead reports of all days are computed together in one plan
+    (``lead_reports_for_runs``). Only the upserts, which build on each other,
+    run day by day.
     """
     done = store.labels()
+    todo = [d for d in days(first, last) if d.isoformat() not in done]
     last_published = store.latest()
-    for day in days(first, last):
-        label = day.isoformat()
-        if label in done:
-            continue
-        day_rules = rules.with_(as_of=dt.datetime.combine(day, run_time))
-        result = run_upsert(store, tables, day_rules, label=label)
-        if result.published is not None:
-            last_published = result.published
-        else:
-            # publish an unchanged copy so the day counts as done on a resume
-            last_published = store.publish(store.read(), label)
+    if not todo:
+        return last_published
+    rules_of = {d: rules.with_(as_of=dt.datetime.combine(d, run_time)) for d in todo}
+    rows, span_leads = span_rows(tables, rules_of[todo[0]], rules_of[todo[-1]])
+    reports, _ = keep(lead_reports_for_runs(tables, rows, rules_of))
+    try:
+        for day in todo:
+            day_report = reports.where(F.col("run_day") == F.lit(day)).drop("run_day")
+            result = upsert_into(store, day_report, rules_of[day], label=day.isoformat())
+            if result.published is not None:
+                last_published = result.published
+            else:
+                last_published = store.publish(store.read(), day.isoformat(), max_row=store.max_row())
+    finally:
+        reports.unpersist()
+        span_leads.unpersist()
     return last_published
 
 

@@ -16,13 +16,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadsync.config import ReportRules
 from leadsync.functions.render import rendered_columns
 from leadsync.operators.addressing import number_rows
-from leadsync.operators.filters import filter_valid_address, in_report_window
+from leadsync.operators.filters import filter_valid_address, in_report_window, usable_address
 from leadsync.operators.sizing import KEYSET_MAX_ROWS, broadcast_if, keep, row_count_at_most
 from leadsync.plans import sql_text as sql
 from leadsync.plans.report import LEAD_REPORT_SQL
@@ -126,10 +127,25 @@ def align_to_header(rendered_new: DataFrame, header: list[str]) -> DataFrame:
     return rendered_new.select(*[F.col(c) if c in have else F.lit("").alias(c) for c in header if c != "sheet_row"])
 
 
-def append_rows(report: DataFrame, aligned: DataFrame, first_row: int | None = None) -> DataFrame:
-    """The report plus the aligned rows, numbered from the last address + 1 in key order."""
+def append_rows(
+    report: DataFrame, aligned: DataFrame, first_row: int | None = None, new_rows: int | None = None
+) -> DataFrame:
+    """The report plus the aligned rows, numbered from the last address + 1 in key order.
+
+    ``new_rows`` is the number of aligned rows when the caller counted them;
+    up to ``KEYSET_MAX_ROWS`` keys are then numbered directly (the keys
+    alone, a bounded set) and the numbers joined back, otherwise the rows are
+    numbered by ranges (``operators.addressing``).
+    """
     start = (max_sheet_row(report) + 1) if first_row is None else first_row
-    numbered = number_rows(aligned, ["result_id"], start, "sheet_row")
+    if new_rows is not None and new_rows <= KEYSET_MAX_ROWS:
+        order = Window.orderBy("result_id")
+        keys = aligned.select("result_id").withColumn(
+            "sheet_row", (F.row_number().over(order) + F.lit(start - 1)).cast("long")
+        )
+        numbered = aligned.join(F.broadcast(keys), "result_id", "inner")
+    else:
+        numbered = number_rows(aligned, ["result_id"], start, "sheet_row")
     return report.unionByName(numbered.select(*report.columns))
 
 
@@ -168,35 +184,52 @@ class UpsertPlan:
     updated_rows: int
     appended_rows: int
     rejected: DataFrame
+    max_row: int
+
+    kept: tuple[DataFrame, ...] = ()
 
     def release(self) -> None:
         """Drop the persisted key sets once the snapshot is written."""
-        self.addressed.unpersist()
-        self.new_keys.unpersist()
+        for df in self.kept:
+            df.unpersist()
 
 
-def plan_upsert(report: DataFrame, lead_report: DataFrame, rules: ReportRules, lead_rows: int | None = None) -> UpsertPlan:
+def plan_upsert(
+    report: DataFrame,
+    lead_report: DataFrame,
+    rules: ReportRules,
+    lead_rows: int | None = None,
+    max_row: int | None = None,
+) -> UpsertPlan:
     """Build the new snapshot of ``report`` for a non-empty ``lead_report``.
 
     ``lead_rows`` is the lead report's row count when the caller has it
-    (the lead report is then expected to be persisted). The update set and
-    the new keys are persisted and counted once: their counts are the
-    run's figures and size the joins that use them.
+    (the lead report is then expected to be persisted); ``max_row`` the
+    report's largest row address when known. The update set and the new
+    keys are persisted and counted once: their counts are the run's figures
+    and size the joins that use them.
     """
     small_leads = None if lead_rows is None else lead_rows <= KEYSET_MAX_ROWS
     rendered = render_report(lead_report)
-    addressed_all = join_row_address(report, lead_report, rules, small_leads)
+    # one pass over the report: every scope row whose key is a lead key; the
+    # lead keys without such a row are the new ones
+    addressed_all = join_row_address(report, lead_report, rules, small_leads).persist(StorageLevel.MEMORY_AND_DISK)
     addressed, rejected = filter_valid_address(addressed_all)
-    addressed, updated_rows = keep(addressed)
-    new_keys, appended_rows = keep(anti_new(report, lead_report, rules))
+    updated_rows = addressed_all.agg(F.count(F.when(usable_address(), F.lit(1)))).first()[0]
+    new_keys, appended_rows = keep(
+        lead_report.select("result_id").join(addressed_all.select("result_id"), "result_id", "left_anti")
+    )
     updated = apply_updates(report, addressed, rendered, updated_rows <= KEYSET_MAX_ROWS)
+    last_row = max_sheet_row(report) if max_row is None else max_row
     if appended_rows:
         new_rendered = rendered.join(new_keys, "result_id", "left_semi")
-        first_row = max_sheet_row(report) + 1
-        snapshot = append_rows(updated, align_to_header(new_rendered, REPORT_COLUMNS), first_row)
+        snapshot = append_rows(updated, align_to_header(new_rendered, REPORT_COLUMNS), last_row + 1, appended_rows)
     else:
         snapshot = updated
-    return UpsertPlan(snapshot, addressed, new_keys, updated_rows, appended_rows, rejected)
+    return UpsertPlan(
+        snapshot, addressed, new_keys, updated_rows, appended_rows, rejected, last_row + appended_rows,
+        (addressed_all, new_keys),
+    )
 
 
 # Reference SQL of the upsert family, composed from the lead report's.

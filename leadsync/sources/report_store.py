@@ -32,6 +32,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("label", T.StringType()),
         T.StructField("updated_rows", T.LongType()),
         T.StructField("appended_rows", T.LongType()),
+        T.StructField("max_row", T.LongType()),
     ]
 )
 
@@ -43,6 +44,7 @@ class Published:
     label: str | None
     updated_rows: int = 0
     appended_rows: int = 0
+    max_row: int | None = None
 
 
 class ReportStore:
@@ -79,7 +81,8 @@ class ReportStore:
             except AnalysisException:
                 rows = []
             self._history = [
-                Published(r.version, r.path, r.label, r.updated_rows or 0, r.appended_rows or 0) for r in rows
+                Published(r.version, r.path, r.label, r.updated_rows or 0, r.appended_rows or 0, r.max_row)
+                for r in rows
             ]
         return list(self._history)
 
@@ -96,8 +99,12 @@ class ReportStore:
         return self.seed
 
     def read(self, path: str | None = None) -> DataFrame:
-        df = self.spark.read.parquet(path or self.current_path())
-        return conform(self.name, df, self.schema)
+        """A snapshot (the newest by default). The seed is checked against the
+        declared schema; snapshots this store wrote are read with it directly."""
+        path = path or self.current_path()
+        if path == self.seed:
+            return conform(self.name, self.spark.read.parquet(path), self.schema)
+        return self.spark.read.schema(self.schema).parquet(path)
 
     def read_or_empty(self) -> DataFrame:
         """The newest snapshot, or no rows when nothing is published and there is no seed."""
@@ -110,17 +117,38 @@ class ReportStore:
         earlier = [p for p in self.history() if p.label is not None and p.label.isdigit() and int(p.label) < label_number]
         return earlier[-1] if earlier else None
 
-    def publish(self, snapshot: DataFrame, label: str | None = None, updated_rows: int = 0, appended_rows: int = 0) -> Published:
-        """Write ``snapshot`` to a new folder, then append its entry to the log."""
+    def max_row(self) -> int:
+        """Largest row address of the newest snapshot (1 when it is empty).
+
+        Recorded in the log at each publish, so only the seed is scanned.
+        """
+        last = self.latest()
+        if last is not None and last.max_row is not None:
+            return last.max_row
+        return max_sheet_row(self.read())
+
+    def publish(
+        self,
+        snapshot: DataFrame,
+        label: str | None = None,
+        updated_rows: int = 0,
+        appended_rows: int = 0,
+        max_row: int | None = None,
+    ) -> Published:
+        """Write ``snapshot`` to a new folder, then append its entry to the log.
+
+        ``max_row`` is the snapshot's largest row address when the caller
+        knows it (report snapshots); it is kept in the log.
+        """
         last = self.latest()
         version = 1 if last is None else last.version + 1
         path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         snapshot.select(*[f.name for f in self.schema.fields]).write.parquet(path)
         entry = self.spark.createDataFrame(
-            [(version, path, label, int(updated_rows), int(appended_rows))], LOG_SCHEMA
+            [(version, path, label, int(updated_rows), int(appended_rows), max_row)], LOG_SCHEMA
         )
         entry.coalesce(1).write.mode("append").json(self.log_path)
-        published = Published(version, path, label, updated_rows, appended_rows)
+        published = Published(version, path, label, updated_rows, appended_rows, max_row)
         self._history = self.history() + [published]
         return published
 
