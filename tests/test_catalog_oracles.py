@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from leadsync import catalog
 from leadsync.plans import extract, quality, report, summaries, upsert
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, duck_for
 
 ORACLES = {
     "scan_report": catalog.SCAN_REPORT_SQL,
@@ -89,3 +91,11 @@ def test_job_matches_reference_sql(name, spark, sf001, duck001, capsys):
     df.explain(mode="formatted")
     plan = capsys.readouterr().out
     assert not [node for node in FORBIDDEN_PLAN_NODES if node in plan], plan[:2000]
+
+
+@pytest.mark.parametrize("name", sorted(ORACLES))
+def test_job_on_odd_tables(name, spark):
+    """The same comparison on the small tables with NULLs, repeated rows and repeated keys."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    df = getattr(catalog, name)(spark, folder)
+    assert_same_rows(df, duck_for(folder), ORACLES[name])

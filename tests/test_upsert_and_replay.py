@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 import tempfile
 
 import duckdb
@@ -14,10 +13,9 @@ from leadsync.config import ReportRules
 from leadsync.plans import upsert as ups
 from leadsync.plans.report import lead_report
 from leadsync.plans.sync import Target, initial_load, replay_days, run_upsert, sync_reports, upsert_into
-from leadsync.schemas import MANAGED_COLUMNS, REPORT
 from leadsync.sources.report_store import ReportStore, empty_report
 from leadsync.sources.tables import ParquetTables
-from tests.conftest import duck_for, rows_of_duck, rows_of_spark, sf_dir
+from tests.conftest import rows_of_duck, rows_of_spark, sf_dir
 
 RULES = ReportRules()
 
@@ -130,24 +128,6 @@ def test_replay_matches_daily_sql_and_resumes(spark):
     assert rows_of_spark(resumed.read()) == want
 
 
-def test_odd_tables_report_and_upsert(spark):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    tables = ParquetTables(spark, folder)
-    con = duck_for(folder)
-    from leadsync import catalog
-
-    for name, text in [
-        ("lead_report", catalog.rep.LEAD_REPORT_SQL),
-        ("report_upsert", ups.REPORT_UPSERT_SQL),
-        ("lead_rejects", catalog.qa.LEAD_REJECTS_SQL),
-        ("report_validation", catalog.qa.REPORT_VALIDATION_SQL),
-    ]:
-        got = rows_of_spark(getattr(catalog, name)(spark, folder))
-        assert got == rows_of_duck(con, text), name
-    assert tables["leads"].count() > 0
-    assert set(MANAGED_COLUMNS) < set(REPORT.fieldNames())
-
-
 @pytest.mark.parametrize("scope", ["window", "all"])
 def test_update_and_append_partition_the_keys(spark, tables001, scope):
     rules = RULES.with_(match_scope=scope)
