@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from leadsync import catalog
 from leadsync.plans import summaries
 from leadsync.schemas import LEADS, REPORT_HEADERS
-from leadsync.sources.headers import read_report_export, unique_headers
+from leadsync.sources.headers import read_report_export, unique_headers, write_report_export
 from leadsync.sources.tables import JdbcSlice, JdbcTables, ParquetTables, SchemaMismatch
 from tests.conftest import rows_of_duck, rows_of_spark
 
@@ -76,6 +76,17 @@ def test_read_report_export_with_repeated_headers(spark, sf001):
     assert sorted(tuple(r)[:20] for r in got.collect()) == want
 
 
+def test_report_export_round_trip(spark, sf001):
+    report = ParquetTables(spark, sf001)["report"]
+    path = tempfile.mkdtemp(prefix="export-") + "/grid"
+    write_report_export(report, path)
+    back = read_report_export(spark, path)
+    cells = [c for c in report.columns if c != "sheet_row"]
+    assert back.columns == cells
+    want = report.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in cells])
+    assert rows_of_spark(back) == rows_of_spark(want)
+
+
 def _within(approx: int, exact: int, tol: float) -> bool:
     return abs(approx - exact) <= tol * exact
 
