@@ -31,7 +31,7 @@ from leadsync.operators.joins import (
     join_result_code,
     pointed_attempts,
 )
-from leadsync.operators.sizing import KEYSET_MAX_ROWS, keep, row_count_at_most
+from leadsync.operators.sizing import KEYSET_MAX_ROWS, keep
 from leadsync.plans import sql_text as sql
 from leadsync.sources.tables import Tables
 
@@ -99,22 +99,16 @@ def kept_window_leads(tables: Tables, rules: ReportRules) -> tuple[DataFrame, bo
 
     Every key set taken from them (lead ids, distinct last-attempt pointers,
     distinct (attempt, project) pairs of those attempts) has at most one
-    value per lead, so this one count bounds them all.
+    value per lead, so this one count bounds them all. The plan reads the
+    leads table once instead of once per key set. Spark keeps one cache
+    entry per identical plan, so repeated runs reuse it; callers that run
+    many windows in one session release it with ``unpersist()`` (the upsert
+    jobs do).
     """
     leads, n = keep(window_leads(tables, rules))
     return leads, n <= KEYSET_MAX_ROWS
 
 
-def counted_window_leads(tables: Tables, rules: ReportRules) -> tuple[DataFrame, bool]:
-    """The window's leads (not persisted) and whether they fit the broadcast bound.
-
-    For plans returned to a caller, who may run them much later: nothing is
-    left cached; the count stops at the bound.
-    """
-    leads = window_leads(tables, rules)
-    return leads, row_count_at_most(leads, KEYSET_MAX_ROWS)
-
-
 def joined_lead_rows(
     tables: Tables, rules: ReportRules, leads: DataFrame | None = None, small: bool | None = None
 ) -> DataFrame:
@@ -124,7 +118,7 @@ def joined_lead_rows(
     bound, when the caller already holds them (see ``kept_window_leads``).
     """
     if leads is None:
-        leads, small = counted_window_leads(tables, rules)
+        leads, small = kept_window_leads(tables, rules)
     pointed = pointed_attempts(leads, tables["call_attempts"], small)
     rows = join_last_attempt(leads, tables["call_attempts"], small=small, pointed=pointed)
     rows = join_agent(rows, tables["agents"])
@@ -170,7 +164,7 @@ def extract_lines(rows: DataFrame, rules: ReportRules, by: tuple[str, ...] = ())
 
 def lead_status_calls(tables: Tables, rules: ReportRules = ReportRules()) -> DataFrame:
     """Minimum slice: each window lead's exported status and how often it was called."""
-    leads, small = counted_window_leads(tables, rules)
+    leads, small = kept_window_leads(tables, rules)
     counted = join_call_counts(leads, tables["call_attempts"], small=small)
     return counted.select(
         "lead_pk",
