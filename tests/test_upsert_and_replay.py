@@ -137,3 +137,13 @@ def test_update_and_append_partition_the_keys(spark, tables001, scope):
     new = ups.anti_new(report, lr, rules)
     assert upd.join(new, "result_id").count() == 0
     assert upd.count() + new.count() == lr.count()
+
+
+def test_rows_without_a_usable_address_are_set_aside(spark):
+    # made-up update rows: row 1 is the sheet's header, NULL has no address
+    rows = spark.createDataFrame([(2, "a"), (1, "b"), (None, "c"), (7, "d")], "sheet_row bigint, result_id string")
+    from leadsync.operators.filters import filter_valid_address
+
+    ok, rejected = filter_valid_address(rows)
+    assert sorted(r.result_id for r in ok.collect()) == ["a", "d"]
+    assert sorted(r.result_id for r in rejected.collect()) == ["b", "c"]
