@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # day-month-year with one- or two-digit day and month, four-digit year
 STRICT_DATE = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
@@ -64,6 +65,23 @@ def date_from_day_serial(serial: Column) -> Column:
     return F.date_add(F.lit("1899-12-30").cast("date"), F.floor(serial).cast("int"))
 
 
+def mixed_date(c: Column, data_type) -> Column:
+    """A date from a report cell of any stored type.
+
+    Dates pass through, timestamps lose their time, numbers are spreadsheet
+    day serials, and text is read by ``lenient_date``; NaN and unreadable
+    values give NULL.
+    """
+    if isinstance(data_type, T.DateType):
+        return c
+    if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
+        return F.to_date(c)
+    if isinstance(data_type, T.NumericType):
+        usable = c.isNotNull() & ~F.isnan(c.cast("double"))
+        return F.when(usable, date_from_day_serial(c.cast("double")))
+    return lenient_date(c.cast("string"))
+
+
 def iso_week(d: Column) -> Column:
     """ISO 8601 week number: weeks start Monday, week 1 holds the first Thursday."""
     return F.weekofyear(d)
