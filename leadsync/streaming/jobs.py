@@ -27,7 +27,7 @@ from leadsync.operators.aggregates import latest_recordings
 from leadsync.plans.sync import run_upsert
 from leadsync.sources.report_store import ReportStore
 from leadsync.sources.tables import FrameTables, ParquetTables
-from leadsync.streaming.sources import already_published, publish_batch, read_stream, run_available
+from leadsync.streaming.sources import ChangeLog, already_published, read_stream, run_available
 
 CALL_COUNTS = T.StructType([T.StructField("lead_pk", T.LongType()), T.StructField("calls", T.LongType())])
 AGENT_HOURS = T.StructType(
@@ -51,23 +51,29 @@ def _start(df: DataFrame, mode: str, sink, checkpoint: str):
 
 
 def call_counts(spark: SparkSession, tables_dir: str, work_root: str, files_per_batch: int | None = None) -> DataFrame:
-    """Calls per lead, copies counted, maintained by a streaming aggregation."""
-    store = ReportStore(spark, f"{work_root}/out", schema=CALL_COUNTS, name="call_counts")
+    """Calls per lead, copies counted, maintained by a streaming aggregation.
+
+    Update mode: each batch emits only the leads whose count changed.
+    """
+    log = ChangeLog(spark, f"{work_root}/out", CALL_COUNTS, ["lead_pk"])
     attempts = read_stream(spark, tables_dir, "call_attempts", files_per_batch)
     counts = attempts.groupBy("lead_pk").agg(F.count(F.lit(1)).alias("calls"))
-    run_available(_start(counts, "complete", publish_batch(store), f"{work_root}/checkpoint"))
-    return store.read_or_empty()
+    run_available(_start(counts, "update", log.sink(), f"{work_root}/checkpoint"))
+    return log.current()
 
 
 def agent_hourly(spark: SparkSession, tables_dir: str, work_root: str, files_per_batch: int | None = None) -> DataFrame:
-    """Distinct attempts per agent and hour of ``finished_at``; late rows still count."""
-    store = ReportStore(spark, f"{work_root}/out", schema=AGENT_HOURS, name="agent_hourly")
+    """Distinct attempts per agent and hour of ``finished_at``; late rows still count.
+
+    Update mode: each batch emits only the (agent, hour) groups that changed.
+    """
+    log = ChangeLog(spark, f"{work_root}/out", AGENT_HOURS, ["agent_pk", "window_start"])
     attempts = read_stream(spark, tables_dir, "call_attempts", files_per_batch)
     calls = attempts.where(F.col("finished_at").isNotNull()).dropDuplicates(["attempt_pk"])
     hourly = calls.groupBy("agent_pk", F.window("finished_at", "1 hour")).agg(F.count(F.lit(1)).alias("calls"))
     shaped = hourly.select("agent_pk", F.col("window.start").alias("window_start"), "calls")
-    run_available(_start(shaped, "complete", publish_batch(store), f"{work_root}/checkpoint"))
-    return store.read_or_empty()
+    run_available(_start(shaped, "update", log.sink(), f"{work_root}/checkpoint"))
+    return log.current()
 
 
 def latest_recordings_fold(store: ReportStore):
