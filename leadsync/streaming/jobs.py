@@ -4,8 +4,9 @@
 * ``agent_hourly``       calls per agent per clock hour, event time, late rows
                          included (de-duplication by attempt, then hourly
                          windows; no watermark, so no late row is dropped);
-* ``latest_recordings``  newest recordings per call and project, ties kept
-                         (a fold over micro-batches, see below);
+* ``latest_recording``   newest recordings per call and project, ties kept
+                         (each batch publishes the new newest-row sets of the
+                         groups it touched);
 * ``report_sync``        the report kept current while dialer tables stream in.
 
 Every job runs with ``trigger(availableNow=True)``: it consumes what is there
@@ -76,32 +77,62 @@ def agent_hourly(spark: SparkSession, tables_dir: str, work_root: str, files_per
     return log.current()
 
 
+GROUP = ["attempt_pk", "project_pk"]
+LOGGED_RECORDINGS = T.StructType(list(LATEST_RECORDINGS.fields) + [T.StructField("_batch", T.LongType())])
+
+
+def newest_sets(store: ReportStore, before: int | None = None) -> DataFrame:
+    """Current newest recordings: per call and project, the rows of the latest batch that touched it.
+
+    Each published batch holds the complete newest-row set of every group it
+    touched, so the latest such set per group is the group's state. Found
+    with a per-group maximum joined back (combined map-side; a group with
+    many tied rows is never gathered in one task).
+    """
+    paths = [
+        p.path for p in store.history() if p.label is not None and (before is None or int(p.label) < before)
+    ]
+    if not paths:
+        return store.spark.createDataFrame([], LOGGED_RECORDINGS)
+    logged = store.spark.read.schema(LOGGED_RECORDINGS).parquet(*paths)
+    last = logged.groupBy(*GROUP).agg(F.max("_batch").alias("_last")).select(
+        F.col("attempt_pk").alias("_g_attempt"), F.col("project_pk").alias("_g_project"), "_last"
+    )
+    cond = (
+        (F.col("attempt_pk") == F.col("_g_attempt"))
+        & (F.col("project_pk") == F.col("_g_project"))
+        & (F.col("_batch") == F.col("_last"))
+    )
+    return logged.join(last, cond, "inner").select(*LOGGED_RECORDINGS.fieldNames())
+
+
 def latest_recordings_fold(store: ReportStore):
-    """foreachBatch sink: newest recordings of (previous result + batch), published per batch.
+    """foreachBatch sink: publish the new newest-row sets of the groups this batch touches.
 
-    The previous result is the snapshot of the batch before this one, never a
-    later one, so a replayed batch gives the same snapshot again. The fold is
-    an aggregate joined back (``latest_recordings``), so a call with many tied
-    recordings is never gathered in one task.
+    Only the touched groups' previous state (as of the batch before, so a
+    replayed batch gives the same answer) is merged with the batch, and only
+    their new sets are written: writes grow with the batch, not with the
+    whole state.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if already_published(store, batch_id):
             return
-        before = store.published_before(batch_id)
-        previous = store.read(before.path) if before else store.spark.createDataFrame([], LATEST_RECORDINGS)
-        merged = previous.unionByName(batch.select(*LATEST_RECORDINGS.fieldNames()))
-        store.publish(latest_recordings(merged), label=str(batch_id))
+        rows = batch.select(*LATEST_RECORDINGS.fieldNames())
+        touched = rows.select(*GROUP).distinct()
+        previous = newest_sets(store, before=batch_id).join(touched, GROUP, "left_semi").drop("_batch")
+        newest = latest_recordings(previous.unionByName(rows))
+        store.publish(newest.withColumn("_batch", F.lit(batch_id).cast("long")), label=str(batch_id))
 
     return sink
 
 
 def latest_recording(spark: SparkSession, tables_dir: str, work_root: str, files_per_batch: int | None = None) -> DataFrame:
     """Every recording whose end time is the newest of its (attempt, project), as recordings stream in."""
-    store = ReportStore(spark, f"{work_root}/out", schema=LATEST_RECORDINGS, name="recordings")
+    store = ReportStore(spark, f"{work_root}/out", schema=LOGGED_RECORDINGS, name="recordings")
     recs = read_stream(spark, tables_dir, "recordings", files_per_batch)
     run_available(_start(recs, "append", latest_recordings_fold(store), f"{work_root}/checkpoint"))
-    return store.read_or_empty()
+    return newest_sets(store).drop("_batch")
 
 
 class LandingZone:
