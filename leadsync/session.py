@@ -29,6 +29,10 @@ RECOMMENDED_CONF = {
 }
 
 
+# The part of RECOMMENDED_CONF that can be set on a running session.
+RUNTIME_CONF = {k: v for k, v in RECOMMENDED_CONF.items() if k != "spark.ui.enabled"}
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "leadsync") -> SparkSession:
     """A local session with the recommended settings (tests and small runs)."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)

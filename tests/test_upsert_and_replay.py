@@ -147,3 +147,16 @@ def test_rows_without_a_usable_address_are_set_aside(spark):
     ok, rejected = filter_valid_address(rows)
     assert sorted(r.result_id for r in ok.collect()) == ["a", "d"]
     assert sorted(r.result_id for r in rejected.collect()) == ["b", "c"]
+
+
+def test_command_line_upsert_then_export(spark, tables001, capsys):
+    from leadsync.__main__ import main
+    from leadsync.sources.headers import read_report_export
+
+    root = tempfile.mkdtemp(prefix="cli-")
+    assert main(["upsert", "--tables", tables001.base, "--store", f"{root}/store"]) == 0
+    printed = capsys.readouterr().out.strip().splitlines()[-1]
+    assert '"skipped": false' in printed
+    assert main(["export", "--store", f"{root}/store", "--out", f"{root}/grid"]) == 0
+    snapshot = ReportStore(spark, f"{root}/store").read()
+    assert read_report_export(spark, f"{root}/grid").count() == snapshot.count()
