@@ -116,6 +116,3 @@ def render_minute(ts: Column) -> Column:
     return F.date_format(ts, TIMESTAMP_FORMAT)
 
 
-def at_or_after(d: Column, instant) -> Column:
-    """The date at midnight is at or after ``instant`` (a naive datetime)."""
-    return d.cast("timestamp_ntz") >= F.lit(instant).cast("timestamp_ntz")

@@ -16,10 +16,6 @@ def trim_spaces(text: Column) -> Column:
     return F.trim(text)
 
 
-def rtrim_spaces(text: Column) -> Column:
-    """Remove trailing spaces: how the dialer database compares codes."""
-    return F.rtrim(text)
-
 
 def trim_white_space(text: Column) -> Column:
     """Remove leading and trailing white space of any kind, Unicode included.

@@ -84,5 +84,3 @@ def first_per_key(df: DataFrame, key: str | list[str], order: list[Column]) -> D
     return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload])
 
 
-def distinct_keys(df: DataFrame, key: str = "result_id") -> DataFrame:
-    return df.select(key).distinct()

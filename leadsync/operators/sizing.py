@@ -28,11 +28,6 @@ def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
     return F.broadcast(df) if small else df
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = KEYSET_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its measured size is within ``max_rows``, else ``df``."""
-    return broadcast_if(df, row_count_at_most(df, max_rows))
-
-
 def keep(df: DataFrame) -> tuple[DataFrame, int]:
     """Persist a small set that several steps read, and count it once.
 

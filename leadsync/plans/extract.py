@@ -70,24 +70,6 @@ LINE_COLUMNS = (
     "file_name",
 )
 
-EXTRACT_COLUMNS = (
-    "result_id",
-    "recruiter",
-    "agent_name",
-    "signup_date_raw",
-    "last_called_at",
-    "status",
-    "status_caption",
-    "donation_amount",
-    "call_count",
-    "remark",
-    "attrition_reason",
-    "reached",
-    "attrition",
-    "file_name",
-)
-
-
 def window_leads(tables: Tables, rules: ReportRules) -> DataFrame:
     """Leads passing all extract filters, with the matched outcome code row."""
     leads = tables["leads"].select(*LEAD_COLUMNS, "imported_at")

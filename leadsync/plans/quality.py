@@ -16,10 +16,6 @@ from leadsync.operators.joins import campaign_codes
 from leadsync.plans import sql_text as sql
 from leadsync.sources.tables import Tables
 
-# Checks of the extract in the order they are applied; the first failure names the reason.
-REJECT_REASONS = ("no_key", "no_marker", "imported_late", "bad_signup_date", "unknown_code")
-
-
 def lead_rejects(tables: Tables, rules: ReportRules = ReportRules()) -> DataFrame:
     """(lead_pk, reason) for every lead an extract check drops; the first failing check wins.
 

@@ -106,17 +106,6 @@ class ReportStore:
             return conform(self.name, self.spark.read.parquet(path), self.schema)
         return self.spark.read.schema(self.schema).parquet(path)
 
-    def read_or_empty(self) -> DataFrame:
-        """The newest snapshot, or no rows when nothing is published and there is no seed."""
-        if self.latest() is None and self.seed is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.read()
-
-    def published_before(self, label_number: int) -> Published | None:
-        """The newest entry whose numeric label is below ``label_number``."""
-        earlier = [p for p in self.history() if p.label is not None and p.label.isdigit() and int(p.label) < label_number]
-        return earlier[-1] if earlier else None
-
     def max_row(self) -> int:
         """Largest row address of the newest snapshot (1 when it is empty).
 

@@ -49,7 +49,7 @@ class Tables:
 
     declared: dict[str, T.StructType] = schemas.ALL_TABLES
 
-    def table(self, name: str) -> DataFrame:  # pragma: no cover - interface
+    def table(self, name: str) -> DataFrame:
         raise NotImplementedError
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -138,7 +138,7 @@ class JdbcTables(Tables):
         # Column names of a database may come back upper-cased.
         lower = {c.lower(): c for c in df.columns}
         wanted = [f.name for f in declared.fields]
-        df = df.select(*[df[lower[w.lower()]].alias(w) if w.lower() in lower else df[w] for w in wanted if w.lower() in lower])
+        df = df.select(*[df[lower[w.lower()]].alias(w) for w in wanted if w.lower() in lower])
         df = _widen_jdbc_types(df, declared)
         return conform(name, df, declared)
 
@@ -154,7 +154,9 @@ def _widen_jdbc_types(df: DataFrame, declared: T.StructType) -> DataFrame:
     found = {f.name: f.dataType for f in df.schema.fields}
     for f in declared.fields:
         have = found.get(f.name)
-        if have is None or have == f.dataType:
+        if have is None:
+            continue
+        if have == f.dataType:
             out.append(df[f.name])
         elif isinstance(have, T.DecimalType) and have.scale == 0 and isinstance(f.dataType, (T.LongType, T.IntegerType)):
             out.append(df[f.name].cast(f.dataType).alias(f.name))
@@ -165,8 +167,3 @@ def _widen_jdbc_types(df: DataFrame, declared: T.StructType) -> DataFrame:
         else:
             out.append(df[f.name])
     return df.select(*out)
-
-
-def read_tables(spark: SparkSession, base: str) -> ParquetTables:
-    """Parquet tables under ``base``."""
-    return ParquetTables(spark, base)
