@@ -699,3 +699,8 @@ def dangling_attempt_pointers(spark: SparkSession, tables_dir: str) -> DataFrame
 def recording_name_problems(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recordings whose file name cannot give a working link."""
     return qa.recording_name_problems(tables_at(spark, tables_dir)["recordings"])
+
+
+def agent_outcome_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per agent and ISO week of the last call: report leads by exported status, with attrition."""
+    return summ.agent_outcome_mix(rep.lead_report(tables_at(spark, tables_dir), RULES))

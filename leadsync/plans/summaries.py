@@ -67,6 +67,25 @@ def lead_call_history(attempts: DataFrame) -> DataFrame:
     )
 
 
+def agent_outcome_mix(lead_report: DataFrame) -> DataFrame:
+    """Per agent, ISO year and week of the last call, and exported status: how many report leads.
+
+    Shows agents whose calls end unusually often in voicemail, call-backs or
+    attrition. Leads never called have no call week and are grouped under
+    NULL year and week; NULL agent names and statuses form their own groups.
+    """
+    called = F.to_date("last_called_at")
+    return lead_report.groupBy(
+        "agent_name",
+        iso_year(called).alias("call_iso_year"),
+        iso_week(called).alias("call_iso_week"),
+        "status",
+    ).agg(
+        F.count(F.lit(1)).alias("leads"),
+        _count_if(F.col("attrition") == YES).alias("attrition"),
+    )
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
     renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = None
@@ -176,3 +195,12 @@ FROM call_attempts GROUP BY agent_pk
 CALLS_PER_LEAD_SQL = """
 SELECT project_pk, lead_pk, COUNT(*) AS c FROM call_attempts GROUP BY project_pk, lead_pk
 """
+
+AGENT_OUTCOME_MIX_SQL = f"""
+WITH lr AS ({_report_cte()})
+SELECT agent_name,
+       CAST(isoyear(CAST(last_called_at AS DATE)) AS INTEGER) AS call_iso_year,
+       CAST(week(CAST(last_called_at AS DATE)) AS INTEGER) AS call_iso_week,
+       status, COUNT(*) AS leads, COUNT(*) FILTER (WHERE attrition = 'Ja') AS attrition
+FROM lr GROUP BY 1, 2, 3, 4
+"""

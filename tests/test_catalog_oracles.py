@@ -77,6 +77,7 @@ ORACLES = {
     "latest_recording_stream": catalog.LATEST_RECORDING_STREAM_SQL,
     "scan_dialer": "SELECT * FROM leads",
     "scan_backoffice": "SELECT * FROM bo_orders",
+    "agent_outcome_mix": summaries.AGENT_OUTCOME_MIX_SQL,
 }
 
 
