@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -36,10 +37,25 @@ class SyncResult:
     published: Published | None
 
 
-def upsert_into(store: ReportStore, leads_report: DataFrame, rules: ReportRules, label: str | None = None, target: str = "report") -> SyncResult:
-    """Upsert ``leads_report`` into the store's newest snapshot and publish the result."""
+def upsert_into(
+    store: ReportStore,
+    leads_report: DataFrame,
+    rules: ReportRules,
+    label: str | None = None,
+    target: str = "report",
+    lead_rows: int | None = None,
+) -> SyncResult:
+    """Upsert ``leads_report`` into the store's newest snapshot and publish the result.
+
+    ``lead_rows``: the lead report's row count, when the caller already has
+    it for a lead report read from persisted data; otherwise the lead report
+    is persisted and counted here.
+    """
     report = store.read()
-    kept, n = keep(leads_report)
+    if lead_rows is None:
+        kept, n = keep(leads_report)
+    else:
+        kept, n = leads_report, lead_rows
     try:
         if n == 0:
             return SyncResult(target, True, 0, 0, None)
@@ -50,7 +66,8 @@ def upsert_into(store: ReportStore, leads_report: DataFrame, rules: ReportRules,
             plan.release()
         return SyncResult(target, False, plan.updated_rows, plan.appended_rows, published)
     finally:
-        kept.unpersist()
+        if lead_rows is None:
+            kept.unpersist()
 
 
 def run_upsert(store: ReportStore, tables: Tables, rules: ReportRules, label: str | None = None, target: str = "report") -> SyncResult:
@@ -155,11 +172,13 @@ def replay_days(
         return last_published
     rules_of = {d: rules.with_(as_of=dt.datetime.combine(d, run_time)) for d in todo}
     rows, span_leads = span_rows(tables, rules_of[todo[0]], rules_of[todo[-1]])
-    reports, _ = keep(lead_reports_for_runs(tables, rows, rules_of))
+    reports = lead_reports_for_runs(tables, rows, rules_of).persist(StorageLevel.MEMORY_AND_DISK)
+    sizes = {r.run_day: r.n for r in reports.groupBy("run_day").agg(F.count(F.lit(1)).alias("n")).collect()}
     try:
         for day in todo:
             day_report = reports.where(F.col("run_day") == F.lit(day)).drop("run_day")
-            result = upsert_into(store, day_report, rules_of[day], label=day.isoformat())
+            n = sizes.get(day, 0)
+            result = upsert_into(store, day_report, rules_of[day], label=day.isoformat(), lead_rows=n)
             if result.published is not None:
                 last_published = result.published
             else:

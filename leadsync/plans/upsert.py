@@ -24,13 +24,15 @@ from leadsync.config import ReportRules
 from leadsync.functions.render import rendered_columns
 from leadsync.operators.addressing import number_rows
 from leadsync.operators.filters import filter_valid_address, in_report_window, usable_address
-from leadsync.operators.sizing import KEYSET_MAX_ROWS, broadcast_if, keep, row_count_at_most
+from leadsync.operators.sizing import KEYSET_MAX_ROWS, broadcast_if, row_count_at_most
 from leadsync.plans import sql_text as sql
 from leadsync.plans.report import LEAD_REPORT_SQL
 from leadsync.schemas import MANAGED_COLUMNS, REPORT
 from leadsync.sources.report_store import max_sheet_row
 
 REPORT_COLUMNS = [f.name for f in REPORT.fields]
+# Appended rows written per output file when their number is known.
+APPEND_ROWS_PER_FILE = 1_000_000
 
 
 def in_scope(rules: ReportRules):
@@ -143,7 +145,10 @@ def append_rows(
         keys = aligned.select("result_id").withColumn(
             "sheet_row", (F.row_number().over(order) + F.lit(start - 1)).cast("long")
         )
-        numbered = aligned.join(F.broadcast(keys), "result_id", "inner")
+        # a known, bounded number of new rows: as many output files as
+        # APPEND_ROWS_PER_FILE allows, not one per upstream partition
+        files = max(1, -(-new_rows // APPEND_ROWS_PER_FILE))
+        numbered = aligned.join(F.broadcast(keys), "result_id", "inner").coalesce(files)
     else:
         numbered = number_rows(aligned, ["result_id"], start, "sheet_row")
     return report.unionByName(numbered.select(*report.columns))
@@ -209,16 +214,21 @@ def plan_upsert(
     keys are persisted and counted once: their counts are the run's figures
     and size the joins that use them.
     """
-    small_leads = None if lead_rows is None else lead_rows <= KEYSET_MAX_ROWS
+    if lead_rows is None:
+        lead_rows = lead_report.count()
+    small_leads = lead_rows <= KEYSET_MAX_ROWS
     rendered = render_report(lead_report)
-    # one pass over the report: every scope row whose key is a lead key; the
-    # lead keys without such a row are the new ones
+    # one pass over the report: every scope row whose key is a lead key. The
+    # lead keys are unique, so the new ones number the lead rows minus the
+    # distinct matched keys, and both counts come from one aggregate.
     addressed_all = join_row_address(report, lead_report, rules, small_leads).persist(StorageLevel.MEMORY_AND_DISK)
     addressed, rejected = filter_valid_address(addressed_all)
-    updated_rows = addressed_all.agg(F.count(F.when(usable_address(), F.lit(1)))).first()[0]
-    new_keys, appended_rows = keep(
-        lead_report.select("result_id").join(addressed_all.select("result_id"), "result_id", "left_anti")
-    )
+    counts = addressed_all.agg(
+        F.count(F.when(usable_address(), F.lit(1))).alias("updated"),
+        F.count_distinct("result_id").alias("matched_keys"),
+    ).first()
+    updated_rows, appended_rows = counts.updated, lead_rows - counts.matched_keys
+    new_keys = lead_report.select("result_id").join(addressed_all.select("result_id"), "result_id", "left_anti")
     updated = apply_updates(report, addressed, rendered, updated_rows <= KEYSET_MAX_ROWS)
     last_row = max_sheet_row(report) if max_row is None else max_row
     if appended_rows:
@@ -228,7 +238,7 @@ def plan_upsert(
         snapshot = updated
     return UpsertPlan(
         snapshot, addressed, new_keys, updated_rows, appended_rows, rejected, last_row + appended_rows,
-        (addressed_all, new_keys),
+        (addressed_all,),
     )
 
 
