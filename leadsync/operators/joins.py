@@ -139,24 +139,28 @@ def join_latest_recording(
     prune: bool = True,
     small: bool | None = None,
     calls: DataFrame | None = None,
+    by_name: bool = False,
 ) -> DataFrame:
     """Pairs each row with every newest recording of its (attempt_pk, project_pk).
 
     Rows without one (no attempt, no recordings, all end times NULL) are kept
     once with NULL recording columns. ``calls`` (with attempt_pk and
     project_pk) names the calls whose recordings are needed, when it is
-    cheaper to get than ``rows`` itself.
+    cheaper to get than ``rows`` itself. With ``by_name`` each row gets one
+    match per distinct file name among the newest recordings, with ``_ties``
+    = how many newest recordings carry that name (and no ``ended_at``).
     """
     recs = recordings.select("attempt_pk", "project_pk", "ended_at", "file_name")
     if prune:
         wanted = (rows if calls is None else calls).select("attempt_pk", "project_pk")
         recs = restrict(recs, wanted, ["attempt_pk", "project_pk"], small)
-    newest = latest_recordings(recs).select(
-        F.col("attempt_pk").alias("_r_attempt"),
-        F.col("project_pk").alias("_r_project"),
-        "ended_at",
-        "file_name",
-    )
+    newest = latest_recordings(recs)
+    if by_name:
+        newest = newest.groupBy("attempt_pk", "project_pk", "file_name").agg(F.count(F.lit(1)).alias("_ties"))
+        carried = ["file_name", "_ties"]
+    else:
+        carried = ["ended_at", "file_name"]
+    newest = newest.select(F.col("attempt_pk").alias("_r_attempt"), F.col("project_pk").alias("_r_project"), *carried)
     cond = (F.col("attempt_pk") == F.col("_r_attempt")) & (F.col("project_pk") == F.col("_r_project"))
     if prune:
         joined = rows.join(newest, cond, "left")

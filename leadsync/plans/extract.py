@@ -28,6 +28,7 @@ from leadsync.operators.joins import (
     join_call_counts,
     join_last_attempt,
     join_latest_recording,
+    ATTEMPT_COLUMNS,
     join_result_code,
     pointed_attempts,
 )
@@ -98,14 +99,24 @@ def joined_lead_rows(
 
     ``leads``/``small``: the window's leads and whether they fit the broadcast
     bound, when the caller already holds them (see ``kept_window_leads``).
+
+    Stored copies of an attempt are identical rows, and tied newest
+    recordings with the same file name give identical report lines, so
+    instead of one joined row per (copy, tied recording) pair each row
+    carries ``weight`` = copies x ties. A lead whose attempt was stored many
+    times and whose call has many tied recordings is one row per distinct
+    file name, not their product.
     """
     if leads is None:
         leads, small = kept_window_leads(tables, rules)
     pointed = pointed_attempts(leads, tables["call_attempts"], small)
-    rows = join_last_attempt(leads, tables["call_attempts"], small=small, pointed=pointed)
+    attempts = pointed.groupBy(*ATTEMPT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = join_last_attempt(leads, attempts, pointed=attempts)
     rows = join_agent(rows, tables["agents"])
     rows = join_call_counts(rows, tables["call_attempts"], small=small, keys=leads)
-    return join_latest_recording(rows, tables["recordings"], small=small, calls=pointed)
+    rows = join_latest_recording(rows, tables["recordings"], small=small, calls=pointed, by_name=True)
+    weight = F.coalesce(F.col("_copies"), F.lit(1)) * F.coalesce(F.col("_ties"), F.lit(1))
+    return rows.withColumn("weight", weight).drop("_copies", "_ties")
 
 
 def lead_extract(
@@ -121,7 +132,8 @@ def extract_lines(rows: DataFrame, rules: ReportRules, by: tuple[str, ...] = ())
     ``by`` are extra grouping columns kept in front (e.g. the run day when
     several runs are computed at once).
     """
-    lines = rows.groupBy(*by, *LINE_COLUMNS).agg(F.sum("repeat_calls").alias("_calls"))
+    calls = F.col("repeat_calls") * (F.col("weight") if "weight" in rows.columns else F.lit(1))
+    lines = rows.groupBy(*by, *LINE_COLUMNS).agg(F.sum(calls).alias("_calls"))
     remark, reason = reason_split(F.col("result_code"), F.col("remark"), rules)
     return lines.select(
         *by,
