@@ -313,6 +313,15 @@ REPORT_INITIAL_LOAD_SQL = sql.with_parameters(
 )
 
 JOIN_ROW_ADDRESS_SQL = f"WITH {_upsert_ctes(False)} SELECT sheet_row, result_id FROM addressed"
+# One target, the report: skipped when the lead report is empty, else the counts.
+SYNC_REPORTS_SQL = f"""
+WITH {_upsert_ctes(False)}
+SELECT 'report' AS target,
+       (SELECT COUNT(*) FROM lr) = 0 AS skipped,
+       CASE WHEN (SELECT COUNT(*) FROM lr) = 0 THEN 0 ELSE (SELECT COUNT(*) FROM addressed WHERE sheet_row >= 2) END
+         AS updated_rows,
+       CASE WHEN (SELECT COUNT(*) FROM lr) = 0 THEN 0 ELSE (SELECT COUNT(*) FROM newkeys) END AS appended_rows
+"""
 SEMI_EXISTING_SQL = f"WITH {_upsert_ctes(False)} SELECT DISTINCT result_id FROM addressed"
 ANTI_NEW_SQL = f"WITH {_upsert_ctes(False)} SELECT result_id FROM newkeys"
 SINK_UPDATE_ROWS_SQL = f"WITH {_upsert_ctes(False)} SELECT * FROM updated"

@@ -61,6 +61,7 @@ ORACLES = {
     "sink_append_rows": upsert.SINK_APPEND_ROWS_SQL,
     "report_upsert": upsert.REPORT_UPSERT_SQL,
     "report_upsert_all_scope": upsert.REPORT_UPSERT_ALL_SCOPE_SQL,
+    "sync_reports": upsert.SYNC_REPORTS_SQL,
     "report_run_diff": upsert.REPORT_RUN_DIFF_SQL,
     "lead_rejects": quality.LEAD_REJECTS_SQL,
     "report_validation": quality.REPORT_VALIDATION_SQL,
