@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from leadsync.operators.filters import filter_imported, filter_required, signup_window_predicate, with_signup_date
 from leadsync.operators.joins import join_result_code
 from leadsync.operators.sizing import KEYSET_MAX_ROWS
-from leadsync.plans.extract import LEAD_COLUMNS, extract_lines, joined_lead_rows, kept_window_leads
+from leadsync.plans.extract import LEAD_COLUMNS, joined_lead_rows, kept_window_leads
 from leadsync.plans.report import lead_report, lead_reports_for_runs
 from leadsync.plans.upsert import plan_upsert
 from leadsync.sources.report_store import Published, ReportStore, empty_report
@@ -133,15 +133,6 @@ def span_rows(tables: Tables, first_rules: ReportRules, last_rules: ReportRules)
     return joined_lead_rows(tables, first_rules, kept, n <= KEYSET_MAX_ROWS), kept
 
 
-def rows_of_run(rows: DataFrame, rules: ReportRules) -> DataFrame:
-    """The span rows whose lead qualifies on the run described by ``rules``."""
-    next_day = dt.datetime.combine(rules.as_of_date + dt.timedelta(days=1), dt.time())
-    return rows.where(
-        (F.col("imported_at") < F.lit(next_day).cast("timestamp_ntz"))
-        & signup_window_predicate(F.col("signup_date"), rules)
-    )
-
-
 def replay_days(
     store: ReportStore,
     tables: Tables,

@@ -7,9 +7,9 @@ on no scope row are appended after the last address in key order. Nothing is
 deleted, and every other row is left exactly as stored.
 
 The report is the large side and the lead report the small one (one window of
-leads), so each step joins the report once against a small, measured side;
-new addresses are numbered without a single-partition window
-(``operators.addressing``).
+leads), so each step joins the report once against a small, measured side.
+New addresses: a counted, bounded set of new keys is numbered directly;
+larger sets by ranges (``operators.addressing``).
 """
 
 from __future__ import annotations
