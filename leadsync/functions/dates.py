@@ -113,6 +113,21 @@ def render_date(d: Column) -> Column:
 
 
 def render_minute(ts: Column) -> Column:
-    return F.date_format(ts, TIMESTAMP_FORMAT)
+    """``dd-MM-yyyy HH:mm`` built from the naive timestamp's own fields.
+
+    Formatting through ``date_format`` passes the session time zone, which
+    moves times inside a daylight-saving gap; the fields of a naive timestamp
+    do not depend on any zone.
+    """
+    def two(c: Column) -> Column:
+        return F.lpad(c.cast("string"), 2, "0")
+
+    return F.when(
+        ts.isNotNull(),
+        F.concat(
+            two(F.dayofmonth(ts)), F.lit("-"), two(F.month(ts)), F.lit("-"), F.lpad(F.year(ts).cast("string"), 4, "0"),
+            F.lit(" "), two(F.hour(ts)), F.lit(":"), two(F.minute(ts)),
+        ),
+    )
 
 

@@ -11,14 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leadsync.functions.dates import SIGNUP_DATE_FORMAT, TIMESTAMP_FORMAT
+from leadsync.functions.dates import SIGNUP_DATE_FORMAT, TIMESTAMP_FORMAT, render_minute
 
 
 def render_value(c: Column, data_type: T.DataType, name: str) -> Column:
     if isinstance(data_type, T.DateType):
-        fmt = SIGNUP_DATE_FORMAT if name == "signup_date" else TIMESTAMP_FORMAT
-        text = F.date_format(c, fmt)
-    elif isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
+        text = F.date_format(c, SIGNUP_DATE_FORMAT) if name == "signup_date" else render_minute(c.cast("timestamp_ntz"))
+    elif isinstance(data_type, T.TimestampNTZType):
+        text = render_minute(c)
+    elif isinstance(data_type, T.TimestampType):
         text = F.date_format(c, TIMESTAMP_FORMAT)
     elif isinstance(data_type, T.StringType):
         text = c

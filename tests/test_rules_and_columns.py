@@ -240,3 +240,14 @@ def test_render_cells(spark):
     )
     row = render_cells(df).first()
     assert tuple(row) == ("01-04-2025", "01-04-2025 09:05", "750", "-5", "", "tekst")
+
+
+def test_render_does_not_depend_on_the_session_time_zone(spark):
+    # 02:30 on the night clocks jump forward in Amsterdam, rendered in that zone
+    df = spark.createDataFrame([(dt.datetime(2025, 3, 30, 2, 30),)], "t timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Amsterdam")
+    try:
+        assert render_cells(df).first()[0] == "30-03-2025 02:30"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
