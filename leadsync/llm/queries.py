@@ -12,7 +12,8 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadsync.llm import conversations, host_rules, packing, token_files
+from leadsync.llm import conversations, host_rules, licenses, packing, syncmers, token_files
+from leadsync.llm.neighbours import with_next
 from leadsync.session import fresh_dir
 
 END_OF_DOCUMENT = 2
@@ -52,3 +53,41 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pieces and their places in training sequences of 4,096 tokens."""
     pieces = packing.token_pieces(documents(spark, tables_dir), tokenizer_file("word_bpe_49k.json"), end_id=END_OF_PACKED_DOCUMENT, with_ids=False)
     return packing.pack_pieces(pieces).withColumnRenamed("doc_key", "doc_id")
+
+
+def fingerprinted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint, compared with that of an edited text and of the next document.
+
+    The edited text has its second half replaced by the start of the next document.
+    """
+    docs = documents(spark, tables_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    paired = with_next(docs.withColumn("prints", syncmers.fingerprint(F.col("text"))), "doc_id", "text", ["text", "prints"])
+    half = F.floor(F.col("n_chars") / 2).cast("int")
+    start = F.substring("text", F.lit(1), (F.col("n_chars") - half).cast("int"))
+    edited = paired.withColumn("n_chars", F.char_length("text").cast("long")).withColumn("edited", F.concat(start, F.substring("next_text", F.lit(1), half)))
+    compared = edited.select("*", syncmers.fingerprint(F.col("edited")).alias("edited_prints"))
+    return compared.select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        syncmers.fingerprint_text(F.col("prints")).alias("fingerprint"),
+        syncmers.fingerprint_text(F.col("edited_prints")).alias("edited_fingerprint"),
+        syncmers.likeness(F.col("prints"), F.col("edited_prints")).alias("near_edited"),
+        syncmers.likeness(F.col("prints"), F.col("next_prints")).alias("near_next"),
+    )
+
+
+def scanned_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes."""
+    found = licenses.scan_licenses(documents(spark, tables_dir))
+    places = F.col("places.place")
+    return found.select(
+        F.col("doc_key").alias("doc_id"),
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min(places).cast("long").alias("first_word"),
+        F.array_max(places).cast("long").alias("last_word"),
+        F.array_join("phrase_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
