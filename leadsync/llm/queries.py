@@ -12,7 +12,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadsync.llm import conversations, host_rules, licenses, packing, syncmers, token_files
+from leadsync.llm import conversations, host_rules, licenses, near_duplicates, packing, syncmers, token_files
 from leadsync.llm.neighbours import with_next
 from leadsync.session import fresh_dir
 
@@ -91,3 +91,8 @@ def scanned_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_join("labels", ",").alias("labels"),
         "score",
     )
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's class of near duplicates and the number of its links."""
+    return near_duplicates.duplicate_classes(documents(spark, tables_dir)).withColumnRenamed("doc_key", "doc_id")
