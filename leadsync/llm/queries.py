@@ -12,7 +12,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadsync.llm import conversations, host_rules, licenses, near_duplicates, packing, syncmers, token_files
+from leadsync.llm import conversations, host_rules, licenses, line_dedup, near_duplicates, packing, syncmers, token_files
 from leadsync.llm.neighbours import with_next
 from leadsync.session import fresh_dir
 
@@ -96,3 +96,9 @@ def scanned_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's class of near duplicates and the number of its links."""
     return near_duplicates.duplicate_classes(documents(spark, tables_dir)).withColumnRenamed("doc_key", "doc_id")
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that has a line an earlier line nearly equals, with the numbers of those lines."""
+    removed = line_dedup.lines_by_document(line_dedup.repeated_lines(documents(spark, tables_dir)))
+    return removed.select(F.col("doc_key").alias("doc_id"), F.size("removed_lines").alias("n_removed"), "removed_lines")
