@@ -12,7 +12,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadsync.llm import conversations, host_rules, licenses, line_dedup, near_duplicates, packing, syncmers, token_files
+from leadsync.llm import conversations, host_rules, licenses, line_dedup, near_duplicates, packing, segmentation, syncmers, token_files
 from leadsync.llm.neighbours import with_next
 from leadsync.session import fresh_dir
 
@@ -102,3 +102,9 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     """Every document that has a line an earlier line nearly equals, with the numbers of those lines."""
     removed = line_dedup.lines_by_document(line_dedup.repeated_lines(documents(spark, tables_dir)))
     return removed.select(F.col("doc_key").alias("doc_id"), F.size("removed_lines").alias("n_removed"), "removed_lines")
+
+
+def segmented_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two different sampled segmentations of every document."""
+    drawn = segmentation.sampled_segmentations(documents(spark, tables_dir), tokenizer_file("piece_bpe_32k.model"))
+    return drawn.withColumnRenamed("doc_key", "doc_id")
