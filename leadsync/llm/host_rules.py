@@ -78,15 +78,17 @@ def measure(text: str | None) -> tuple[int, int, int, int, int]:
 
 
 def measure_texts(docs: DataFrame, *, key: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
-    """``doc_key``, ``doc_host`` and the ``MEASURES`` of every row."""
+    """``doc_key``, ``doc_hash`` (of the text), ``doc_host`` and the ``MEASURES`` of every row."""
+
+    keys = ["doc_key", "doc_hash", "doc_host"]
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([measure(x.as_py()) for x in batch["doc_text"]], np.int64).reshape(-1, len(MEASURES))
-            yield pa.RecordBatch.from_arrays([batch["doc_key"], batch["doc_host"], *map(pa.array, found.T.copy())], names=["doc_key", "doc_host", *MEASURES])
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in keys), *map(pa.array, found.T.copy())], names=[*keys, *MEASURES])
 
-    rows = docs.select(F.col(key).cast("long").alias("doc_key"), F.col(host).cast("string").alias("doc_host"), F.col(text).alias("doc_text"))
-    return rows.mapInArrow(measured, "doc_key long, doc_host string, " + ", ".join(f"{m} long" for m in MEASURES))
+    rows = docs.select(F.col(key).cast("long").alias("doc_key"), F.xxhash64(text).alias("doc_hash"), F.col(host).cast("string").alias("doc_host"), F.col(text).alias("doc_text"))
+    return rows.mapInArrow(measured, "doc_key long, doc_hash long, doc_host string, " + ", ".join(f"{m} long" for m in MEASURES))
 
 
 def beta_prior(mean: float, variance: float) -> tuple[float, float]:
@@ -123,3 +125,11 @@ def judge_documents(docs: DataFrame, rules: HostRules = HostRules(), *, key: str
     rates = hosts.select("doc_host", ((F.col("failed") + a) / (F.col("n") + a + b)).alias("host_rate"))
     verdict = ~F.col("base_failed") & (F.coalesce(F.col("host_rate"), F.lit(0.0)) <= rules.max_host_rate)
     return judged.join(rates, "doc_host", "left").withColumn("kept", verdict)
+
+
+def accepted_documents(docs: DataFrame, rules: HostRules = HostRules(), *, key: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
+    """The rows of ``docs`` that are kept, as they are."""
+    own = F.struct(F.col(key).cast("long").alias("doc_key"), F.xxhash64(text).alias("doc_hash"), F.col(host).cast("string").alias("doc_host"))
+    rejected = judge_documents(docs, rules, key=key, text=text, host=host).where("NOT kept").select(F.struct("doc_key", "doc_hash", "doc_host").alias("_rejected"))
+    packed = docs.select(F.struct("*").alias("_row"), own.alias("_own"))
+    return packed.join(rejected, F.expr("_own <=> _rejected"), "left_anti").select("_row.*")

@@ -136,8 +136,9 @@ def similar_texts(docs: DataFrame, *, key: str = "doc_id", text: str = "text", s
 
 
 def duplicate_classes(docs: DataFrame, **options) -> DataFrame:
-    """One row per document: ``doc_key``, ``class_id`` and ``n_links``.
+    """One row per document: ``doc_key``, ``text_id``, ``root``, ``class_id`` and ``n_links``.
 
+    ``root`` tells classes apart, also those of documents without keys.
     ``class_id`` is the least key among the documents of the class, ``n_links``
     the number of different texts that the document's text was found similar to.
     """
@@ -148,5 +149,15 @@ def duplicate_classes(docs: DataFrame, **options) -> DataFrame:
     per_text = rows.groupBy("text_id").agg(F.min("doc_key").alias("least_key"))
     found = per_text.join(roots.join(ends, "node"), F.col("text_id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "text_id"))
     classes = found.groupBy("root").agg(F.min("least_key").alias("class_id"))
-    texts = found.join(classes, "root").select("text_id", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    return rows.join(texts, "text_id").select("doc_key", "class_id", "n_links")
+    texts = found.join(classes, "root").select("text_id", "root", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    return rows.join(texts, "text_id").select("doc_key", "text_id", "root", "class_id", "n_links")
+
+
+def one_per_class(docs: DataFrame, *, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """The row with the least key of each class, as it is; rows without a key stay only if no other does."""
+    classes = duplicate_classes(docs, key=key, text=text, **options)
+    least = F.min(F.struct(F.col("doc_key").isNull().alias("no_key"), "doc_key", "text_id")).alias("least")
+    stays = classes.groupBy("root").agg(least).select(F.struct("least.doc_key", "least.text_id").alias("_stays"))
+    own = F.struct(F.col(key).cast("long").alias("doc_key"), F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")))).alias("text_id"))
+    packed = docs.select(F.struct("*").alias("_row"), own.alias("_own"))
+    return packed.join(stays, F.expr("_own <=> _stays"), "left_semi").dropDuplicates(["_own"]).select("_row.*")

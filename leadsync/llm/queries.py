@@ -12,7 +12,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadsync.llm import conversations, host_rules, licenses, line_dedup, near_duplicates, packing, segmentation, syncmers, token_files
+from leadsync.llm import conversations, host_rules, licenses, line_dedup, near_duplicates, packing, repeats, segmentation, syncmers, token_files
 from leadsync.llm.neighbours import with_next
 from leadsync.session import fresh_dir
 
@@ -108,3 +108,9 @@ def segmented_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two different sampled segmentations of every document."""
     drawn = segmentation.sampled_segmentations(documents(spark, tables_dir), tokenizer_file("piece_bpe_32k.model"))
     return drawn.withColumnRenamed("doc_key", "doc_id")
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is left without passages of 200 bytes that stand elsewhere too."""
+    left = repeats.without_repeats(documents(spark, tables_dir))
+    return left.select(F.col("doc_key").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
