@@ -35,7 +35,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadsync.session import fresh_dir
@@ -148,8 +148,8 @@ def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
         yield rows
 
 
-def _spans_of(rows: list[dict], length: int) -> Iterator[tuple[int, int, int, int]]:
-    """Repeated spans of the texts around one anchor: ``doc_key, doc_hash, start, end``."""
+def _spans_of(rows: list[dict], length: int) -> Iterator[tuple[int, int, int]]:
+    """Repeated spans of the texts around one anchor: ``doc_row, start, end``."""
     same: dict[tuple[bytes, bytes], list[dict]] = defaultdict(list)
     for row in rows:
         same[row["before"], row["after"]].append(row)
@@ -162,19 +162,24 @@ def _spans_of(rows: list[dict], length: int) -> Iterator[tuple[int, int, int, in
     for key, found in zip(around, spans, strict=True):
         for start, end in _joined(found):
             for row in same[key]:
-                yield row["doc_key"], row["doc_hash"], row["place"] + start, row["place"] + end
+                yield row["doc_row"], row["place"] + start, row["place"] + end
+
+
+def _row_id(key: Column, text: Column) -> Column:
+    """Tells rows apart by key and text; a null key is one like any other."""
+    return F.xxhash64(key.cast("long"), F.coalesce(text, F.lit("")))
 
 
 def repeated_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text", length: int = LENGTH, max_group: int = MAX_GROUP) -> tuple[DataFrame, DataFrame]:
-    """The texts (``doc_key, doc_hash, doc_text``) and the spans of bytes in them that are repeated.
+    """The texts (``doc_row, doc_key, doc_text``) and the spans of bytes in them that are repeated.
 
-    Spans are one row per text: ``doc_key``, ``doc_hash`` and an array of ``start``, ``end``.
+    Spans are one row per text: ``doc_row`` and an array of ``start``, ``end``.
+    Every join takes the texts with the same columns and key, so they are
+    shuffled once.
     """
     spark = docs.sparkSession
     folder = fresh_dir(spark, "repeats")
-    texts = docs.select(F.col(key).cast("long").alias("doc_key"), F.coalesce(F.col(text), F.lit("")).alias("doc_text")).withColumn("doc_hash", F.xxhash64("doc_text"))
-    # a null key joins like any other
-    texts = texts.select("doc_key", "doc_hash", F.xxhash64(F.lit(5), "doc_key", "doc_text").alias("doc_row"), "doc_text")
+    texts = docs.select(_row_id(F.col(key), F.col(text)).alias("doc_row"), F.col(key).cast("long").alias("doc_key"), F.coalesce(F.col(text), F.lit("")).alias("doc_text"))
 
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,60 +192,60 @@ def repeated_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     marks = anchors.join(shared, "anchor").groupBy("doc_row").agg(F.collect_set(F.when(~F.col("hot"), F.col("anchor"))).alias("cold"), F.collect_set(F.when(F.col("hot"), F.col("anchor"))).alias("hot"))
     marked = texts.join(marks, "doc_row")
 
-    around_schema = "anchor long, doc_key long, doc_hash long, place long, before binary, after binary"
+    around_schema = "anchor long, doc_row long, place long, before binary, after binary"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [c.split()[0] for c in around_schema.split(", ")]
-        types = [pa.int64()] * 4 + [pa.binary()] * 2
+        types = [pa.int64()] * 3 + [pa.binary()] * 2
         for batch in batches:
             rows: list[tuple] = []
-            for doc_key, doc_hash, text, cold in zip(*(batch[c].to_pylist() for c in ("doc_key", "doc_hash", "doc_text", "cold")), strict=True):
+            for row, text, cold in zip(*(batch[c].to_pylist() for c in ("doc_row", "doc_text", "cold")), strict=True):
                 data, wanted = text.encode(), set(cold)
                 hashes, *where = find_anchors(data, length)
                 for anchor, place, first, last in zip(hashes.view(np.int64).tolist(), *(x.tolist() for x in where), strict=True):
                     if anchor in wanted:
-                        rows.append((anchor, doc_key, doc_hash, place, data[first:place][::-1], data[place : last + length]))
+                        rows.append((anchor, row, place, data[first:place][::-1], data[place : last + length]))
                 if len(rows) > 20_000:
                     yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
                     rows = []
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
 
-    span_schema = "doc_key long, doc_hash long, start long, end long"
+    span_schema = "doc_row long, start long, end long"
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
         for group in _grouped(batches):
             rows += _spans_of(group, length)
             if len(rows) > 20_000:
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows, strict=True)], names=["doc_key", "doc_hash", "start", "end"])
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows, strict=True)], names=["doc_row", "start", "end"])
                 rows = []
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows, strict=True)], names=["doc_key", "doc_hash", "start", "end"])
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows, strict=True)], names=["doc_row", "start", "end"])
 
-    around = marked.select("doc_key", "doc_hash", "doc_text", "cold").mapInArrow(cut, around_schema)
+    around = marked.select("doc_row", "doc_key", "doc_text", "cold").mapInArrow(cut, around_schema)
     spans = around.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(scanned, span_schema)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_key, doc_hash, text, hot in zip(*(batch[c].to_pylist() for c in ("doc_key", "doc_hash", "doc_text", "hot")), strict=True):
+            for row, text, hot in zip(*(batch[c].to_pylist() for c in ("doc_row", "doc_text", "hot")), strict=True):
                 data, wanted = text.encode(), np.array(hot, np.int64)
                 hashes, _, first, last = find_anchors(data, length)
                 own = np.isin(hashes.view(np.int64), wanted)
                 starts = [s for a, b in zip(first[own].tolist(), last[own].tolist(), strict=True) for s in range(a, b + 1)]
                 strings = [xxhash.xxh3_128_digest(data[s : s + length]) for s in starts]
-                yield pa.RecordBatch.from_arrays([pa.array([x] * len(starts), pa.int64()) for x in (doc_key, doc_hash)] + [pa.array(starts, pa.int64()), pa.array(strings, pa.binary())], names=["doc_key", "doc_hash", "start", "string"])
+                yield pa.RecordBatch.from_arrays([pa.array([row] * len(starts), pa.int64()), pa.array(starts, pa.int64()), pa.array(strings, pa.binary())], names=["doc_row", "start", "string"])
 
-    strings = marked.where(F.size("hot") > 0).select("doc_key", "doc_hash", "doc_text", "hot").mapInArrow(hashed, "doc_key long, doc_hash long, start long, string binary")
+    strings = marked.where(F.size("hot") > 0).select("doc_row", "doc_key", "doc_text", "hot").mapInArrow(hashed, "doc_row long, start long, string binary")
     repeated = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
-    hot_spans = strings.join(repeated, "string").select("doc_key", "doc_hash", "start", (F.col("start") + length).alias("end"))
+    hot_spans = strings.join(repeated, "string").select("doc_row", "start", (F.col("start") + length).alias("end"))
 
-    found = spans.union(hot_spans).groupBy("doc_key", "doc_hash").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    found = spans.union(hot_spans).groupBy("doc_row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     return texts, found
 
 
 def without_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """Each text's bytes that are left: ``doc_key, doc_hash, n_bytes, n_removed, n_spans, kept``."""
+    """Each text's bytes that are left: ``doc_key, n_bytes, n_removed, n_spans, kept``."""
     texts, spans = repeated_spans(docs, key=key, text=text, **options)
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -256,11 +261,10 @@ def without_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
                 for column, value in zip(columns, (len(data), len(data) - len(left), len(joined), left), strict=True):
                     column.append(value)
             arrays = [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.binary()], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch["doc_key"], batch["doc_hash"], *arrays], names=["doc_key", "doc_hash", "n_bytes", "n_removed", "n_spans", "kept"])
+            yield pa.RecordBatch.from_arrays([batch["doc_key"], *arrays], names=["doc_key", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    right = spans.select(F.xxhash64("doc_key", "doc_hash").alias("span_of"), "spans")
-    joined = texts.join(right, F.xxhash64("doc_key", "doc_hash") == F.col("span_of"), "left")
-    return joined.select("doc_key", "doc_hash", "doc_text", "spans").mapInArrow(removed, "doc_key long, doc_hash long, n_bytes long, n_removed long, n_spans long, kept binary")
+    joined = texts.join(spans, "doc_row", "left")
+    return joined.select("doc_key", "doc_text", "spans").mapInArrow(removed, "doc_key long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def drop_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
@@ -281,10 +285,8 @@ def drop_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text", **
             out.append("".join(x.decode(errors="ignore") for x in [*kept, data[at:]]))
         return pd.Series(out)
 
-    of = F.xxhash64("doc_key", "doc_hash").alias("_of")
-    cut = spans.select(of, F.col("spans.start").alias("_starts"), F.col("spans.end").alias("_ends"))
-    own = F.xxhash64(F.col(key).cast("long"), F.xxhash64(F.coalesce(F.col(text), F.lit("")))).alias("_own")
-    joined = docs.select(F.struct("*").alias("_row"), own).join(cut, F.col("_own") == F.col("_of"), "left")
+    cut = spans.select(F.col("doc_row").alias("_of"), F.col("spans.start").alias("_starts"), F.col("spans.end").alias("_ends"))
+    joined = docs.select(F.struct("*").alias("_row"), _row_id(F.col(key), F.col(text)).alias("_own")).join(cut, F.col("_own") == F.col("_of"), "left")
     old, none = F.col("_row")[text], F.array().cast("array<long>")
     new = left(F.coalesce(old, F.lit("")), F.coalesce("_starts", none), F.coalesce("_ends", none))
     return joined.select(*(F.when(old.isNotNull(), new).alias(c) if c == text else F.col("_row")[c].alias(c) for c in docs.columns))
