@@ -55,13 +55,17 @@ def _can_match(similarity: float) -> Column:
 
 
 def _similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """Those of the pairs ``x``, ``at`` whose whole sets reach the similarity."""
-    texts = lines.select(F.col("at").alias("line_at"), "line")
-    with_y = pairs.join(texts.withColumnRenamed("line", "y_line"), F.col("at") == F.col("line_at")).drop("line_at")
-    both = with_y.join(texts.withColumnRenamed("line", "x_line"), F.col("x") == F.col("line_at")).drop("line_at")
-    a, b = (F.array_distinct(words_of(F.col(c))) for c in ("x_line", "y_line"))
-    sizes = both.select("x", "at", F.size(F.array_intersect(a, b)).alias("common"), F.size(F.array_union(a, b)).alias("either"))
-    return sizes.where(F.col("common") >= similarity * F.col("either") - 1e-9).select("x", "at")
+    """``at`` of those pairs ``x``, ``at`` whose whole sets reach the similarity."""
+    texts = lines.select(F.col("at").alias("line_at"), F.col("line"))
+    both = pairs.join(texts, F.col("at") == F.col("line_at")).select("x", "at", F.col("line").alias("own"))
+    both = both.join(texts, F.col("x") == F.col("line_at")).select("at", "own", "line")
+
+    def alike(words: Column) -> Column:
+        common = F.size(F.array_intersect(words["a"], words["b"]))
+        return common >= similarity * (F.size(words["a"]) + F.size(words["b"]) - common) - 1e-9
+
+    words = F.struct(*(F.array_distinct(words_of(F.col(c))).alias(side) for c, side in (("own", "a"), ("line", "b"))))
+    return both.where(once(words, alike)).select("at").distinct()
 
 
 def repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
@@ -76,26 +80,25 @@ def repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     own = docs.where(F.col(text).isNotNull()).select(F.col(key).cast("long").alias("doc_key"), F.xxhash64(text).alias("doc_hash"), F.col(text).alias("doc_text"))
     split = own.select("doc_key", "doc_hash", F.posexplode(F.split("doc_text", "\n")).alias("line_no", "line")).where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
     at = F.struct(F.coalesce("doc_key", F.lit(-(2**63))).alias("key"), F.col("doc_hash").alias("hash"), F.col("line_no").alias("no"))
-    placed = split.select(at.alias("at"), F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b")).alias("same"), "line")
+    lines = split.select(at.alias("at"), "line")
 
-    # equal lines: the earliest stays for the join, later ones go
-    distinct = kept(placed.groupBy("same").agg(F.min(F.struct("at", "line")).alias("first")).select("same", "first.at", "first.line"), "lines")
-    rarity = word_rarity(distinct, "line")
+    # equal lines, by hash: all but the earliest go, and only that one is compared with others
+    hashed = lines.select("at", F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b")).alias("same"))
+    firsts = hashed.groupBy("same").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("same", "first")
+    copies = kept(hashed.join(firsts, "same").where("at <> first").select("at"), "copies")
 
-    words = _first_words(distinct, rarity, similarity)
+    # the words are dealt out once, for both their earliest line and the lines that share it
+    words = _first_words(lines, word_rarity(lines, "line"), similarity).repartition("word")
     earliest = words.groupBy("word").agg(F.min(F.struct("at", "place", "size")).alias("x"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = kept(words.join(earliest.select("word", F.col("x.at").alias("x"), F.col("x.place").alias("x_place"), F.col("x.size").alias("x_size")), "word"), "shared")
-    gone = kept(_similar(shared.where("x < at").where(_can_match(similarity)).select("x", "at").distinct(), distinct, similarity).select("at").distinct(), "gone")
+    met = words.join(earliest.select("word", F.col("x.at").alias("x"), F.col("x.place").alias("x_place"), F.col("x.size").alias("x_size")), "word")
+    shared = kept(met.join(copies, "at", "left_anti"), "shared")
+    near = kept(_similar(shared.where("x < at").where(_can_match(similarity)).select("x", "at").distinct(), lines, similarity), "near")
 
     others = shared.select("word", F.col("at").alias("x"), F.col("place").alias("x_place"), F.col("size").alias("x_size"))
-    left = shared.where("x < at").select("word", "at", "place", "size", F.col("x").alias("tried")).join(gone, "at", "left_anti")
+    left = shared.where("x < at").select("word", "at", "place", "size", F.col("x").alias("tried")).join(near, "at", "left_anti")
     pairs = left.join(others, "word").where("x < at AND x <> tried").where(_can_match(similarity)).select("x", "at").distinct()
-    more = _similar(pairs, distinct, similarity).select("at")
-
-    near = gone.union(more).distinct().select("at", F.lit(True).alias("near"))
-    verdicts = distinct.select("same", "at").join(near, "at", "left").select("same", F.col("at").alias("first"), "near")
-    removed = placed.select("at", "same").join(verdicts, "same").where("near OR at <> first")
-    return removed.select(F.when(F.col("at.key") != -(2**63), F.col("at.key")).alias("doc_key"), F.col("at.hash").alias("doc_hash"), F.col("at.no").alias("line_no")).distinct()
+    removed = copies.union(near).union(_similar(pairs, lines, similarity)).distinct()
+    return removed.select(F.when(F.col("at.key") != -(2**63), F.col("at.key")).alias("doc_key"), F.col("at.hash").alias("doc_hash"), F.col("at.no").alias("line_no"))
 
 
 def lines_by_document(removed: DataFrame) -> DataFrame:
