@@ -14,6 +14,7 @@ tables; the tests compare the two.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,7 @@ from leadsync.sources.report_store import ReportStore
 from leadsync.sources.tables import ParquetTables
 
 RULES = ReportRules()
+LOG = logging.getLogger(__name__)
 REPORT_COLUMNS = [f.name for f in REPORT.fields]
 
 
@@ -83,8 +85,8 @@ def scan_backoffice(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole report as text cells with addresses; a NULL cell reads as ''."""
-    report = tables_at(spark, tables_dir)["report"]
+    """The newest published report as text cells with addresses; a NULL cell reads as ''."""
+    report = _store(spark, tables_at(spark, tables_dir), "scan_report").read()
     return report.select("sheet_row", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in REPORT_COLUMNS[1:]])
 
 
@@ -500,10 +502,12 @@ def join_row_address(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_valid_address(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Update rows with a usable address; the rejects and their count are written beside them."""
+    """Update rows with a usable address; the others are written aside, and their count and folder logged."""
     _, report, lr = _report_and_leads(spark, tables_dir)
     ok, rejected = flt.filter_valid_address(ups.join_row_address(report, lr, RULES))
-    _write_table(spark, rejected.select("sheet_row", "result_id"), "address_rejects")
+    folder = fresh_dir(spark, "address_rejects")
+    rejected.select("sheet_row", "result_id").write.parquet(folder)
+    LOG.info("%d update rows without a usable address: %s", spark.read.parquet(folder).count(), folder)
     return ok.select("sheet_row", "result_id")
 
 
@@ -687,7 +691,7 @@ def initial_load_from(spark: SparkSession, tables_dir: str, header_only: DataFra
     t = tables_at(spark, tables_dir)
     root = fresh_dir(spark, "report_initial_load")
     syn.initial_load(spark, root, t, RULES.with_(days_back=400), header_only)
-    return ReportStore(spark, root).read()
+    return ReportStore(spark, root, seed=f"{root}/_header").read()
 
 
 def dangling_attempt_pointers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # day-month-year with one- or two-digit day and month, four-digit year
-STRICT_DATE = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
+STRICT_DATE = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}\z"
 # the same, one space, hour of one or two digits, colon, two minute digits
-STRICT_MINUTE = r"^([0-9]{1,2}-[0-9]{1,2}-[0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
+STRICT_MINUTE = r"^([0-9]{1,2}-[0-9]{1,2}-[0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z"
 # hand-typed layouts: day first with -, / or . (the same twice), or ISO year
 # first; an optional time of day after one space is ignored
-_DAY_FIRST = r"^([0-9]{1,2})([-/.])([0-9]{1,2})\2([0-9]{4})( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?$"
-_YEAR_FIRST = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?$"
+_DAY_FIRST = r"^([0-9]{1,2})([-/.])([0-9]{1,2})\2([0-9]{4})( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?\z"
+_YEAR_FIRST = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?\z"
 
 SIGNUP_DATE_FORMAT = "dd-MM-yyyy"
 TIMESTAMP_FORMAT = "dd-MM-yyyy HH:mm"

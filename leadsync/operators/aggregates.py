@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -53,6 +53,19 @@ def latest_recordings(recordings: DataFrame) -> DataFrame:
     return recordings.join(newest, cond, "inner").select(*recordings.columns)
 
 
+def newest_file_names(recordings: DataFrame) -> DataFrame:
+    """(attempt_pk, project_pk, file_name, _ties): the file names of each call's newest recordings.
+
+    ``_ties`` counts the newest recordings of that name. Both steps are
+    aggregates over one read of the recordings: first the newest time and its
+    count per name, then the names whose time is the newest of the call.
+    """
+    call = ["attempt_pk", "project_pk"]
+    times = recordings.where(F.col("ended_at").isNotNull()).groupBy(*call, "ended_at", "file_name").agg(F.count(F.lit(1)).alias("_ties"))
+    place = F.rank().over(Window.partitionBy(*call).orderBy(F.col("ended_at").desc()))
+    return times.withColumn("_place", place).where("_place = 1").select(*call, "file_name", "_ties")
+
+
 _EPOCH = dt.datetime(1970, 1, 1)
 
 

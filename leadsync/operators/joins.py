@@ -1,9 +1,8 @@
 """Joins of leads to their calls, agents, outcome codes, recordings and orders.
 
 Every join is an equi-join. Large tables (call attempts, recordings) are first
-reduced to the rows the leads can reach, by an inner join with the leads' key
-set, broadcast when that set is measured to be small; the outer joins that
-keep every lead then run between two small sides.
+reduced to the rows the leads can reach, by a semi-join with the leads' key
+set; the outer joins that keep every lead then run between two small sides.
 """
 
 from __future__ import annotations
@@ -16,27 +15,21 @@ from pyspark.sql import functions as F
 from leadsync.config import ReportRules
 from leadsync.functions.rules import order_status_label
 from leadsync.functions.text import agent_full_name
-from leadsync.operators.aggregates import count_repeat_calls, latest_recordings
+from leadsync.operators.aggregates import count_repeat_calls, latest_recordings, newest_file_names
 from leadsync.operators.filters import client_projects, filter_order_window
-from leadsync.operators.sizing import KEYSET_MAX_ROWS, broadcast_if, row_count_at_most
 
 ATTEMPT_COLUMNS = ("attempt_pk", "agent_pk", "project_pk", "finished_at")
 
 
-def restrict(big: DataFrame, keys: DataFrame, on: list[str], small: bool | None = None) -> DataFrame:
+def restrict(big: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     """Rows of ``big`` whose ``on`` values occur in ``keys``.
 
-    ``small`` says whether the distinct key set is known to be within
-    ``KEYSET_MAX_ROWS`` (the caller measured a bound); when it is not given,
-    the key set is counted. A small key set is broadcast, so ``big`` is
-    filtered where it is read and only its matching rows reach a shuffle;
-    otherwise the semi-join shuffles both sides on the key.
+    Spark broadcasts the key set if its size in bytes allows, so that ``big`` is
+    filtered where it is read; otherwise both sides are shuffled on the key.
     """
     present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in on])
     keyset = keys.select(*on).where(present).distinct()
-    if small is None:
-        small = row_count_at_most(keyset, KEYSET_MAX_ROWS)
-    return big.join(broadcast_if(keyset, small), on, "left_semi")
+    return big.join(keyset, on, "left_semi")
 
 
 def left_join_skipping_null_keys(left: DataFrame, right: DataFrame, cond, key: str) -> DataFrame:
@@ -56,17 +49,16 @@ def left_join_skipping_null_keys(left: DataFrame, right: DataFrame, cond, key: s
     return matched.unionByName(unmatched)
 
 
-def pointed_attempts(leads: DataFrame, attempts: DataFrame, small: bool | None = None) -> DataFrame:
+def pointed_attempts(leads: DataFrame, attempts: DataFrame) -> DataFrame:
     """The call attempts the leads' last-attempt pointers name (copies included)."""
     pointers = leads.select(F.col("last_attempt_pk").alias("attempt_pk"))
-    return restrict(attempts.select(*ATTEMPT_COLUMNS), pointers, ["attempt_pk"], small)
+    return restrict(attempts.select(*ATTEMPT_COLUMNS), pointers, ["attempt_pk"])
 
 
 def join_last_attempt(
     leads: DataFrame,
     attempts: DataFrame,
     prune: bool = True,
-    small: bool | None = None,
     pointed: DataFrame | None = None,
 ) -> DataFrame:
     """Each lead with the attempt its last-attempt pointer names (not the latest by time).
@@ -78,7 +70,7 @@ def join_last_attempt(
     if pointed is not None:
         att = pointed
     elif prune:
-        att = pointed_attempts(leads, attempts, small)
+        att = pointed_attempts(leads, attempts)
     else:
         att = attempts.select(*ATTEMPT_COLUMNS)
     att = att.withColumnRenamed("attempt_pk", "_attempt")
@@ -118,7 +110,6 @@ def join_call_counts(
     leads: DataFrame,
     attempts: DataFrame,
     prune: bool = True,
-    small: bool | None = None,
     keys: DataFrame | None = None,
 ) -> DataFrame:
     """Adds ``repeat_calls``: attempts over all history, NULL for leads called at most once.
@@ -128,7 +119,7 @@ def join_call_counts(
     """
     att = attempts.select("lead_pk")
     if prune:
-        att = restrict(att, (leads if keys is None else keys).select("lead_pk"), ["lead_pk"], small)
+        att = restrict(att, (leads if keys is None else keys).select("lead_pk"), ["lead_pk"])
     counts = count_repeat_calls(att).withColumnRenamed("n", "repeat_calls")
     return leads.join(counts, "lead_pk", "left")
 
@@ -137,7 +128,6 @@ def join_latest_recording(
     rows: DataFrame,
     recordings: DataFrame,
     prune: bool = True,
-    small: bool | None = None,
     calls: DataFrame | None = None,
     by_name: bool = False,
 ) -> DataFrame:
@@ -153,12 +143,12 @@ def join_latest_recording(
     recs = recordings.select("attempt_pk", "project_pk", "ended_at", "file_name")
     if prune:
         wanted = (rows if calls is None else calls).select("attempt_pk", "project_pk")
-        recs = restrict(recs, wanted, ["attempt_pk", "project_pk"], small)
-    newest = latest_recordings(recs)
+        recs = restrict(recs, wanted, ["attempt_pk", "project_pk"])
     if by_name:
-        newest = newest.groupBy("attempt_pk", "project_pk", "file_name").agg(F.count(F.lit(1)).alias("_ties"))
+        newest = newest_file_names(recs)
         carried = ["file_name", "_ties"]
     else:
+        newest = latest_recordings(recs)
         carried = ["ended_at", "file_name"]
     newest = newest.select(F.col("attempt_pk").alias("_r_attempt"), F.col("project_pk").alias("_r_project"), *carried)
     cond = (F.col("attempt_pk") == F.col("_r_attempt")) & (F.col("project_pk") == F.col("_r_project"))

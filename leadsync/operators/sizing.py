@@ -1,42 +1,24 @@
-"""Size checks before broadcasting, and reuse of small intermediate sets.
-
-A side of a join is broadcast by hand only after its row count has been
-measured to be under a bound; above the bound the join stays a shuffle join.
-Joins with dimension tables carry no hint: Spark's planner broadcasts a side
-only when its size estimate (from file sizes, an upper bound for any filter
-or projection of the file) is under ``spark.sql.autoBroadcastJoinThreshold``,
-and AQE converts joins at run time from measured shuffle sizes.
+"""Reuse of intermediate sets that several steps read.
+
+Such a set is written to a new folder of the shared work folder and read back.
+It survives the loss of an executor, is computed once, and its path is new in
+every run, so no run sees the rows of an earlier one. Its files have a known
+size in bytes, from which Spark chooses broadcast or shuffle joins by itself;
+no join carries a hint.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Rows of a key set (e.g. the leads of one look-back window) that may be
-# shipped to every executor to reduce a large table before it is shuffled.
-KEYSET_MAX_ROWS = 5_000_000
-
-
-def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; stops counting past the bound."""
-    return df.limit(max_rows + 1).count() <= max_rows
 
+from leadsync.session import fresh_dir
 
-def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
-    return F.broadcast(df) if small else df
 
-
-def keep(df: DataFrame) -> tuple[DataFrame, int]:
-    """Persist a small set that several steps read, and count it once.
-
-    Memory first, disk when memory is short; a lost executor's blocks are
-    recomputed from the plan, so the job survives it. The count both
-    materialises the set and sizes the joins that use it.
-    """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return kept, kept.count()
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` as a table of its own, written now."""
+    folder = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def pin(df: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ Plan shape (one lazy plan):
 
 1. leads -> required fields, imported by the run day, signup in window,
    matched outcome code of the campaign (broadcast code table);
-2. the window's lead set is materialised once (it is small next to the call
-   history) and its measured size decides whether its keys are broadcast;
+2. the window's leads and the attempts they point to are written once (both
+   are small next to the call history); every later step reads those copies;
 3. call attempts and recordings are reduced to the rows those leads reach
    before any shuffle; repeat-call counts cover the whole history of those
    leads (never date-filtered);
@@ -32,7 +32,7 @@ from leadsync.operators.joins import (
     join_result_code,
     pointed_attempts,
 )
-from leadsync.operators.sizing import KEYSET_MAX_ROWS, keep
+from leadsync.operators.sizing import written
 from leadsync.plans import sql_text as sql
 from leadsync.sources.tables import Tables
 
@@ -77,28 +77,10 @@ def window_leads(tables: Tables, rules: ReportRules) -> DataFrame:
     return join_result_code(qualify_leads(leads, rules), tables["result_codes"], rules).drop("imported_at")
 
 
-def kept_window_leads(tables: Tables, rules: ReportRules) -> tuple[DataFrame, bool]:
-    """The window's leads, persisted and counted once; and whether they are few enough to broadcast.
-
-    Every key set taken from them (lead ids, distinct last-attempt pointers,
-    distinct (attempt, project) pairs of those attempts) has at most one
-    value per lead, so this one count bounds them all. The plan reads the
-    leads table once instead of once per key set. Spark keeps one cache
-    entry per identical plan, so repeated runs reuse it; callers that run
-    many windows in one session release it with ``unpersist()`` (the upsert
-    jobs do).
-    """
-    leads, n = keep(window_leads(tables, rules))
-    return leads, n <= KEYSET_MAX_ROWS
-
-
-def joined_lead_rows(
-    tables: Tables, rules: ReportRules, leads: DataFrame | None = None, small: bool | None = None
-) -> DataFrame:
+def joined_lead_rows(tables: Tables, rules: ReportRules, leads: DataFrame | None = None) -> DataFrame:
     """Window leads joined to last attempt, agent, repeat-call count and newest recordings.
 
-    ``leads``/``small``: the window's leads and whether they fit the broadcast
-    bound, when the caller already holds them (see ``kept_window_leads``).
+    ``leads``: the leads to join, when not the window's.
 
     Stored copies of an attempt are identical rows, and tied newest
     recordings with the same file name give identical report lines, so
@@ -107,23 +89,20 @@ def joined_lead_rows(
     times and whose call has many tied recordings is one row per distinct
     file name, not their product.
     """
-    if leads is None:
-        leads, small = kept_window_leads(tables, rules)
-    pointed = pointed_attempts(leads, tables["call_attempts"], small)
-    attempts = pointed.groupBy(*ATTEMPT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    leads = written(window_leads(tables, rules) if leads is None else leads, "window-leads")
+    pointed = pointed_attempts(leads, tables["call_attempts"])
+    attempts = written(pointed.groupBy(*ATTEMPT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies")), "last-attempts")
     rows = join_last_attempt(leads, attempts, pointed=attempts)
     rows = join_agent(rows, tables["agents"])
-    rows = join_call_counts(rows, tables["call_attempts"], small=small, keys=leads)
-    rows = join_latest_recording(rows, tables["recordings"], small=small, calls=pointed, by_name=True)
+    rows = join_call_counts(rows, tables["call_attempts"], keys=leads)
+    rows = join_latest_recording(rows, tables["recordings"], calls=attempts, by_name=True)
     weight = F.coalesce(F.col("_copies"), F.lit(1)) * F.coalesce(F.col("_ties"), F.lit(1))
     return rows.withColumn("weight", weight).drop("_copies", "_ties")
 
 
-def lead_extract(
-    tables: Tables, rules: ReportRules = ReportRules(), leads: DataFrame | None = None, small: bool | None = None
-) -> DataFrame:
+def lead_extract(tables: Tables, rules: ReportRules = ReportRules()) -> DataFrame:
     """One row per report line of the window: the fourteen extract columns."""
-    return extract_lines(joined_lead_rows(tables, rules, leads, small), rules)
+    return extract_lines(joined_lead_rows(tables, rules), rules)
 
 
 def extract_lines(rows: DataFrame, rules: ReportRules, by: tuple[str, ...] = ()) -> DataFrame:
@@ -158,8 +137,7 @@ def extract_lines(rows: DataFrame, rules: ReportRules, by: tuple[str, ...] = ())
 
 def lead_status_calls(tables: Tables, rules: ReportRules = ReportRules()) -> DataFrame:
     """Minimum slice: each window lead's exported status and how often it was called."""
-    leads, small = kept_window_leads(tables, rules)
-    counted = join_call_counts(leads, tables["call_attempts"], small=small)
+    counted = join_call_counts(written(window_leads(tables, rules), "window-leads"), tables["call_attempts"])
     return counted.select(
         "lead_pk",
         "result_id",
@@ -168,55 +146,56 @@ def lead_status_calls(tables: Tables, rules: ReportRules = ReportRules()) -> Dat
     )
 
 
-# Reference SQL of the extract, in the dialer's own relational shape: newest
-# recording by maximum and join-back, counts by a grouped sub-query.
+# Reference SQL of the extract: outcome codes carry their meaning as flags, and
+# stored copies and tied recordings count as multiples of one line.
 LEAD_EXTRACT_SQL = f"""
-WITH rc AS (SELECT * FROM result_codes WHERE campaign_pk = {sql.CAMPAIGN}),
-cnt AS (SELECT lead_pk, COUNT(*) AS n FROM call_attempts GROUP BY lead_pk HAVING COUNT(*) > 1),
-mx AS (SELECT attempt_pk, project_pk, MAX(ended_at) AS max_ended FROM recordings GROUP BY attempt_pk, project_pk),
-joined AS (
-  SELECT l.result_id, l.recruiter, a.first_name, a.infix, a.last_name, l.signup_date_raw, ca.finished_at,
-         l.amount_override_raw, l.amount_raw, rc.export_code, rc.caption, rc.result_code,
-         l.required_marker, l.remark, l.sys_status, r.file_name, cnt.n
-  FROM leads l
-  LEFT JOIN call_attempts ca ON l.last_attempt_pk = ca.attempt_pk
-  LEFT JOIN agents a ON ca.agent_pk = a.agent_pk
-  JOIN rc ON rtrim(l.last_result_code) = rtrim(rc.result_code)
-  LEFT JOIN cnt ON l.lead_pk = cnt.lead_pk
-  LEFT JOIN mx ON mx.attempt_pk = ca.attempt_pk AND mx.project_pk = ca.project_pk
-  LEFT JOIN recordings r ON r.attempt_pk = mx.attempt_pk AND r.project_pk = mx.project_pk
-                         AND r.ended_at = mx.max_ended
-  WHERE CAST(l.imported_at AS DATE) <= CAST({sql.AS_OF} AS DATE)
-    AND {sql.in_signup_window('l.signup_date_raw')}
-    AND l.result_id IS NOT NULL
-    AND l.required_marker IS NOT NULL
+WITH outcome AS (
+  SELECT export_code, caption, result_code, rtrim(result_code) AS code,
+         code IN ({sql.LOST}) AS is_lost, code IN ({sql.REACHED}) AS is_reached, code IN ({sql.REASON}) AS is_reason
+  FROM result_codes WHERE campaign_pk = {sql.CAMPAIGN}
+),
+qualifying AS (
+  SELECT leads.*, outcome.*,
+         {sql.cents('amount_override_raw')} AS changed_cents,
+         {sql.cents('amount_raw')} AS base_cents,
+         {sql.whole_number('amount_raw')} AS base_amount
+  FROM outcome, leads
+  WHERE code = rtrim(last_result_code) AND result_id IS NOT NULL AND required_marker IS NOT NULL
+    AND imported_at < date_trunc('day', {sql.AS_OF}) + INTERVAL 1 DAY AND {sql.in_signup_window('signup_date_raw')}
+),
+history AS (SELECT lead_pk, nullif(count(*), 1) AS repeats FROM call_attempts GROUP BY lead_pk),
+last_call AS (
+  SELECT attempt_pk AS last_attempt_pk, project_pk, finished_at, agent_pk, count(*) AS copies
+  FROM call_attempts SEMI JOIN qualifying ON attempt_pk = last_attempt_pk GROUP BY ALL
+),
+newest AS (
+  SELECT attempt_pk AS last_attempt_pk, project_pk, file_name, count(*) AS ties
+  FROM (FROM recordings WHERE ended_at IS NOT NULL
+        QUALIFY rank() OVER (PARTITION BY attempt_pk, project_pk ORDER BY ended_at DESC) = 1)
+  GROUP BY ALL
+),
+line AS (
+  SELECT result_id, recruiter, first_name, infix, last_name, signup_date_raw, finished_at, amount_override_raw,
+         amount_raw, export_code, caption, result_code, required_marker, remark, sys_status, file_name,
+         code, is_lost, is_reached, is_reason, changed_cents, base_cents, base_amount,
+         sum(repeats * coalesce(copies, 1) * coalesce(ties, 1)) AS calls
+  FROM qualifying
+  LEFT JOIN history USING (lead_pk)
+  LEFT JOIN last_call USING (last_attempt_pk)
+  LEFT JOIN newest USING (last_attempt_pk, project_pk)
+  LEFT JOIN agents USING (agent_pk)
+  GROUP BY ALL
 )
-SELECT
-  result_id,
-  recruiter,
-  {sql.agent_name('first_name', 'infix', 'last_name')} AS agent_name,
-  signup_date_raw,
-  finished_at AS last_called_at,
-  trim(export_code) AS status,
-  trim(caption) AS status_caption,
-  CASE WHEN amount_override_raw IS NOT NULL THEN {sql.cents('amount_override_raw')}
-       ELSE {sql.whole_number('amount_raw')} END AS donation_amount,
-  CAST(coalesce(SUM(n), 1) AS BIGINT) AS call_count,
-  CASE WHEN rtrim(result_code) IN ({sql.REASON}) THEN NULL ELSE remark END AS remark,
-  CASE WHEN rtrim(result_code) IN ({sql.REASON}) THEN remark ELSE NULL END AS attrition_reason,
-  CASE WHEN rtrim(result_code) IN ({sql.REACHED}) THEN 'Ja'
-       WHEN sys_status = 1 THEN 'Loopt nog' ELSE 'Nee' END AS reached,
-  CASE WHEN rtrim(result_code) IN ({sql.LOST}) AND sys_status <> 1 THEN 'Ja'
-       WHEN rtrim(result_code) = '200' AND sys_status <> 1 AND amount_override_raw IS NOT NULL
-            AND {sql.cents('amount_override_raw')} < 500 THEN 'Ja'
-       WHEN rtrim(result_code) = '200' AND sys_status <> 1 AND amount_raw IS NOT NULL
-            AND {sql.cents('amount_raw')} < 500 THEN 'Ja'
-       WHEN sys_status = 1 THEN 'Loopt nog' ELSE 'Nee' END AS attrition,
-  trim(file_name) AS file_name
-FROM joined
-GROUP BY result_id, recruiter, first_name, infix, last_name, signup_date_raw, finished_at,
-         amount_override_raw, amount_raw, export_code, caption, result_code, required_marker,
-         remark, sys_status, file_name
+SELECT result_id, recruiter, {sql.agent_name('first_name', 'infix', 'last_name')} AS agent_name,
+       signup_date_raw, finished_at AS last_called_at, trim(export_code) AS status, trim(caption) AS status_caption,
+       if(amount_override_raw IS NULL, base_amount, changed_cents) AS donation_amount,
+       CAST(coalesce(calls, 1) AS BIGINT) AS call_count,
+       if(is_reason, NULL, remark) AS remark, if(is_reason, remark, NULL) AS attrition_reason,
+       if(is_reached, 'Ja', if(sys_status = 1, 'Loopt nog', 'Nee')) AS reached,
+       if(sys_status = 1, 'Loopt nog',
+          if(sys_status <> 1 AND (is_lost OR code = '200' AND least(changed_cents, base_cents) < 500), 'Ja', 'Nee')) AS attrition,
+       trim(file_name) AS file_name
+FROM line
 """
 
 # Reference SQL of the minimum slice.

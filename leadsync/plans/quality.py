@@ -53,7 +53,7 @@ def report_validation(report: DataFrame) -> DataFrame:
     problems = F.array(
         F.when(F.col("_dup").isNotNull(), F.lit("duplicate_key")),
         F.when(
-            F.col("result_id").isNull() | ~F.col("result_id").rlike("^[0-9]+$"),
+            F.col("result_id").isNull() | ~F.col("result_id").rlike(r"^[0-9]+\z"),
             F.lit("bad_key"),
         ),
         F.when(strict_date(F.col("signup_date")).isNull(), F.lit("bad_date")),

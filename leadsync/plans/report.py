@@ -111,15 +111,12 @@ def lead_report(
     tables: Tables,
     rules: ReportRules = ReportRules(),
     extract: DataFrame | None = None,
-    leads: DataFrame | None = None,
-    small: bool | None = None,
 ) -> DataFrame:
     """The twenty typed report columns, one row per result_id.
 
-    ``extract`` or ``leads``/``small`` let a caller that already holds the
-    extract or the window's leads (and releases them) pass them in.
+    ``extract``: the extract's lines, when the caller already has them.
     """
-    extract = lead_extract(tables, rules, leads, small) if extract is None else extract
+    extract = lead_extract(tables, rules) if extract is None else extract
     lines = first_line_per_key(recode_lines(extract, rules))
     enriched = lines.join(key_orders(tables, rules), "result_id", "left")
     cal = calendar_columns(F.col("signup_date"))

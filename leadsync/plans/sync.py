@@ -10,21 +10,20 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from leadsync.config import ReportRules
-from leadsync.operators.sizing import keep
 from pyspark.sql import functions as F
 
 from leadsync.operators.filters import filter_imported, filter_required, signup_window_predicate, with_signup_date
 from leadsync.operators.joins import join_result_code
-from leadsync.operators.sizing import KEYSET_MAX_ROWS
-from leadsync.plans.extract import LEAD_COLUMNS, joined_lead_rows, kept_window_leads
+from leadsync.operators.sizing import written
+from leadsync.plans.extract import LEAD_COLUMNS, joined_lead_rows
 from leadsync.plans.report import lead_report, lead_reports_for_runs
 from leadsync.plans.upsert import plan_upsert
 from leadsync.sources.report_store import Published, ReportStore, empty_report
+from leadsync.session import fresh_dir
 from leadsync.sources.tables import Tables
 
 
@@ -48,38 +47,23 @@ def upsert_into(
     """Upsert ``leads_report`` into the store's newest snapshot and publish the result.
 
     ``lead_rows``: the lead report's row count, when the caller already has
-    it for a lead report read from persisted data; otherwise the lead report
-    is persisted and counted here.
+    it for a written lead report; otherwise the lead report is written and
+    counted here.
     """
     report = store.read()
     if lead_rows is None:
-        kept, n = keep(leads_report)
-    else:
-        kept, n = leads_report, lead_rows
-    try:
-        if n == 0:
-            return SyncResult(target, True, 0, 0, None)
-        plan = plan_upsert(report, kept, rules, n, store.max_row())
-        try:
-            published = store.publish(plan.snapshot, label, plan.updated_rows, plan.appended_rows, plan.max_row)
-        finally:
-            plan.release()
-        return SyncResult(target, False, plan.updated_rows, plan.appended_rows, published)
-    finally:
-        if lead_rows is None:
-            kept.unpersist()
+        leads_report = written(leads_report, "lead-report")
+        lead_rows = leads_report.count()
+    if lead_rows == 0:
+        return SyncResult(target, True, 0, 0, None)
+    plan = plan_upsert(report, leads_report, rules, lead_rows, store.max_row())
+    published = store.publish(plan.snapshot, label, plan.updated_rows, plan.appended_rows, plan.max_row)
+    return SyncResult(target, False, plan.updated_rows, plan.appended_rows, published)
 
 
 def run_upsert(store: ReportStore, tables: Tables, rules: ReportRules, label: str | None = None, target: str = "report") -> SyncResult:
-    """Build the lead report from ``tables`` and upsert it into ``store``.
-
-    The window's leads are persisted for the run and released after it.
-    """
-    leads, small = kept_window_leads(tables, rules)
-    try:
-        return upsert_into(store, lead_report(tables, rules, leads=leads, small=small), rules, label, target)
-    finally:
-        leads.unpersist()
+    """Build the lead report from ``tables`` and upsert it into ``store``."""
+    return upsert_into(store, lead_report(tables, rules), rules, label, target)
 
 
 @dataclass(frozen=True)
@@ -116,8 +100,8 @@ def days(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
-def span_rows(tables: Tables, first_rules: ReportRules, last_rules: ReportRules) -> tuple[DataFrame, DataFrame]:
-    """Joined lead rows (and the persisted leads) of every lead that qualifies on some run of a span.
+def span_rows(tables: Tables, first_rules: ReportRules, last_rules: ReportRules) -> DataFrame:
+    """Joined lead rows of every lead that qualifies on some run of a span.
 
     Runs later in the span have later cut-offs for both the import date and
     the signup date, so a lead qualifies on some run exactly when it has the
@@ -129,8 +113,7 @@ def span_rows(tables: Tables, first_rules: ReportRules, last_rules: ReportRules)
     leads = filter_imported(filter_required(leads), last_rules)
     leads = with_signup_date(leads).where(signup_window_predicate(F.col("signup_date"), first_rules))
     leads = join_result_code(leads, tables["result_codes"], first_rules)
-    kept, n = keep(leads)
-    return joined_lead_rows(tables, first_rules, kept, n <= KEYSET_MAX_ROWS), kept
+    return joined_lead_rows(tables, first_rules, leads)
 
 
 def replay_days(
@@ -162,21 +145,20 @@ def replay_days(
     if not todo:
         return last_published
     rules_of = {d: rules.with_(as_of=dt.datetime.combine(d, run_time)) for d in todo}
-    rows, span_leads = span_rows(tables, rules_of[todo[0]], rules_of[todo[-1]])
-    reports = lead_reports_for_runs(tables, rows, rules_of).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = span_rows(tables, rules_of[todo[0]], rules_of[todo[-1]])
+    # one folder per day: each day reads its own rows only
+    reports, folder = lead_reports_for_runs(tables, rows, rules_of), fresh_dir(store.spark, "daily-reports")
+    reports.write.partitionBy("run_day").parquet(folder)
+    reports = store.spark.read.schema(reports.schema).parquet(folder)
     sizes = {r.run_day: r.n for r in reports.groupBy("run_day").agg(F.count(F.lit(1)).alias("n")).collect()}
-    try:
-        for day in todo:
-            day_report = reports.where(F.col("run_day") == F.lit(day)).drop("run_day")
-            n = sizes.get(day, 0)
-            result = upsert_into(store, day_report, rules_of[day], label=day.isoformat(), lead_rows=n)
-            if result.published is not None:
-                last_published = result.published
-            else:
-                last_published = store.publish(store.read(), day.isoformat(), max_row=store.max_row())
-    finally:
-        reports.unpersist()
-        span_leads.unpersist()
+    for day in todo:
+        day_report = reports.where(F.col("run_day") == F.lit(day)).drop("run_day")
+        n = sizes.get(day, 0)
+        result = upsert_into(store, day_report, rules_of[day], label=day.isoformat(), lead_rows=n)
+        if result.published is not None:
+            last_published = result.published
+        else:
+            last_published = store.publish(store.read(), day.isoformat(), max_row=store.max_row())
     return last_published
 
 
@@ -184,6 +166,6 @@ def initial_load(spark: SparkSession, store_root: str, tables: Tables, rules: Re
     """Fill a new, header-only report with every lead of the given window."""
     seed_root = f"{store_root.rstrip('/')}/_header"
     header = empty_report(spark) if header_only is None else header_only
-    header.write.parquet(seed_root)
+    header.write.mode("ignore").parquet(seed_root)
     store = ReportStore(spark, store_root, seed=seed_root)
     return run_upsert(store, tables, rules, label="initial")

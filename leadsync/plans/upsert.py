@@ -7,32 +7,29 @@ on no scope row are appended after the last address in key order. Nothing is
 deleted, and every other row is left exactly as stored.
 
 The report is the large side and the lead report the small one (one window of
-leads), so each step joins the report once against a small, measured side.
-New addresses: a counted, bounded set of new keys is numbered directly;
-larger sets by ranges (``operators.addressing``).
+leads), so each step joins the report once against a small side, and Spark
+picks the join by its size in bytes. New addresses are numbered by ranges
+(``operators.addressing``).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadsync.config import ReportRules
 from leadsync.functions.render import rendered_columns
 from leadsync.operators.addressing import number_rows
 from leadsync.operators.filters import filter_valid_address, in_report_window, usable_address
-from leadsync.operators.sizing import KEYSET_MAX_ROWS, broadcast_if, row_count_at_most
+from leadsync.operators.sizing import written
 from leadsync.plans import sql_text as sql
 from leadsync.plans.report import LEAD_REPORT_SQL
 from leadsync.schemas import MANAGED_COLUMNS, REPORT
 from leadsync.sources.report_store import max_sheet_row
 
 REPORT_COLUMNS = [f.name for f in REPORT.fields]
-# Appended rows written per output file when their number is known.
-APPEND_ROWS_PER_FILE = 1_000_000
 
 
 def in_scope(rules: ReportRules):
@@ -58,17 +55,9 @@ def distinct_scope_keys(report: DataFrame, rules: ReportRules) -> DataFrame:
     return scope_rows(report, rules).select("result_id").distinct()
 
 
-def join_row_address(report: DataFrame, lead_report: DataFrame, rules: ReportRules, small: bool | None = None) -> DataFrame:
-    """(sheet_row, result_id) of every scope row whose key is a lead key, each copy included.
-
-    ``small``: the lead report is known to be within ``KEYSET_MAX_ROWS``
-    (counted when not given); its keys are then broadcast and the report is
-    matched where it is read.
-    """
-    keys = lead_report.select("result_id")
-    if small is None:
-        small = row_count_at_most(keys, KEYSET_MAX_ROWS)
-    return scope_rows(report, rules).join(broadcast_if(keys, small), "result_id", "inner").select("sheet_row", "result_id")
+def join_row_address(report: DataFrame, lead_report: DataFrame, rules: ReportRules) -> DataFrame:
+    """(sheet_row, result_id) of every scope row whose key is a lead key, each copy included."""
+    return scope_rows(report, rules).join(lead_report.select("result_id"), "result_id", "inner").select("sheet_row", "result_id")
 
 
 def semi_existing(report: DataFrame, lead_report: DataFrame, rules: ReportRules) -> DataFrame:
@@ -95,19 +84,11 @@ def cell_changes(addressed: DataFrame, rendered: DataFrame) -> DataFrame:
     return exploded.select("sheet_row", (F.col("pos") + 1).cast("int").alias("col_index"), "cell_value")
 
 
-def apply_updates(report: DataFrame, addressed: DataFrame, rendered: DataFrame, small: bool | None = None) -> DataFrame:
-    """Every report row once; addressed rows carry their lead's rendered cells.
-
-    ``small``: the addressed rows are known to be within ``KEYSET_MAX_ROWS``
-    (counted when not given); the new cells are then broadcast to the
-    report's scan instead of shuffling the whole report.
-    """
+def apply_updates(report: DataFrame, addressed: DataFrame, rendered: DataFrame) -> DataFrame:
+    """Every report row once; addressed rows carry their lead's rendered cells."""
     updates = addressed.select("sheet_row", "result_id").join(rendered, "result_id", "inner")
     updates = updates.select("sheet_row", *[F.col(c).alias(f"_new_{c}") for c in MANAGED_COLUMNS])
     updates = updates.withColumn("_hit", F.lit(True))
-    if small is None:
-        small = row_count_at_most(addressed, KEYSET_MAX_ROWS)
-    updates = broadcast_if(updates, small)
     joined = report.join(updates, "sheet_row", "left")
     hit = F.col("_hit").isNotNull()
     cols = []
@@ -129,28 +110,10 @@ def align_to_header(rendered_new: DataFrame, header: list[str]) -> DataFrame:
     return rendered_new.select(*[F.col(c) if c in have else F.lit("").alias(c) for c in header if c != "sheet_row"])
 
 
-def append_rows(
-    report: DataFrame, aligned: DataFrame, first_row: int | None = None, new_rows: int | None = None
-) -> DataFrame:
-    """The report plus the aligned rows, numbered from the last address + 1 in key order.
-
-    ``new_rows`` is the number of aligned rows when the caller counted them;
-    up to ``KEYSET_MAX_ROWS`` keys are then numbered directly (the keys
-    alone, a bounded set) and the numbers joined back, otherwise the rows are
-    numbered by ranges (``operators.addressing``).
-    """
+def append_rows(report: DataFrame, aligned: DataFrame, first_row: int | None = None) -> DataFrame:
+    """The report plus the aligned rows, numbered from the last address + 1 in key order."""
     start = (max_sheet_row(report) + 1) if first_row is None else first_row
-    if new_rows is not None and new_rows <= KEYSET_MAX_ROWS:
-        order = Window.orderBy("result_id")
-        keys = aligned.select("result_id").withColumn(
-            "sheet_row", (F.row_number().over(order) + F.lit(start - 1)).cast("long")
-        )
-        # a known, bounded number of new rows: as many output files as
-        # APPEND_ROWS_PER_FILE allows, not one per upstream partition
-        files = max(1, -(-new_rows // APPEND_ROWS_PER_FILE))
-        numbered = aligned.join(F.broadcast(keys), "result_id", "inner").coalesce(files)
-    else:
-        numbered = number_rows(aligned, ["result_id"], start, "sheet_row")
+    numbered = number_rows(aligned, ["result_id"], start, "sheet_row")
     return report.unionByName(numbered.select(*report.columns))
 
 
@@ -191,13 +154,6 @@ class UpsertPlan:
     rejected: DataFrame
     max_row: int
 
-    kept: tuple[DataFrame, ...] = ()
-
-    def release(self) -> None:
-        """Drop the persisted key sets once the snapshot is written."""
-        for df in self.kept:
-            df.unpersist()
-
 
 def plan_upsert(
     report: DataFrame,
@@ -209,19 +165,17 @@ def plan_upsert(
     """Build the new snapshot of ``report`` for a non-empty ``lead_report``.
 
     ``lead_rows`` is the lead report's row count when the caller has it
-    (the lead report is then expected to be persisted); ``max_row`` the
-    report's largest row address when known. The update set and the new
-    keys are persisted and counted once: their counts are the run's figures
-    and size the joins that use them.
+    (the lead report is then expected to be a written table); ``max_row`` the
+    report's largest row address when known. The matched rows are written once:
+    their counts are the run's figures.
     """
     if lead_rows is None:
         lead_rows = lead_report.count()
-    small_leads = lead_rows <= KEYSET_MAX_ROWS
     rendered = render_report(lead_report)
     # one pass over the report: every scope row whose key is a lead key. The
     # lead keys are unique, so the new ones number the lead rows minus the
     # distinct matched keys, and both counts come from one aggregate.
-    addressed_all = join_row_address(report, lead_report, rules, small_leads).persist(StorageLevel.MEMORY_AND_DISK)
+    addressed_all = written(join_row_address(report, lead_report, rules), "matched-rows")
     addressed, rejected = filter_valid_address(addressed_all)
     counts = addressed_all.agg(
         F.count(F.when(usable_address(), F.lit(1))).alias("updated"),
@@ -229,16 +183,15 @@ def plan_upsert(
     ).first()
     updated_rows, appended_rows = counts.updated, lead_rows - counts.matched_keys
     new_keys = lead_report.select("result_id").join(addressed_all.select("result_id"), "result_id", "left_anti")
-    updated = apply_updates(report, addressed, rendered, updated_rows <= KEYSET_MAX_ROWS)
+    updated = apply_updates(report, addressed, rendered)
     last_row = max_sheet_row(report) if max_row is None else max_row
     if appended_rows:
         new_rendered = rendered.join(new_keys, "result_id", "left_semi")
-        snapshot = append_rows(updated, align_to_header(new_rendered, REPORT_COLUMNS), last_row + 1, appended_rows)
+        snapshot = append_rows(updated, align_to_header(new_rendered, REPORT_COLUMNS), last_row + 1)
     else:
         snapshot = updated
     return UpsertPlan(
-        snapshot, addressed, new_keys, updated_rows, appended_rows, rejected, last_row + appended_rows,
-        (addressed_all,),
+        snapshot, addressed, new_keys, updated_rows, appended_rows, rejected, last_row + appended_rows
     )
 
 

@@ -78,7 +78,9 @@ class ReportStore:
             try:
                 log = self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
                 rows = log.orderBy("version").collect()
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":  # only a missing log means that nothing was published
+                    raise
                 rows = []
             self._history = [
                 Published(r.version, r.path, r.label, r.updated_rows or 0, r.appended_rows or 0, r.max_row)

@@ -32,7 +32,7 @@ def skewed_folder(spark):
     target = tempfile.mkdtemp(prefix="skewed-")
     for name in os.listdir(source):
         if name.endswith(".parquet"):
-            shutil.copy(os.path.join(source, name), os.path.join(target, name))
+            shutil.copyfile(os.path.join(source, name), os.path.join(target, name))
     # a window lead whose last attempt has a newest recording
     window = catalog.lead_status_calls(spark, source).select("lead_pk", "result_id")
     recorded = catalog.join_latest_recording(spark, source).where("ended_at IS NOT NULL")
