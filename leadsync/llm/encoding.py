@@ -28,7 +28,7 @@ class CachedEncoder:
     A full cache is emptied, so a worker's memory stays bounded.
     """
 
-    def __init__(self, path: str, max_words: int = 800_000):
+    def __init__(self, path: str, max_words: int = 1_500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 

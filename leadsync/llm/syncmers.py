@@ -8,8 +8,8 @@ wherever they stand. A fingerprint keeps the least ``SIZE`` anchor hashes; the
 likeness of two is the Jaccard index of the anchor sets, estimated from them
 (exact where a text has fewer anchors).
 
-Defined cases: a null text is an empty one; a text of fewer than ``K`` words has
-one anchor, all of it; equal texts have equal fingerprints.
+Defined cases: a null text is an empty one; a text without an anchor, such as one
+of fewer than ``K`` words, has one, all of it; equal texts have equal fingerprints.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ def syncmer_anchors(text: Column) -> Column:
 
         whole = F.array(F.struct(F.hash(words).alias("hash"), F.lit(0).alias("place")))
         pairs = F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1)))
-        return F.when(F.size(words) < K, whole).otherwise(once(pairs, of_pairs))
+        return once(once(pairs, of_pairs), lambda found: F.when(F.size(found) > 0, found).otherwise(whole))
 
     return once(F.transform(words_of(F.coalesce(text, F.lit(""))), lambda w: F.xxhash64(w)), anchors)
 

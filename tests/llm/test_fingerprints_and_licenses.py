@@ -32,6 +32,12 @@ def test_likeness_is_near_the_jaccard_index(docs_of):
     assert full == 1 and none == 0 and 0.1 < half < 0.6
 
 
+def test_every_text_has_an_anchor(docs_of):
+    rows = [(i, " ".join(f"w{i * 7 + k}" for k in range(i % 9))) for i in range(200)]
+    found = docs_of(rows).select("text", syncmers.fingerprint(F.col("text")).alias("prints")).withColumn("own", syncmers.likeness(F.col("prints"), F.col("prints")))
+    assert all(r.prints and r.own == 1 for r in found.collect())
+
+
 def test_next_rows_wrap_around(docs_of):
     rows = [(i * 3 - 50, f"t{i}") for i in range(100)]
     got = {r.doc_id: r.next_text for r in with_next(docs_of(rows).select("doc_id", "text"), "doc_id", "text", ["text"]).collect()}
