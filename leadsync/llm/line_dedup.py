@@ -91,7 +91,8 @@ def repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     words = _first_words(lines, word_rarity(lines, "line"), similarity).repartition("word")
     earliest = words.groupBy("word").agg(F.min(F.struct("at", "place", "size")).alias("x"), F.count(F.lit(1)).alias("n")).where("n > 1")
     met = words.join(earliest.select("word", F.col("x.at").alias("x"), F.col("x.place").alias("x_place"), F.col("x.size").alias("x_size")), "word")
-    shared = kept(met.join(copies, "at", "left_anti"), "shared")
+    # copies leave only after the table is written: before, Spark would drop them from one side and deal words out twice
+    shared = kept(met, "shared").join(copies, "at", "left_anti")
     near = kept(_similar(shared.where("x < at").where(_can_match(similarity)).select("x", "at").distinct(), lines, similarity), "near")
 
     others = shared.select("word", F.col("at").alias("x"), F.col("place").alias("x_place"), F.col("size").alias("x_size"))
