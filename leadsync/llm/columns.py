@@ -20,12 +20,12 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
 
 
-def word_rarity(texts: DataFrame, column: str) -> Column:
-    """Array column of how often words of each of 65,536 hash buckets occur in all of ``texts``.
+def rare_first_ranks(texts: DataFrame, column: str) -> Column:
+    """Array column with the rank of each of 65,536 hash buckets of words, the rarest first, from -32,768 on.
 
-    Only these counts, a fixed number, come to the driver. A bucket's count
-    bounds the frequency of each of its words from above.
+    Only the buckets' counts over all of ``texts``, a fixed number, come to the driver.
     """
-    hashed = texts.select(F.explode(F.transform(words_of(F.col(column)), lambda w: F.xxhash64(w).bitwiseAND(RARITY_BUCKETS - 1))).alias("bucket"))
+    hashed = texts.select(F.explode(F.split(F.col(column), r"[\x20\x09-\x0D]+")).alias("word")).select(F.xxhash64("word").bitwiseAND(RARITY_BUCKETS - 1).alias("bucket"))
     counts = dict(hashed.groupBy("bucket").count().collect())
-    return F.split(F.lit(",".join(str(counts.get(i, 0)) for i in range(RARITY_BUCKETS))), ",").cast("array<long>")
+    ranks = {bucket: rank for rank, bucket in enumerate(sorted(range(RARITY_BUCKETS), key=lambda b: (counts.get(b, 0), b)))}
+    return F.split(F.lit(",".join(str(ranks[b] - RARITY_BUCKETS // 2) for b in range(RARITY_BUCKETS))), ",").cast("array<long>")

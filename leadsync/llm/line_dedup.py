@@ -3,14 +3,15 @@
 A line is the set of its words. It goes if an earlier line (by document key,
 then place) has a Jaccard index of ``similarity`` or more with it. Two sets that
 similar must share one of their first words when all sets are ordered alike, and
-rare words come first, so few lines meet (prefix filter). Lines that meet but
-differ too much in size (length filter), or have too few words left from the
-shared one on (positional filter), are left out before whole sets are compared.
+rare words come first, so few lines meet (prefix filter). Lines that meet are
+compared by size (length filter), by the words left from the shared one on
+(positional filter) and by a 64-bit sketch of their words that bounds how many
+they can share (bitmap filter). Only what passes is compared word by word.
 
 Boilerplate with small changes makes large groups of similar lines. They don't
-become pairs of all with all: each line is first compared with the earliest line
-it shares a first word with, and only lines that this doesn't remove meet all
-earlier ones.
+become pairs of all with all: where more than ``CROWD`` lines share a first word,
+each is first compared with the earliest of them, and only lines that this
+doesn't remove meet all earlier ones.
 
 Defined cases: a null text has no lines; lines without a word are no duplicates
 and stay; rows equal in key and text are one document; rows that share a key but
@@ -23,49 +24,45 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadsync.llm.columns import RARITY_BUCKETS, once, word_rarity, words_of
+from leadsync.llm.columns import once, rare_first_ranks, words_of
 from leadsync.session import fresh_dir
 
+CROWD = 32
+_SPACES = " \t\n\x0b\f\r"
 
-def _rare_first(line: Column, rarity: Column) -> Column:
-    """Distinct word hashes of a line, in the order of all lines: rare words first."""
-    hashes = F.array_distinct(F.transform(words_of(line), lambda w: F.xxhash64(w)))
-    ranked = F.sort_array(F.transform(hashes, lambda h: F.struct(F.get(rarity, h.bitwiseAND(RARITY_BUCKETS - 1).cast("int")).alias("n"), h.alias("h"))))
-    return F.transform(ranked, lambda x: x["h"])
 
+def _first_words(lines: DataFrame, ranks: Column, similarity: float) -> DataFrame:
+    """One row per line and word of its prefix: ``word, place, size, bits, at``.
 
-def _first_words(lines: DataFrame, rarity: Column, similarity: float) -> DataFrame:
-    """One row per line and word of its prefix: ``word, place, size, at``."""
+    A word is its 64-bit hash with the bucket's 16 bits replaced by the bucket's
+    rank and put first, so that plain order is rare words first.
+    """
+    hashes = F.array_distinct(F.transform(F.split("line", r"[\x20\x09-\x0D]+"), lambda w: F.xxhash64(w)))
 
-    def prefix(words: Column) -> Column:
-        size = F.size(words)
-        length = (size - F.ceil(size * similarity - 1e-9) + 1).cast("int")
-        return F.transform(F.slice(words, F.lit(1), length), lambda w, i: F.struct(w.alias("word"), i.alias("place"), size.alias("size")))
+    def ranked(h: Column) -> Column:
+        rank = F.coalesce(F.get(ranks, h.bitwiseAND(65_535).cast("int")), F.lit(0))
+        return F.shiftleft(rank, 48).bitwiseOR(F.shiftrightunsigned(h, 16))
 
-    return lines.select("at", F.inline(once(_rare_first(F.col("line"), rarity), prefix)))
+    ordered = lines.select("at", F.sort_array(F.transform(hashes, ranked)).alias("words"))
+    size = F.size("words")
+    bits = F.aggregate("words", F.lit(0).cast("long"), lambda seen, w: seen.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))))
+    prefix = F.slice("words", F.lit(1), (size - F.ceil(size * similarity - 1e-9) + 1).cast("int"))
+    return ordered.select("at", size.alias("size"), bits.alias("bits"), F.posexplode(prefix).alias("place", "word"))
 
 
 def _can_match(similarity: float) -> Column:
-    """Length and positional filter for lines x and y that share a word of their prefixes."""
-    least, most = F.least("x_size", "size"), F.greatest("x_size", "size")
+    """Length, positional and bitmap filter for lines x and y that share a word of their prefixes."""
+    least, most, both = F.least("x_size", "size"), F.greatest("x_size", "size"), F.col("x_size") + F.col("size")
     left = F.least(F.col("x_size") - F.col("x_place"), F.col("size") - F.col("place"))
-    before = F.least("x_place", "place")
-    needed = similarity / (1 + similarity) * (F.col("x_size") + F.col("size"))
-    return (least >= similarity * most - 1e-9) & (left + before >= needed - 1e-9)
+    needed = similarity / (1 + similarity) * both - 1e-9
+    # words that only one line has flip a bit each, so at least as many words differ as bits do
+    common = (both - F.bit_count(F.col("bits").bitwiseXOR(F.col("x_bits")))) / 2
+    return (least >= similarity * most - 1e-9) & (left + F.least("x_place", "place") >= needed) & (common >= needed)
 
 
-def _similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """``at`` of those pairs ``x``, ``at`` whose whole sets reach the similarity."""
-    texts = lines.select(F.col("at").alias("line_at"), F.col("line"))
-    both = pairs.join(texts, F.col("at") == F.col("line_at")).select("x", "at", F.col("line").alias("own"))
-    both = both.join(texts, F.col("x") == F.col("line_at")).select("at", "own", "line")
-
-    def alike(words: Column) -> Column:
-        common = F.size(F.array_intersect(words["a"], words["b"]))
-        return common >= similarity * (F.size(words["a"]) + F.size(words["b"]) - common) - 1e-9
-
-    words = F.struct(*(F.array_distinct(words_of(F.col(c))).alias(side) for c, side in (("own", "a"), ("line", "b"))))
-    return both.where(once(words, alike)).select("at").distinct()
+def _as_x(words: DataFrame, *more: str) -> DataFrame:
+    """The same rows as the earlier line of a pair."""
+    return words.select("word", F.col("at").alias("x"), *(F.col(c).alias(f"x_{c}") for c in ("place", "size", "bits")), *more)
 
 
 def repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
@@ -78,27 +75,42 @@ def repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
     own = docs.where(F.col(text).isNotNull()).select(F.col(key).cast("long").alias("doc_key"), F.xxhash64(text).alias("doc_hash"), F.col(text).alias("doc_text"))
-    split = own.select("doc_key", "doc_hash", F.posexplode(F.split("doc_text", "\n")).alias("line_no", "line")).where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
+    split = own.select("doc_key", "doc_hash", F.posexplode(F.split("doc_text", "\n")).alias("line_no", "line"))
     at = F.struct(F.coalesce("doc_key", F.lit(-(2**63))).alias("key"), F.col("doc_hash").alias("hash"), F.col("line_no").alias("no"))
-    lines = split.select(at.alias("at"), "line")
+    lines = split.select(at.alias("at"), F.trim("line", F.lit(_SPACES)).alias("line")).where("line <> ''")
 
     # equal lines, by hash: all but the earliest go, and only that one is compared with others
     hashed = lines.select("at", F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b")).alias("same"))
     firsts = hashed.groupBy("same").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("same", "first")
     copies = kept(hashed.join(firsts, "same").where("at <> first").select("at"), "copies")
-
-    # the words are dealt out once, for both their earliest line and the lines that share it
-    words = _first_words(lines, word_rarity(lines, "line"), similarity).repartition("word")
-    earliest = words.groupBy("word").agg(F.min(F.struct("at", "place", "size")).alias("x"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    met = words.join(earliest.select("word", F.col("x.at").alias("x"), F.col("x.place").alias("x_place"), F.col("x.size").alias("x_size")), "word")
-    # copies leave only after the table is written: before, Spark would drop them from one side and deal words out twice
-    shared = kept(met, "shared").join(copies, "at", "left_anti")
-    near = kept(_similar(shared.where("x < at").where(_can_match(similarity)).select("x", "at").distinct(), lines, similarity), "near")
-
-    others = shared.select("word", F.col("at").alias("x"), F.col("place").alias("x_place"), F.col("size").alias("x_size"))
-    left = shared.where("x < at").select("word", "at", "place", "size", F.col("x").alias("tried")).join(near, "at", "left_anti")
-    pairs = left.join(others, "word").where("x < at AND x <> tried").where(_can_match(similarity)).select("x", "at").distinct()
-    removed = copies.union(near).union(_similar(pairs, lines, similarity)).distinct()
+    lines_left = lines.join(copies, "at", "left_anti")
+
+    def similar(pairs: DataFrame, name: str) -> DataFrame:
+        """``at`` of those pairs ``x``, ``at`` whose whole sets reach the similarity."""
+        pairs = kept(pairs.select("x", "at").distinct(), f"{name}-pairs")
+        compared = pairs.select("at").union(pairs.select("x")).distinct()
+        texts = kept(lines.join(compared, "at", "left_semi").dropDuplicates(["at"]), f"{name}-texts")
+        both = pairs.join(texts, "at").join(texts.select(F.col("at").alias("x"), F.col("line").alias("x_line")), "x")
+
+        def alike(words: Column) -> Column:
+            common = F.size(F.array_intersect(words["a"], words["b"]))
+            return common >= similarity * (F.size(words["a"]) + F.size(words["b"]) - common) - 1e-9
+
+        words = F.struct(*(F.array_distinct(words_of(F.col(c))).alias(side) for c, side in (("line", "a"), ("x_line", "b"))))
+        return kept(both.where(once(words, alike)).select("at").distinct(), name)
+
+    # the words are dealt out once, for their counts and both lines of a pair
+    words = _first_words(lines_left, rare_first_ranks(lines, "line"), similarity).repartition("word")
+    counts = words.groupBy("word").agg(F.min(F.struct("at", "place", "size", "bits")).alias("x"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    few = words.join(counts.where(F.col("n") <= CROWD).select("word"), "word")
+    pairs = few.join(_as_x(words), "word").where("x < at").where(_can_match(similarity))
+    earliest = counts.where(F.col("n") > CROWD).select("word", F.col("x.at").alias("x"), *(F.col(f"x.{c}").alias(f"x_{c}") for c in ("place", "size", "bits")))
+    crowded = kept(words.join(earliest, "word"), "crowded")
+    near = similar(pairs.select("x", "at").union(crowded.where("x < at").where(_can_match(similarity)).select("x", "at")), "near")
+
+    left = crowded.where("x < at").select("word", "at", "place", "size", "bits", F.col("x").alias("tried")).join(near, "at", "left_anti")
+    rest = left.join(_as_x(crowded), "word").where("x < at AND x <> tried").where(_can_match(similarity))
+    removed = copies.union(near).union(similar(rest, "rest")).distinct()
     return removed.select(F.when(F.col("at.key") != -(2**63), F.col("at.key")).alias("doc_key"), F.col("at.hash").alias("doc_hash"), F.col("at.no").alias("line_no"))
 
 
