@@ -7,10 +7,10 @@ shortened until texts at the wanted similarity meet in some tree with the target
 recall. Texts that meet are compared exactly, on their whole sets.
 
 Large groups of near copies don't become pairs of all with all. At each node,
-every text is first compared with the node's first one. Only texts that aren't
-similar to it are compared with all others there. So a link is left out only
-between two texts that both have a link to the same third one: the classes are
-those of all links.
+every text is first compared with the node's first one. Texts that these links
+don't join yet are then compared with each other. So a link is left out only
+between two texts that other links join already: the classes are those of all
+links.
 
 Defined cases: null texts are empty; texts without words are similar only to
 each other; a text of fewer than five words is one run; equal texts are one text
@@ -127,10 +127,16 @@ def similar_texts(docs: DataFrame, *, key: str = "doc_id", text: str = "text", s
     to_first = members.where("text_id <> first").select(F.col("first").alias("a"), F.col("text_id").alias("b")).distinct()
     links = kept(_similar(to_first, candidates, similarity), "to-first")
 
-    # texts unlike the first one at their node meet all others there
-    unlike = members.where("text_id <> first").join(links.select(F.col("a").alias("first"), F.col("b").alias("text_id")), ["first", "text_id"], "left_anti")
-    others = members.where("text_id <> first").select("tree", "node", F.col("text_id").alias("other"))
-    rest = unlike.join(others, ["tree", "node"]).where("text_id <> other").select(F.least("text_id", "other").alias("a"), F.greatest("text_id", "other").alias("b")).distinct()
+    # These links already join most of a large group. At each node, texts outside its main
+    # component meet the others there, unless one component already has both.
+    roots = components(links).withColumnRenamed("node", "node_id")
+    placed_in = kept(members.join(roots, F.col("text_id") == F.col("node_id"), "left").select("tree", "node", "first", "text_id", F.coalesce("root", "text_id").alias("part")), "parts")
+    sizes = placed_in.groupBy("tree", "node", "part").agg(F.count(F.lit(1)).alias("n"))
+    main = sizes.groupBy("tree", "node").agg(F.max(F.struct("n", "part")).alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1").select("tree", "node", F.col("main.part").alias("main"))
+    outside = placed_in.join(main, ["tree", "node"]).where("part <> main")
+    others = placed_in.select("tree", "node", F.col("text_id").alias("other"), F.col("part").alias("other_part"))
+    untried = outside.join(others, ["tree", "node"]).where("part <> other_part AND text_id <> first AND other <> first")
+    rest = untried.select(F.least("text_id", "other").alias("a"), F.greatest("text_id", "other").alias("b")).distinct()
     more = _similar(rest, candidates, similarity)
     return rows.select("doc_key", "text_id"), kept(links.union(more).dropDuplicates(["a", "b"]), "links")
 
