@@ -31,8 +31,8 @@ CROWD = 32
 _SPACES = " \t\n\x0b\f\r"
 
 
-def _first_words(lines: DataFrame, ranks: Column, similarity: float) -> DataFrame:
-    """One row per line and word of its prefix: ``word, place, size, bits, at``.
+def _prefixes(lines: DataFrame, ranks: Column, similarity: float) -> DataFrame:
+    """Each line's first words: ``at, size, bits, prefix``.
 
     A word is its 64-bit hash with the bucket's 16 bits replaced by the bucket's
     rank and put first, so that plain order is rare words first.
@@ -47,7 +47,7 @@ def _first_words(lines: DataFrame, ranks: Column, similarity: float) -> DataFram
     size = F.size("words")
     bits = F.aggregate("words", F.lit(0).cast("long"), lambda seen, w: seen.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))))
     prefix = F.slice("words", F.lit(1), (size - F.ceil(size * similarity - 1e-9) + 1).cast("int"))
-    return ordered.select("at", size.alias("size"), bits.alias("bits"), F.posexplode(prefix).alias("place", "word"))
+    return ordered.select("at", size.alias("size"), bits.alias("bits"), prefix.alias("prefix"))
 
 
 def _can_match(similarity: float) -> Column:
@@ -83,7 +83,6 @@ def repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     hashed = lines.select("at", F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b")).alias("same"))
     firsts = hashed.groupBy("same").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("same", "first")
     copies = kept(hashed.join(firsts, "same").where("at <> first").select("at"), "copies")
-    lines_left = lines.join(copies, "at", "left_anti")
 
     def similar(pairs: DataFrame, name: str) -> DataFrame:
         """``at`` of those pairs ``x``, ``at`` whose whole sets reach the similarity."""
@@ -99,14 +98,18 @@ def repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
         words = F.struct(*(F.array_distinct(words_of(F.col(c))).alias(side) for c, side in (("line", "a"), ("x_line", "b"))))
         return kept(both.where(once(words, alike)).select("at").distinct(), name)
 
-    # the words are dealt out once, for their counts and both lines of a pair
-    words = _first_words(lines_left, rare_first_ranks(lines, "line"), similarity).repartition("word")
+    # an outer join, as Spark would move an anti-join before the cut to prefixes and shuffle whole lines
+    marked = _prefixes(lines, rare_first_ranks(lines, "line"), similarity).join(copies.select("at", F.lit(True).alias("copy")), "at", "left")
+    prefixes = kept(marked.where("copy IS NULL").drop("copy"), "prefixes")
+    # the words are dealt out once, for their counts and both lines of a pair, and all that comes of them is written together
+    words = prefixes.select("at", "size", "bits", F.posexplode("prefix").alias("place", "word")).repartition("word")
     counts = words.groupBy("word").agg(F.min(F.struct("at", "place", "size", "bits")).alias("x"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    few = words.join(counts.where(F.col("n") <= CROWD).select("word"), "word")
-    pairs = few.join(_as_x(words), "word").where("x < at").where(_can_match(similarity))
+    few = words.join(counts.where(F.col("n") <= CROWD).select("word", F.col("x").alias("earliest")), "word").where("earliest.at < at")
+    pairs = few.join(_as_x(words), "word").where("x < at").where(_can_match(similarity)).select("x", "at")
     earliest = counts.where(F.col("n") > CROWD).select("word", F.col("x.at").alias("x"), *(F.col(f"x.{c}").alias(f"x_{c}") for c in ("place", "size", "bits")))
-    crowded = kept(words.join(earliest, "word"), "crowded")
-    near = similar(pairs.select("x", "at").union(crowded.where("x < at").where(_can_match(similarity)).select("x", "at")), "near")
+    met = kept(words.join(earliest, "word").unionByName(pairs, allowMissingColumns=True), "met")
+    crowded = met.where("word IS NOT NULL")
+    near = similar(met.where("word IS NULL").select("x", "at").union(crowded.where("x < at").where(_can_match(similarity)).select("x", "at")), "near")
 
     left = crowded.where("x < at").select("word", "at", "place", "size", "bits", F.col("x").alias("tried")).join(near, "at", "left_anti")
     rest = left.join(_as_x(crowded), "word").where("x < at AND x <> tried").where(_can_match(similarity))
