@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import pytest
+
 from leadsync.llm import near_duplicates
 from leadsync.llm.components import components
 
@@ -56,3 +58,22 @@ def test_classes_are_those_of_all_pairs(docs_of):
     linked = {i for i, j in links if _runs(texts[i] or "") and texts[i] != texts[j]} | {j for i, j in links if _runs(texts[j] or "") and texts[i] != texts[j]}
     assert {r.doc_key for r in got if r.n_links} == linked
     assert near_duplicates.duplicate_classes(docs_of([(1, "x")]).limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("block_texts", [512, 7])
+def test_every_link_between_different_texts_is_counted(docs_of, block_texts):
+    random.seed(8)
+    texts = []
+    for n, copies in ((200, 40), (90, 25), (8, 3)):
+        base = [f"w{random.randrange(5000)}" for _ in range(n)]
+        for i in range(copies):
+            words = list(base)
+            for _ in range(random.randrange(1 + n // 50)):
+                words[random.randrange(n)] = f"v{random.randrange(5000)}"
+            texts.append(" ".join([*words, f"end{i}"]))
+    texts += texts[:5]
+    runs = {t: _runs(t) for t in texts}
+    want = {t: sum(t != u and len(runs[t] & runs[u]) >= 0.8 * len(runs[t] | runs[u]) for u in runs) for t in runs}
+    got = near_duplicates.duplicate_classes(docs_of(list(enumerate(texts))), block_texts=block_texts).collect()
+    assert {r.doc_key: r.n_links for r in got} == {i: want[t] for i, t in enumerate(texts)}
+    assert max(want.values()) > 30
