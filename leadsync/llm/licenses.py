@@ -1,13 +1,17 @@
 """License scan: which licenses a text names or quotes.
 
 Two kinds of evidence: phrases such as "mit license", by place; and notices that
-a text block (a line) contains, even with words added or changed. The second is
-an exact set-similarity join of all blocks with the notice templates: a block
-matches when it has at least ``containment`` of a template's distinct words.
-Template words are ordered by how many blocks have them, rarest first. A match
-must share one of a template's first words (prefix filter), have enough words
-(length filter) and, from the first shared word on, enough words left in the
-template (positional filter); only then are the whole sets compared.
+the text contains, even with words added or changed and however its lines are
+wrapped. A notice matches where a run of twice its length has at least
+``containment`` of its distinct words and the name that sets the license apart
+from those with a like notice. One run can match notices of several licenses.
+
+The second is a set-similarity join of blocks of words with the notice templates.
+Blocks overlap so far that every run lies in one. Template words are ordered by
+how many texts have them, rarest first. A match must share one of a template's
+first words (prefix filter), have enough words (length filter) and, from the
+first shared word on, enough words left in the template (positional filter); only
+then are the whole sets compared, and after that the runs.
 
 Words are runs of ASCII letters and digits and non-ASCII characters, with A-Z in
 lower case. The templates are a parameter of a few dozen sentences, so they are
@@ -31,19 +35,19 @@ from leadsync.llm.columns import once
 # phrases that name a license, and their labels; each ends with the word "license"
 PHRASES = (("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl"))
 
-# labels and the notices by which licenses are usually stated
+# labels, the notices by which licenses are usually stated, and a pattern of the words that set each apart
 NOTICES = (
-    ("agpl", "This program is licensed under the GNU Affero General Public License"),
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution License"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("mit", "Released under the MIT License"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
+    ("agpl", "This program is licensed under the GNU Affero General Public License", ""),
+    ("apache", "Licensed under the Apache License, Version 2.0", ""),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met", ""),
+    ("cc-by", "This work is licensed under a Creative Commons Attribution License", ""),
+    ("cc-by-nc", "Licensed under CC BY-NC 4.0", ""),
+    ("cc-by-sa", "Licensed under CC BY-SA 4.0", ""),
+    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License", ""),
+    ("gpl", "This work is licensed under the GNU General Public License, version 3", ""),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", ""),
+    ("mit", "Released under the MIT License", ""),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License", ""),
 )
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -80,30 +84,46 @@ def _needed(words: int, containment: float) -> int:
     return math.ceil(containment * words - 1e-9)
 
 
-def notice_matches(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES, *, containment: float = 0.8, key: Sequence[str], text: str) -> DataFrame:
+def _blocks_with(words: Column, wanted: Sequence[str], step: int) -> Column:
+    """Array of (block, words) of the blocks that have a wanted word: three steps long, one starts at every step."""
+    places = F.filter(F.transform(words, lambda w, i: F.when(w.isin(*wanted), i)), lambda i: i.isNotNull())
+    steps = F.array_distinct(F.transform(places, lambda i: F.floor(i / step).cast("int")))
+    blocks = F.array_distinct(F.flatten(F.transform(steps, lambda s: F.array(*(F.greatest(s - back, F.lit(0)) for back in range(3))))))
+    return F.transform(blocks, lambda b: F.struct(b.alias("block"), F.slice(words, b * step + 1, F.lit(3 * step)).alias("words")))
+
+
+def notice_matches(docs: DataFrame, notices: Sequence[tuple[str, str, str]] = NOTICES, *, containment: float = 0.8, key: Sequence[str], text: str) -> DataFrame:
     """``key`` columns, ``block``, ``label`` and ``contained`` share of every block and template that match."""
     spark = docs.sparkSession
-    templates = spark.createDataFrame(list(notices), "label string, notice string").select("label", "notice", F.array_distinct(license_words(F.col("notice"))).alias("words"))
-    sets = [(r.label, r.notice, r.words) for r in templates.collect()]
-    every = F.array(*map(F.lit, sorted({w for *_, words in sets for w in words})))
-    blocks = docs.select(*key, F.posexplode(F.split(F.col(text), "\n")).alias("block", "line"))
+    templates = spark.createDataFrame(list(notices), "label string, notice string, name string").select("label", "name", license_words(F.col("notice")).alias("words"))
+    sets = [(r.label, r.name, sorted(set(r.words)), 2 * len(r.words)) for r in templates.collect()]
+    vocabulary = sorted({w for _, _, words, _ in sets for w in words})
 
-    known = blocks.select(F.explode(F.array_intersect(every, license_words(F.col("line")))).alias("word"))
+    known = docs.select(F.explode(F.array_intersect(F.array(*map(F.lit, vocabulary)), license_words(F.col(text)))).alias("word"))
     frequency = dict(known.groupBy("word").count().collect())  # one row per template word
-    rank = {w: i for i, w in enumerate(sorted({w for *_, words in sets for w in words}, key=lambda w: (frequency.get(w, 0), w)))}
+    rank = {w: i for i, w in enumerate(sorted(vocabulary, key=lambda w: (frequency.get(w, 0), w)))}
 
     rows = []
-    for label, notice, words in sets:
+    for label, name, words, run in sets:
         ordered, need = sorted(words, key=rank.__getitem__), _needed(len(words), containment)
-        rows += [(w, place, label, notice, ordered, need) for place, w in enumerate(ordered[: len(ordered) - need + 1])]
-    prefixes = spark.createDataFrame(rows, "word string, place int, label string, notice string, template array<string>, need int")
-    first_words = F.array(*map(F.lit, sorted({r[0] for r in rows})))
-
-    worded = blocks.select(*key, "block", F.array_distinct(license_words(F.col("line"))).alias("words"))
-    shared = worded.select("*", F.explode(F.array_intersect("words", first_words)).alias("word"))
+        rows += [(w, place, label, name, ordered, need, run) for place, w in enumerate(ordered[: len(ordered) - need + 1])]
+    prefixes = spark.createDataFrame(rows, "word string, place int, label string, name string, template array<string>, need int, run int")
+    first_words = sorted({r[0] for r in rows})
+    step = max(run for *_, run in sets) // 2
+
+    found = once(license_words(F.col(text)), lambda words: _blocks_with(words, first_words, step))
+    blocks = docs.select(*key, F.inline(found))
+    shared = blocks.select("*", F.explode(F.array_intersect("words", F.array(*map(F.lit, first_words)))).alias("word"))
     candidates = shared.join(F.broadcast(prefixes), "word").where((F.size("words") >= F.col("need")) & (F.size("template") - F.col("place") >= F.col("need")))
-    overlap = F.size(F.array_intersect("template", "words"))
-    return candidates.where(overlap >= F.col("need")).select(*key, "block", "label", (overlap / F.size("template")).alias("contained"))
+    close = candidates.where(F.size(F.array_intersect("template", "words")) >= F.col("need"))
+
+    def shared_words(start: Column) -> Column:
+        part = F.slice("words", start, F.col("run"))
+        return F.when(F.call_function("rlike", F.array_join(part, " "), F.concat(F.lit(r"\b("), "name", F.lit(")"))), F.size(F.array_intersect("template", part))).otherwise(0)
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - F.col("run") + 1, F.lit(1)))
+    overlap = close.select(*key, "block", "label", "need", F.size("template").alias("size"), F.array_max(F.transform(starts, shared_words)).alias("overlap"))
+    return overlap.where("overlap >= need").select(*key, "block", "label", (F.col("overlap") / F.col("size")).alias("contained"))
 
 
 def scan_licenses(docs: DataFrame, *, key: str = "doc_id", text: str = "text", containment: float = 0.8) -> DataFrame:

@@ -48,19 +48,25 @@ def test_next_rows_wrap_around(docs_of):
 
 
 def _plain_matches(text, notices, containment):
-    words = lambda t: {w for w in re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t))}
-    shares = [(label, len(words(n) & words(line)) / len(words(n))) for line in (text or "").split("\n") for label, n in notices]
-    return {label for label, share in shares if share >= containment - 1e-9}
+    words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t))
+    found, own = set(), words(text or "")
+    for label, notice, name in notices:
+        template = words(notice)
+        runs = [own[i : i + 2 * len(template)] for i in range(len(own))]
+        if any(len({*template} & {*run}) >= containment * len({*template}) - 1e-9 and re.search(rf"\b({name})", " ".join(run)) for run in runs):
+            found.add(label)
+    return found
 
 
 def test_license_scan_finds_what_comparing_all_blocks_finds(docs_of):
     random.seed(5)
     texts = [None, "", "MIT license, the Apache License; GNU GENERAL PUBLIC LICENSE\nmit\nlicense", "Mit licenses", "license"]
-    for _, notice in licenses.NOTICES * 6:
+    for _, notice, _ in licenses.NOTICES * 6:
         words = notice.split()
         for _ in range(random.randrange(5)):
             words[random.randrange(len(words))] = random.choice(["the", "license", "other", "work"])
         texts.append("Some line before\n" + " ".join(words + ["and", "more"] * random.randrange(20)))
+        texts.append("# x\n" * random.randrange(90) + "\n# ".join(" ".join(words[i : i + 6]) for i in range(0, len(words), 6)))
     rows = [*enumerate(texts), (0, None), (3, "Mit licenses"), (None, "Released under the MIT License.")]
     for row in licenses.scan_licenses(docs_of(rows)).collect():
         text = texts[row.doc_key] if row.doc_key is not None else rows[-1][1]
@@ -71,3 +77,12 @@ def test_license_scan_finds_what_comparing_all_blocks_finds(docs_of):
         if row.doc_key in (0, 1):
             assert (row.n_words, row.labels, row.score) == (0, [], 0)
     assert licenses.scan_licenses(docs_of(rows)).count() == len(rows)
+
+
+def test_wrapped_notices_are_found(docs_of):
+    wrapped = {
+        "bsd": "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions are met:",
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the Software)",
+    }
+    got = {r.doc_key: ",".join(r.labels) for r in licenses.scan_licenses(docs_of(list(enumerate(wrapped.values())))).collect()}
+    assert got == dict(enumerate(wrapped))
