@@ -37,17 +37,17 @@ PHRASES = (("mit license", "mit"), ("apache license", "apache"), ("general publi
 
 # labels, the notices by which licenses are usually stated, and a pattern of the words that set each apart
 NOTICES = (
-    ("agpl", "This program is licensed under the GNU Affero General Public License", ""),
-    ("apache", "Licensed under the Apache License, Version 2.0", ""),
+    ("agpl", "This program is licensed under the GNU Affero General Public License", "affero"),
+    ("apache", "Licensed under the Apache License, Version 2.0", "apache"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met", ""),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution License", ""),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0", ""),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0", ""),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License", ""),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3", ""),
+    ("cc-by", "This work is licensed under a Creative Commons Attribution License", "attribution(?! (non|share|no))"),
+    ("cc-by-nc", "Licensed under CC BY-NC 4.0", "by nc"),
+    ("cc-by-sa", "Licensed under CC BY-SA 4.0", "by (nc )?sa"),
+    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License", "gnu general"),
+    ("gpl", "This work is licensed under the GNU General Public License, version 3", "gnu general"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", ""),
-    ("mit", "Released under the MIT License", ""),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License", ""),
+    ("mit", "Released under the MIT License", "mit"),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License", "mozilla"),
 )
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"

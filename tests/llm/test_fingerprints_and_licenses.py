@@ -79,10 +79,16 @@ def test_license_scan_finds_what_comparing_all_blocks_finds(docs_of):
     assert licenses.scan_licenses(docs_of(rows)).count() == len(rows)
 
 
-def test_wrapped_notices_are_found(docs_of):
+def test_wrapped_notices_are_found_and_like_licenses_told_apart(docs_of):
     wrapped = {
         "bsd": "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions are met:",
         "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the Software)",
+        "gpl": "This work is licensed under the GNU General Public License, version 3.",
+        # the phrase "general public license" names gpl here too
+        "agpl,gpl": "This work is licensed under the GNU Affero General Public License, version 3.",
+        "cc-by-nc": "Licensed under CC BY-NC 4.0.",
+        "cc-by-sa": "Licensed under CC BY-SA 4.0.",
+        "apache,mit": "Released under the MIT License.\nLicensed under the Apache License, Version 2.0.",
     }
     got = {r.doc_key: ",".join(r.labels) for r in licenses.scan_licenses(docs_of(list(enumerate(wrapped.values())))).collect()}
     assert got == dict(enumerate(wrapped))
