@@ -61,11 +61,12 @@ def fingerprinted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     The edited text has its second half replaced by the start of the next document.
     """
     docs = documents(spark, tables_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    paired = with_next(docs.withColumn("prints", syncmers.fingerprint(F.col("text"))), "doc_id", "text", ["text", "prints"])
+    # fingerprints are made after the texts are dealt out, as they are about as large
+    paired = with_next(docs, "doc_id", "text", ["text"])
     half = F.floor(F.col("n_chars") / 2).cast("int")
     start = F.substring("text", F.lit(1), (F.col("n_chars") - half).cast("int"))
     edited = paired.withColumn("n_chars", F.char_length("text").cast("long")).withColumn("edited", F.concat(start, F.substring("next_text", F.lit(1), half)))
-    compared = edited.select("*", syncmers.fingerprint(F.col("edited")).alias("edited_prints"))
+    compared = edited.select("*", *(syncmers.fingerprint(F.col(c)).alias(p) for c, p in (("text", "prints"), ("edited", "edited_prints"), ("next_text", "next_prints"))))
     return compared.select(
         "doc_id",
         "n_chars",

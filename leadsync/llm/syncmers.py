@@ -4,9 +4,9 @@ Every run of ``K`` words is looked at through its shorter runs of ``S`` words.
 If the one with the least hash stands at either end, the run is an anchor. That
 depends on the run's own words alone, so an edit moves no anchor outside the
 words it touches, and equal passages have equal anchors at equal distances
-wherever they stand. A fingerprint keeps the least ``SIZE`` anchor hashes; the
-likeness of two is the Jaccard index of the anchor sets, estimated from them
-(exact where a text has fewer anchors).
+wherever they stand. A fingerprint keeps all anchors with their places. Two are
+matched by place: an anchor matches an equal one if the next anchor is as far away
+in both texts. The likeness is the Jaccard index of the anchors under this match.
 
 Defined cases: a null text is an empty one; a text without an anchor, such as one
 of fewer than ``K`` words, has one, all of it; equal texts have equal fingerprints.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from leadsync.llm.columns import once, words_of
 
-K, S, SIZE = 5, 2, 64
+K, S = 5, 2
 
 
 def syncmer_anchors(text: Column) -> Column:
@@ -44,16 +44,28 @@ def syncmer_anchors(text: Column) -> Column:
 
 
 def fingerprint(text: Column) -> Column:
-    """The least ``SIZE`` distinct anchor hashes, in order."""
-    return F.slice(F.sort_array(F.array_distinct(F.transform(syncmer_anchors(text), lambda a: a["hash"]))), 1, SIZE)
+    """All anchors in order, each a number with the hash in its upper and the place in its lower 32 bits."""
+    return F.transform(syncmer_anchors(text), lambda a: F.shiftleft(a["hash"].cast("long"), 32).bitwiseOR(a["place"].cast("long")))
+
+
+def _with_distances(prints: Column) -> Column:
+    """The anchors with the distance to the next one, 0 for the last, in place of their own place."""
+
+    def place(p: Column) -> Column:
+        return p.bitwiseAND(0xFFFFFFFF)
+
+    def measured(own: Column) -> Column:
+        return F.transform(own, lambda p, i: p - place(p) + F.coalesce(place(F.get(own, i + 1)) - place(p), F.lit(0)))
+
+    return once(prints, measured)
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated Jaccard index of the anchor sets behind two fingerprints."""
-    least = F.slice(F.sort_array(F.array_union(a, b)), 1, SIZE)
-    return F.size(F.array_intersect(least, F.array_intersect(a, b))) / F.size(least)
+    """Jaccard index of the anchors behind two fingerprints, matched by hash and distance to the next."""
+    both = F.struct(_with_distances(a).alias("a"), _with_distances(b).alias("b"))
+    return once(both, lambda x: F.size(F.array_intersect(x["a"], x["b"])) / F.size(F.array_union(x["a"], x["b"])))
 
 
 def fingerprint_text(prints: Column) -> Column:
-    """A fingerprint as text, eight hexadecimal digits per hash."""
-    return F.array_join(F.transform(prints, lambda h: F.lpad(F.hex(h.cast("long").bitwiseAND(0xFFFFFFFF)), 8, "0")), "")
+    """A fingerprint as text, sixteen hexadecimal digits per anchor: its hash, then its place."""
+    return F.array_join(F.transform(prints, lambda p: F.lpad(F.hex(p), 16, "0")), "")

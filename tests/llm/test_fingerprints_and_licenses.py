@@ -20,7 +20,7 @@ def test_anchors_depend_on_their_own_words_alone(docs_of):
     inside = [{(x.place - at, x.hash) for x in got[i].anchors if at <= x.place <= at + 200 - syncmers.K} for i, at in ((0, 200), (1, 7))]
     assert inside[0] == inside[1] and 60 < len(inside[0]) < 140
     assert got[2].prints == got[3].prints and got[4].prints == got[5].prints != got[3].prints
-    assert got[0].prints == sorted({x.hash for x in got[0].anchors})[: syncmers.SIZE]
+    assert got[0].prints == [(x.hash << 32) + x.place for x in got[0].anchors]
 
 
 def test_likeness_is_near_the_jaccard_index(docs_of):
@@ -32,6 +32,16 @@ def test_likeness_is_near_the_jaccard_index(docs_of):
     assert full == 1 and none == 0 and 0.1 < half < 0.6
 
 
+def test_long_texts_are_matched_by_all_anchors_and_their_places(docs_of):
+    random.seed(9)
+    a, b = ([f"{x}{random.randrange(10**6)}" for _ in range(20_000)] for x in "ab")
+    # made-up texts: one word changed, one passage shared, every seventh word doubled
+    others = [[*a[:9000], "new", *a[9001:]], [*b[:5000], *a[100:400], *b[5000:]], [w for i, w in enumerate(a) for w in [w] * (1 + (i % 7 == 0))]]
+    pairs = docs_of([(i, " ".join(o)) for i, o in enumerate(others)]).withColumn("a", F.lit(" ".join(a)))
+    got = {r.doc_id: r.near for r in pairs.select("doc_id", syncmers.likeness(syncmers.fingerprint(F.col("a")), syncmers.fingerprint(F.col("text"))).alias("near")).collect()}
+    assert 0.998 < got[0] < 1 and 0.004 < got[1] < 0.012 and got[2] < 0.5
+
+
 def test_every_text_has_an_anchor(docs_of):
     rows = [(i, " ".join(f"w{i * 7 + k}" for k in range(i % 9))) for i in range(200)]
     found = docs_of(rows).select("text", syncmers.fingerprint(F.col("text")).alias("prints")).withColumn("own", syncmers.likeness(F.col("prints"), F.col("prints")))
