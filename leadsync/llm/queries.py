@@ -12,7 +12,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadsync.llm import conversations, host_rules, licenses, line_dedup, near_duplicates, packing, repeats, segmentation, syncmers, token_files
+from leadsync.llm import conversations, exact_dedup, host_rules, licenses, line_dedup, near_duplicates, packing, repeats, search, segmentation, syncmers, token_files
 from leadsync.llm.neighbours import with_next
 from leadsync.session import fresh_dir
 
@@ -115,3 +115,14 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """How much of every document is left without passages of 200 bytes that stand elsewhere too."""
     left = repeats.without_repeats(documents(spark, tables_dir))
     return left.select(F.col("doc_key").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of equal texts: which one stays and how many there are."""
+    return exact_dedup.copy_groups(documents(spark, tables_dir)).withColumnsRenamed({"doc_key": "doc_id", "digest": "text_sha256"})
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    return search.top_documents(documents(spark, tables_dir), items).withColumnsRenamed({"query_key": "item_id", "doc_key": "doc_id"})
