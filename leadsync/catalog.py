@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,8 @@ from leadsync.operators import aggregates as agg
 from leadsync.operators import filters as flt
 from leadsync.operators import joins as jn
 from leadsync.operators.addressing import number_rows
+from leadsync.operators.sizing import written
+from leadsync.plans import export_grid as grid
 from leadsync.plans import extract as ext
 from leadsync.plans import quality as qa
 from leadsync.plans import report as rep
@@ -43,8 +46,9 @@ from leadsync.plans import summaries as summ
 from leadsync.plans import sync as syn
 from leadsync.plans import upsert as ups
 from leadsync.plans import sql_text as sql
+from leadsync.plans.merge_copies import merge_copies
 from leadsync.schemas import BACKOFFICE_TABLES, DIALER_TABLES, MANAGED_COLUMNS, REPORT
-from leadsync.session import fresh_dir
+from leadsync.session import fresh_dir, run_dir
 from leadsync.sources.report_store import ReportStore
 from leadsync.sources.tables import ParquetTables
 
@@ -63,6 +67,13 @@ def _write_table(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _set_aside(spark: SparkSession, df: DataFrame, what: str, purpose: str) -> None:
+    """Writes rows that aren't the job's result to a table of their own, and logs their number and folder."""
+    folder = fresh_dir(spark, purpose)
+    df.write.parquet(folder)
+    LOG.info("%d %s: %s", spark.read.schema(df.schema).parquet(folder).count(), what, folder)
+
+
 def _store(spark: SparkSession, tables: ParquetTables, purpose: str) -> ReportStore:
     return ReportStore(spark, fresh_dir(spark, purpose), seed=tables.path("report"))
 
@@ -505,9 +516,7 @@ def filter_valid_address(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Update rows with a usable address; the others are written aside, and their count and folder logged."""
     _, report, lr = _report_and_leads(spark, tables_dir)
     ok, rejected = flt.filter_valid_address(ups.join_row_address(report, lr, RULES))
-    folder = fresh_dir(spark, "address_rejects")
-    rejected.select("sheet_row", "result_id").write.parquet(folder)
-    LOG.info("%d update rows without a usable address: %s", spark.read.parquet(folder).count(), folder)
+    _set_aside(spark, rejected.select("sheet_row", "result_id"), "update rows without a usable address", "address_rejects")
     return ok.select("sheet_row", "result_id")
 
 
@@ -581,14 +590,86 @@ def sync_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return syn.sync_reports(spark, t, [target])
 
 
+def _replayed_june(spark: SparkSession, tables_dir: str, job: str) -> ReportStore:
+    """The report after the daily syncs of June 2025; goes on from the days that ``job`` already published."""
+    t = tables_at(spark, tables_dir)
+    store = ReportStore(spark, run_dir(spark, job, tables_dir), seed=t.path("report"))
+    syn.replay_days(store, t, dt.date(2025, 6, 1), dt.date(2025, 6, 30), RULES)
+    return store
+
+
 def report_backfill_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the daily sync for every day of June 2025; the final snapshot."""
+    return _replayed_june(spark, tables_dir, "report_backfill_replay").read()
+
+
+def report_snapshot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The snapshots that the replay of June 2025 published, with their counts of updated, appended and all rows."""
+    return _replayed_june(spark, tables_dir, "report_snapshot_history").published_runs()
+
+
+def report_targets_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three charities' reports, each synced with its own campaign and client; their published snapshots.
+
+    The first starts from the stored report, the others from a header only.
+    What happened to each target is written aside and logged.
+    """
     t = tables_at(spark, tables_dir)
-    store = _store(spark, t, "report_backfill_replay")
-    syn.replay_days(store, t, dt.date(2025, 6, 1), dt.date(2025, 6, 30), RULES)
+    root = fresh_dir(spark, "report_targets_sync")
+    targets = [
+        syn.Target("charity_11", ReportStore(spark, f"{root}/charity_11", seed=t.path("report")), RULES),
+        syn.Target("charity_13", ReportStore(spark, f"{root}/charity_13"), RULES.with_(campaign=20, client=13)),
+        syn.Target("charity_12", ReportStore(spark, f"{root}/charity_12"), RULES.with_(campaign=19, client=12)),
+    ]
+    _set_aside(spark, syn.sync_reports(spark, t, targets), "targets synced", "report_targets_counts")
+    published = [target.store.read().select(F.lit(target.name).alias("target"), "*") for target in targets if target.store.latest()]
+    nothing = ReportStore(spark, f"{root}/none").read().select(F.lit("").alias("target"), "*")
+    return reduce(DataFrame.unionByName, published, nothing)
+
+
+def report_merge_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report with the rows of each lead merged into one, published as a new snapshot.
+
+    The removed rows are written aside with the row that each went into.
+    """
+    store = _store(spark, tables_at(spark, tables_dir), "report_merge_copies")
+    total_rows, max_row = store.size()
+    merged = merge_copies(store.read())
+    _set_aside(spark, merged.removed, "report rows merged into another", "report_merged_rows")
+    store.publish(merged.snapshot, "merge copies", max_row=max_row, total_rows=total_rows - merged.removed_rows)
     return store.read()
 
 
+def report_export_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report rows read back from the export files, each with the number of cells that differ from the report.
+
+    Lines that can't be read and report rows that no line was saved from are written aside.
+    """
+    t = tables_at(spark, tables_dir)
+    placed = grid.placed_lines(t["report_export"])
+    cells = written(grid.compared_with_report(grid.report_cells(placed), t["report"]), "report_export_grid")
+    _set_aside(spark, grid.left_out_lines(placed), "export lines that can't be read", "report_export_left_out")
+    _set_aside(spark, grid.uncovered_rows(cells, t["report"]), "report rows missing from the export", "report_export_uncovered")
+    return cells
+
+
+def unique_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The headers of every export file, with repeated ones made unique."""
+    return grid.header_names(tables_at(spark, tables_dir)["report_export"])
+
+
+def report_staleness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per signup month and column, how many report rows no longer show what the sources say."""
+    t = tables_at(spark, tables_dir)
+    return qa.report_staleness(t["report"], rep.lead_report(t, RULES.with_(days_back=400)))
+
+
+def first_call_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per signup week, the number of leads by days from signup to first call."""
+    t = tables_at(spark, tables_dir)
+    return summ.first_call_delay(t["leads"], t["call_attempts"])
+
+
 JOIN_ROW_ADDRESS_SQL = ups.JOIN_ROW_ADDRESS_SQL
 SEMI_EXISTING_SQL = ups.SEMI_EXISTING_SQL
 ANTI_NEW_SQL = ups.ANTI_NEW_SQL
@@ -649,21 +730,21 @@ def call_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calls per lead, counted as call attempts stream in."""
     from leadsync.streaming import jobs
 
-    return jobs.call_counts(spark, tables_dir, fresh_dir(spark, "call_counts_stream"))
+    return jobs.call_counts(spark, tables_dir, run_dir(spark, "call_counts_stream", tables_dir))
 
 
 def agent_hourly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calls per agent per clock hour, counted as call attempts stream in."""
     from leadsync.streaming import jobs
 
-    return jobs.agent_hourly(spark, tables_dir, fresh_dir(spark, "agent_hourly_stream"))
+    return jobs.agent_hourly(spark, tables_dir, run_dir(spark, "agent_hourly_stream", tables_dir))
 
 
 def latest_recording_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest recordings per call and project, kept current as recordings stream in."""
     from leadsync.streaming import jobs
 
-    return jobs.latest_recording(spark, tables_dir, fresh_dir(spark, "latest_recording_stream"))
+    return jobs.latest_recording(spark, tables_dir, run_dir(spark, "latest_recording_stream", tables_dir))
 
 
 def report_sync_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -671,7 +752,7 @@ def report_sync_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     from leadsync.streaming import jobs
 
     t = tables_at(spark, tables_dir)
-    return jobs.report_sync(spark, tables_dir, fresh_dir(spark, "report_sync_stream"), t.path("report"), RULES)
+    return jobs.report_sync(spark, tables_dir, run_dir(spark, "report_sync_stream", tables_dir), t.path("report"), RULES)
 
 
 CALL_COUNTS_STREAM_SQL = "SELECT lead_pk, COUNT(*) AS calls FROM call_attempts GROUP BY lead_pk"
@@ -686,12 +767,11 @@ FROM recordings r JOIN mx ON r.attempt_pk = mx.attempt_pk AND r.project_pk = mx.
 """
 
 
-def initial_load_from(spark: SparkSession, tables_dir: str, header_only: DataFrame) -> DataFrame:
-    """First fill of ``header_only`` (a report with no rows) from a 400-day window of leads."""
-    t = tables_at(spark, tables_dir)
-    root = fresh_dir(spark, "report_initial_load")
-    syn.initial_load(spark, root, t, RULES.with_(days_back=400), header_only)
-    return ReportStore(spark, root, seed=f"{root}/_header").read()
+def report_initial_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First fill of a header-only report from a 400-day window of leads."""
+    store = ReportStore(spark, fresh_dir(spark, "report_initial_load"))
+    syn.run_upsert(store, tables_at(spark, tables_dir), RULES.with_(days_back=400), label="initial")
+    return store.read()
 
 
 def dangling_attempt_pointers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,13 +62,14 @@ def filter_order_window(orders: DataFrame, rules: ReportRules) -> DataFrame:
     return orders.where(F.col("ordered_at") >= _ts(rules.first_order_date))
 
 
-def client_projects(projects: DataFrame, charities: DataFrame, rules: ReportRules) -> DataFrame:
-    """Ids of the projects of the served charity (none if the charity is unknown)."""
-    charity = charities.where(F.col("id") == rules.client).select(F.col("id").alias("client_id"))
+def client_projects(projects: DataFrame, charities: DataFrame, *rules: ReportRules) -> DataFrame:
+    """(client_project_id, client_id) of the projects of the served charities (none if a charity is unknown)."""
+    clients = sorted({r.client for r in rules})
+    charity = charities.where(F.col("id").isin(clients)).select(F.col("id").alias("client_id"))
     return (
-        projects.where(F.col("client_id") == rules.client)
+        projects.where(F.col("client_id").isin(clients))
         .join(charity, "client_id", "left_semi")
-        .select(F.col("id").alias("client_project_id"))
+        .select(F.col("id").alias("client_project_id"), "client_id")
     )
 
 

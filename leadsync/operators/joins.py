@@ -89,19 +89,20 @@ def join_agent(rows: DataFrame, agents: DataFrame) -> DataFrame:
     return joined.withColumn("agent_name", agent_full_name(F.col("first_name"), F.col("infix"), F.col("last_name")))
 
 
-def campaign_codes(result_codes: DataFrame, rules: ReportRules) -> DataFrame:
-    return result_codes.where(F.col("campaign_pk") == rules.campaign).select(
-        "result_code", "export_code", "caption", F.rtrim("result_code").alias("_code")
+def campaign_codes(result_codes: DataFrame, *rules: ReportRules) -> DataFrame:
+    return result_codes.where(F.col("campaign_pk").isin(sorted({r.campaign for r in rules}))).select(
+        "campaign_pk", "result_code", "export_code", "caption", F.rtrim("result_code").alias("_code")
     )
 
 
-def join_result_code(leads: DataFrame, result_codes: DataFrame, rules: ReportRules) -> DataFrame:
+def join_result_code(leads: DataFrame, result_codes: DataFrame, *rules: ReportRules) -> DataFrame:
     """Leads with the campaign's code row matching their last outcome code.
 
     Codes match when trailing spaces are ignored (case and leading spaces
-    count). Leads with a NULL or unknown code drop out.
+    count). Leads with a NULL or unknown code drop out. With the rules of
+    several campaigns, a lead gets a row for each that knows its code.
     """
-    codes = campaign_codes(result_codes, rules)
+    codes = campaign_codes(result_codes, *rules)
     keyed = leads.withColumn("_code", F.rtrim("last_result_code"))
     return keyed.join(codes, "_code", "inner").drop("_code")
 
@@ -159,10 +160,10 @@ def join_latest_recording(
     return joined.drop("_r_attempt", "_r_project")
 
 
-def recent_client_orders(orders: DataFrame, projects: DataFrame, charities: DataFrame, rules: ReportRules) -> DataFrame:
-    """Orders in the order window that belong to the served charity."""
-    recent = filter_order_window(orders, rules)
-    return recent.join(client_projects(projects, charities, rules), "client_project_id", "inner")
+def recent_client_orders(orders: DataFrame, projects: DataFrame, charities: DataFrame, *rules: ReportRules) -> DataFrame:
+    """Orders in the order window (the longest of all ``rules``) that belong to a served charity, with its ``client_id``."""
+    recent = filter_order_window(orders, min(rules, key=lambda r: r.first_order_date))
+    return recent.join(client_projects(projects, charities, *rules), "client_project_id", "inner")
 
 
 def order_branch_lookup(

@@ -146,58 +146,6 @@ def lead_status_calls(tables: Tables, rules: ReportRules = ReportRules()) -> Dat
     )
 
 
-# Reference SQL of the extract: outcome codes carry their meaning as flags, and
-# stored copies and tied recordings count as multiples of one line.
-LEAD_EXTRACT_SQL = f"""
-WITH outcome AS (
-  SELECT export_code, caption, result_code, rtrim(result_code) AS code,
-         code IN ({sql.LOST}) AS is_lost, code IN ({sql.REACHED}) AS is_reached, code IN ({sql.REASON}) AS is_reason
-  FROM result_codes WHERE campaign_pk = {sql.CAMPAIGN}
-),
-qualifying AS (
-  SELECT leads.*, outcome.*,
-         {sql.cents('amount_override_raw')} AS changed_cents,
-         {sql.cents('amount_raw')} AS base_cents,
-         {sql.whole_number('amount_raw')} AS base_amount
-  FROM outcome, leads
-  WHERE code = rtrim(last_result_code) AND result_id IS NOT NULL AND required_marker IS NOT NULL
-    AND imported_at < date_trunc('day', {sql.AS_OF}) + INTERVAL 1 DAY AND {sql.in_signup_window('signup_date_raw')}
-),
-history AS (SELECT lead_pk, nullif(count(*), 1) AS repeats FROM call_attempts GROUP BY lead_pk),
-last_call AS (
-  SELECT attempt_pk AS last_attempt_pk, project_pk, finished_at, agent_pk, count(*) AS copies
-  FROM call_attempts SEMI JOIN qualifying ON attempt_pk = last_attempt_pk GROUP BY ALL
-),
-newest AS (
-  SELECT attempt_pk AS last_attempt_pk, project_pk, file_name, count(*) AS ties
-  FROM (FROM recordings WHERE ended_at IS NOT NULL
-        QUALIFY rank() OVER (PARTITION BY attempt_pk, project_pk ORDER BY ended_at DESC) = 1)
-  GROUP BY ALL
-),
-line AS (
-  SELECT result_id, recruiter, first_name, infix, last_name, signup_date_raw, finished_at, amount_override_raw,
-         amount_raw, export_code, caption, result_code, required_marker, remark, sys_status, file_name,
-         code, is_lost, is_reached, is_reason, changed_cents, base_cents, base_amount,
-         sum(repeats * coalesce(copies, 1) * coalesce(ties, 1)) AS calls
-  FROM qualifying
-  LEFT JOIN history USING (lead_pk)
-  LEFT JOIN last_call USING (last_attempt_pk)
-  LEFT JOIN newest USING (last_attempt_pk, project_pk)
-  LEFT JOIN agents USING (agent_pk)
-  GROUP BY ALL
-)
-SELECT result_id, recruiter, {sql.agent_name('first_name', 'infix', 'last_name')} AS agent_name,
-       signup_date_raw, finished_at AS last_called_at, trim(export_code) AS status, trim(caption) AS status_caption,
-       if(amount_override_raw IS NULL, base_amount, changed_cents) AS donation_amount,
-       CAST(coalesce(calls, 1) AS BIGINT) AS call_count,
-       if(is_reason, NULL, remark) AS remark, if(is_reason, remark, NULL) AS attrition_reason,
-       if(is_reached, 'Ja', if(sys_status = 1, 'Loopt nog', 'Nee')) AS reached,
-       if(sys_status = 1, 'Loopt nog',
-          if(sys_status <> 1 AND (is_lost OR code = '200' AND least(changed_cents, base_cents) < 500), 'Ja', 'Nee')) AS attrition,
-       trim(file_name) AS file_name
-FROM line
-"""
-
 # Reference SQL of the minimum slice.
 LEAD_STATUS_CALLS_SQL = f"""
 WITH rc AS (SELECT * FROM result_codes WHERE campaign_pk = {sql.CAMPAIGN}),

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from leadsync.config import ReportRules
 from leadsync.functions.dates import strict_date
+from leadsync.functions.render import rendered_columns
 from leadsync.operators.filters import filter_required, qualify_leads
 from leadsync.operators.joins import campaign_codes
 from leadsync.plans import sql_text as sql
+from leadsync.schemas import MANAGED_COLUMNS
 from leadsync.sources.tables import Tables
 
+
 def lead_rejects(tables: Tables, rules: ReportRules = ReportRules()) -> DataFrame:
     """(lead_pk, reason) for every lead an extract check drops; the first failing check wins.
 
@@ -95,6 +98,22 @@ def lead_order_reconciliation(tables: Tables, rules: ReportRules = ReportRules()
     )
 
 
+def report_staleness(report: DataFrame, lead_report: DataFrame) -> DataFrame:
+    """(month, column_name, compared_rows, stale_rows): report cells that differ from the current lead report.
+
+    Report rows are compared with the lead of the same key, every copy of a key
+    included, and count for the month of the lead's current signup date. Each
+    month has a row for every managed column but the key, stale or not.
+    """
+    columns = [c for c in MANAGED_COLUMNS if c != "result_id"]
+    current = lead_report.select("result_id", F.trunc("signup_date", "month").alias("month"), F.struct(*rendered_columns(lead_report, columns)).alias("_now"))
+    compared = report.select("result_id", *columns).join(current, "result_id")
+    stale = (F.count_if(F.coalesce(F.col(c), F.lit("")) != F.col("_now")[c]).alias(c) for c in columns)
+    months = compared.groupBy("month").agg(F.count(F.lit(1)).alias("compared_rows"), *stale)
+    return months.unpivot(["month", "compared_rows"], columns, "column_name", "stale_rows").select("month", "column_name", "compared_rows", "stale_rows")
+
+
+
 LEAD_REJECTS_SQL = f"""
 WITH codes AS (SELECT DISTINCT rtrim(result_code) AS c FROM result_codes WHERE campaign_pk = {sql.CAMPAIGN}),
 r AS (

@@ -15,7 +15,7 @@ multiplying lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadsync.config import ReportRules
@@ -24,8 +24,7 @@ from leadsync.functions.rules import escalate_status, order_status_label, overri
 from leadsync.functions.text import recording_url, trim_white_space
 from leadsync.operators.aggregates import asc_nulls_last, desc_nulls_last, first_per_key
 from leadsync.operators.joins import order_branch_lookup, order_status_lookup, recent_client_orders
-from leadsync.plans import sql_text as sql
-from leadsync.plans.extract import LEAD_EXTRACT_SQL, extract_lines, lead_extract
+from leadsync.plans.extract import extract_lines, lead_extract
 from leadsync.schemas import MANAGED_COLUMNS
 from leadsync.sources.tables import Tables
 
@@ -59,20 +58,19 @@ def branch_lookup(tables: Tables, rules: ReportRules) -> DataFrame:
     )
 
 
-def key_orders(tables: Tables, rules: ReportRules) -> DataFrame:
+def orders_by_key(tables: Tables, recent: DataFrame, rules: ReportRules, by: tuple[str, ...] = ()) -> DataFrame:
     """(result_id, order_status, branch) per key, from one pass over the recent client orders.
 
     The first status label among the key's orders with a known status, and
     the first trimmed name among those with a known branch (NULLs last); one
     scan of the orders and one shuffle serve both lookups.
     """
-    recent = recent_client_orders(tables["bo_orders"], tables["bo_projects"], tables["bo_charities"], rules)
     recent = recent.where(F.col("external_id").isNotNull())
     statuses = tables["bo_order_statuses"].select(F.col("id").alias("order_status_id"), F.lit(True).alias("_known"))
     branches = tables["bo_branches"].select(F.col("id").alias("branch_id"), F.col("name").alias("_branch"), F.lit(True).alias("_has_branch"))
     rows = recent.join(statuses, "order_status_id", "left").join(branches, "branch_id", "left")
     label = order_status_label(F.col("order_status_id"), rules)
-    return rows.groupBy(F.col("external_id").alias("result_id")).agg(
+    return rows.groupBy(*by, F.col("external_id").alias("result_id")).agg(
         F.min(F.when(F.col("_known"), label)).alias("order_status"),
         F.min(F.when(F.col("_has_branch"), trim_white_space(F.col("_branch")))).alias("branch"),
     )
@@ -118,122 +116,52 @@ def lead_report(
     """
     extract = lead_extract(tables, rules) if extract is None else extract
     lines = first_line_per_key(recode_lines(extract, rules))
-    enriched = lines.join(key_orders(tables, rules), "result_id", "left")
-    cal = calendar_columns(F.col("signup_date"))
-    return enriched.select(
-        *[cal[c].alias(c) if c in cal else F.col(c) for c in MANAGED_COLUMNS]
-    )
-
-
-def _nl(c: str) -> str:
-    return f"{c} IS NULL, {c}"
-
-
-# Reference SQL of the report: extract lines joined to every status and every
-# branch row of their key (the full fan-out), then the first row per key.
-LEAD_REPORT_SQL = f"""
-WITH ext AS ({LEAD_EXTRACT_SQL}),
-proj AS (
-  SELECT p.id FROM bo_projects p JOIN bo_charities c ON c.id = p.client_id WHERE p.client_id = {sql.CLIENT}
-),
-recent AS (
-  SELECT o.* FROM bo_orders o JOIN proj ON o.client_project_id = proj.id
-  WHERE CAST(o.ordered_at AS DATE) >= CAST({sql.AS_OF} AS DATE) - INTERVAL {sql.DAYS_BACK} DAY
-),
-st AS (
-  SELECT r.external_id, {sql.status_label('r.order_status_id')} AS order_status
-  FROM recent r WHERE r.order_status_id IN (SELECT id FROM bo_order_statuses)
-),
-br AS (
-  SELECT r.external_id, b.name AS branch FROM recent r JOIN bo_branches b ON r.branch_id = b.id
-),
-lines AS (
-  SELECT e.result_id, e.recruiter, e.agent_name,
-         {sql.strict_date('e.signup_date_raw')} AS signup_date,
-         e.last_called_at,
-         {sql.unicode_trim('br.branch')} AS branch,
-         CASE WHEN e.status IN ('GG', 'IG') AND e.call_count >= 6 THEN '999' ELSE e.status END AS status,
-         e.status_caption, e.donation_amount, e.call_count, e.remark, e.attrition_reason,
-         e.reached, e.attrition, {sql.recording_url('e.file_name')} AS recording_url, st.order_status
-  FROM ext e
-  LEFT JOIN st ON e.result_id = st.external_id
-  LEFT JOIN br ON e.result_id = br.external_id
-),
-recoded AS (
-  SELECT * REPLACE ({sql.caption('status', 'status_caption')} AS status_caption) FROM lines
-),
-ranked AS (
-  SELECT *, row_number() OVER (
-    PARTITION BY result_id
-    ORDER BY last_called_at IS NULL, last_called_at DESC,
-             {_nl('recruiter')}, {_nl('agent_name')}, {_nl('signup_date')}, {_nl('branch')},
-             {_nl('status')}, {_nl('status_caption')}, {_nl('donation_amount')}, {_nl('call_count')},
-             {_nl('remark')}, {_nl('attrition_reason')}, {_nl('reached')}, {_nl('attrition')},
-             {_nl('recording_url')}, {_nl('order_status')}
-  ) AS rn
-  FROM recoded
-)
-SELECT result_id, recruiter, agent_name, signup_date, last_called_at, branch, status, status_caption,
-       donation_amount, call_count, remark, attrition_reason, reached, attrition, recording_url,
-       order_status,
-       CAST(week(signup_date) AS INTEGER) AS iso_week,
-       CAST(month(signup_date) AS INTEGER) AS signup_month,
-       CAST(isoyear(signup_date) AS INTEGER) AS iso_year,
-       CAST({sql.iso_quarter('signup_date')} AS INTEGER) AS iso_quarter
-FROM ranked WHERE rn = 1
-"""
+    recent = recent_client_orders(tables["bo_orders"], tables["bo_projects"], tables["bo_charities"], rules)
+    return _enriched(lines, orders_by_key(tables, recent, rules))
 
 
-def _days_where(days: list, condition) -> Column:
-    """The run days (as a column of dates) for which ``condition(day_struct)`` holds."""
-    return F.filter(F.array(*days), condition)
+def _enriched(lines: DataFrame, orders: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """The report columns from one line per key and the orders of each key."""
+    cal = calendar_columns(F.col("signup_date"))
+    joined = lines.join(orders, [*by, "result_id"], "left")
+    return joined.select(*by, *[cal[c].alias(c) if c in cal else F.col(c) for c in MANAGED_COLUMNS])
 
 
-def lead_reports_for_runs(tables: Tables, rows: DataFrame, runs: dict) -> DataFrame:
-    """The lead reports of several runs at once, with a ``run_day`` column in front.
+def lead_reports_for_runs(tables: Tables, rows: DataFrame, runs: dict[str, ReportRules]) -> DataFrame:
+    """The lead reports of several runs at once, with the run's name in front as ``run``.
 
-    ``rows`` are joined lead rows that still carry ``imported_at`` and
-    ``signup_date`` (see ``plans.sync.span_rows``); ``runs`` maps each run
-    day to its ``ReportRules``. Each row is repeated once per run its lead
-    qualifies on, and each order once per run whose order window holds it:
-    at most one copy per run, so the work grows with the number of runs and
-    never with pairs of rows. Grouping by (run_day, key) then gives each
-    run's report exactly as ``lead_report`` would.
+    ``rows`` are the joined lead rows of all runs, which still carry
+    ``imported_at``, ``signup_date`` and ``campaign_pk`` (see
+    ``plans.sync.span_rows``). Runs may differ in run time, window, campaign and
+    client. Each row is repeated once per run its lead qualifies on, and each
+    order once per run that it counts for: at most one copy per run, so the work
+    grows with the number of runs and never with pairs of rows. Grouping by run
+    and key then gives each run's report exactly as ``lead_report`` would.
     """
-    run_list = sorted(runs)
-    any_rules = runs[run_list[0]]
-    infos = [
-        F.struct(
-            F.lit(d).alias("day"),
-            F.lit(r.first_signup_date).alias("first_signup"),
-            F.lit(r.first_order_date).alias("first_order"),
-            F.lit(r.as_of_date).alias("as_of_date"),
+    rules = next(iter(runs.values()))
+    by = ("run",)
+    parameters = F.array(
+        *(
+            F.struct(
+                F.lit(name).alias("run"),
+                F.lit(r.campaign).alias("campaign"),
+                F.lit(r.client).cast("long").alias("client"),
+                F.lit(r.first_signup_date).alias("first_signup"),
+                F.lit(r.first_order_date).alias("first_order"),
+                F.lit(r.as_of_date).alias("as_of_date"),
+            )
+            for name, r in sorted(runs.items())
         )
-        for d, r in sorted(runs.items())
-    ]
-    qualifying = _days_where(
-        infos,
-        lambda i: (F.to_date(F.col("imported_at")) <= i["as_of_date"]) & (F.col("signup_date") >= i["first_signup"]),
     )
-    per_run = rows.withColumn("_run", F.explode(qualifying)).withColumn("run_day", F.col("_run.day")).drop("_run")
-    by = ("run_day",)
-    extract = extract_lines(per_run, any_rules, by)
-    lines = first_line_per_key(recode_lines(extract, any_rules, by), by)
 
-    earliest = min(runs.values(), key=lambda r: r.first_order_date)
-    recent = recent_client_orders(tables["bo_orders"], tables["bo_projects"], tables["bo_charities"], earliest)
-    recent = recent.where(F.col("external_id").isNotNull())
-    in_window = _days_where(infos, lambda i: F.to_date(F.col("ordered_at")) >= i["first_order"])
-    orders = recent.withColumn("_run", F.explode(in_window)).withColumn("run_day", F.col("_run.day")).drop("_run")
-    statuses = tables["bo_order_statuses"].select(F.col("id").alias("order_status_id"), F.lit(True).alias("_known"))
-    branches = tables["bo_branches"].select(
-        F.col("id").alias("branch_id"), F.col("name").alias("_branch"), F.lit(True).alias("_has_branch")
-    )
-    joined = orders.join(statuses, "order_status_id", "left").join(branches, "branch_id", "left")
-    by_key = joined.groupBy("run_day", F.col("external_id").alias("result_id")).agg(
-        F.min(F.when(F.col("_known"), order_status_label(F.col("order_status_id"), any_rules))).alias("order_status"),
-        F.min(F.when(F.col("_has_branch"), trim_white_space(F.col("_branch")))).alias("branch"),
+    def per_run(df: DataFrame, counts_for) -> DataFrame:
+        return df.withColumn("_run", F.explode(F.filter(parameters, counts_for))).withColumn("run", F.col("_run.run")).drop("_run")
+
+    leads = per_run(
+        rows,
+        lambda r: (F.col("campaign_pk") == r["campaign"]) & (F.to_date("imported_at") <= r["as_of_date"]) & (F.col("signup_date") >= r["first_signup"]),
     )
-    enriched = lines.join(by_key, ["run_day", "result_id"], "left")
-    cal = calendar_columns(F.col("signup_date"))
-    return enriched.select("run_day", *[cal[c].alias(c) if c in cal else F.col(c) for c in MANAGED_COLUMNS])
+    lines = first_line_per_key(recode_lines(extract_lines(leads, rules, by), rules, by), by)
+    recent = recent_client_orders(tables["bo_orders"], tables["bo_projects"], tables["bo_charities"], *runs.values())
+    orders = per_run(recent, lambda r: (F.col("client_id") == r["client"]) & (F.to_date("ordered_at") >= r["first_order"]))
+    return _enriched(lines, orders_by_key(tables, orders, rules, by), by)

@@ -110,10 +110,6 @@ def render_text(c: str) -> str:
     return f"coalesce({c}, '')"
 
 
-def with_parameters(text: str, as_of: str | None = None, days_back: int | None = None) -> str:
-    """The same statement for another run time (``'2025-06-01 12:00:00'``) or window length."""
-    if as_of is not None:
-        text = text.replace(AS_OF, f"TIMESTAMP '{as_of}'")
-    if days_back is not None:
-        text = text.replace(f"INTERVAL {DAYS_BACK} DAY", f"INTERVAL {days_back} DAY")
-    return text
+def with_parameters(text: str, as_of: str) -> str:
+    """The same statement for another run time (``'2025-06-01 12:00:00'``)."""
+    return text.replace(AS_OF, f"TIMESTAMP '{as_of}'")

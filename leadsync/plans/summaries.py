@@ -67,6 +67,18 @@ def lead_call_history(attempts: DataFrame) -> DataFrame:
     )
 
 
+def first_call_delay(leads: DataFrame, attempts: DataFrame) -> DataFrame:
+    """(iso_year, iso_week, days_to_first_call, leads): how long after signup new donors are first called.
+
+    Counts leads with a readable signup day. Days are negative for leads called
+    before that day, and NULL for leads without a call.
+    """
+    signed_up = leads.select("lead_pk", strict_date(F.col("signup_date_raw")).alias("_day")).where("_day IS NOT NULL")
+    firsts = attempts.groupBy("lead_pk").agg(F.min("finished_at").alias("_first"))
+    delayed = signed_up.join(firsts, "lead_pk", "left").withColumn("days_to_first_call", F.date_diff(F.to_date("_first"), "_day"))
+    return delayed.groupBy(iso_year(F.col("_day")).alias("iso_year"), iso_week(F.col("_day")).alias("iso_week"), "days_to_first_call").agg(F.count(F.lit(1)).alias("leads"))
+
+
 def agent_outcome_mix(lead_report: DataFrame) -> DataFrame:
     """Per agent, ISO year and week of the last call, and exported status: how many report leads.
 
@@ -144,26 +156,27 @@ def approx_calls_per_lead_quantiles(attempts: DataFrame) -> DataFrame:
     )
 
 
-def _report_cte() -> str:
-    from leadsync.plans.report import LEAD_REPORT_SQL
-
-    return LEAD_REPORT_SQL
-
+FIRST_CALL_DELAY_SQL = f"""
+WITH firsts AS (SELECT lead_pk, MIN(finished_at) AS first_call FROM call_attempts GROUP BY lead_pk),
+signed AS (SELECT lead_pk, {sql.strict_date('signup_date_raw')} AS day FROM leads)
+SELECT CAST(isoyear(day) AS INTEGER) AS iso_year, CAST(week(day) AS INTEGER) AS iso_week,
+       CAST(date_diff('day', day, CAST(first_call AS DATE)) AS INTEGER) AS days_to_first_call, COUNT(*) AS leads
+FROM signed LEFT JOIN firsts USING (lead_pk) WHERE day IS NOT NULL GROUP BY ALL
+"""
 
-WEEKLY_RECRUITMENT_SUMMARY_SQL = f"""
-WITH lr AS ({_report_cte()})
+# Reference SQL; ``lead_report`` is the lead report's result.
+WEEKLY_RECRUITMENT_SUMMARY_SQL = """
 SELECT iso_year, iso_week, recruiter, COUNT(*) AS leads,
        COUNT(*) FILTER (WHERE reached = 'Ja') AS reached,
        COUNT(*) FILTER (WHERE attrition = 'Ja') AS attrition,
        COUNT(*) FILTER (WHERE attrition = 'Loopt nog') AS in_progress,
        CAST(SUM(donation_amount) AS BIGINT) AS donation_cents
-FROM lr GROUP BY iso_year, iso_week, recruiter
+FROM lead_report GROUP BY iso_year, iso_week, recruiter
 """
 
-BRANCH_ORDER_STATUS_SUMMARY_SQL = f"""
-WITH lr AS ({_report_cte()})
+BRANCH_ORDER_STATUS_SUMMARY_SQL = """
 SELECT branch, order_status, COUNT(*) AS leads, COUNT(*) FILTER (WHERE attrition = 'Ja') AS attrition
-FROM lr GROUP BY branch, order_status
+FROM lead_report GROUP BY branch, order_status
 """
 
 AGENT_CALL_ACTIVITY_SQL = """
@@ -196,11 +209,10 @@ CALLS_PER_LEAD_SQL = """
 SELECT project_pk, lead_pk, COUNT(*) AS c FROM call_attempts GROUP BY project_pk, lead_pk
 """
 
-AGENT_OUTCOME_MIX_SQL = f"""
-WITH lr AS ({_report_cte()})
+AGENT_OUTCOME_MIX_SQL = """
 SELECT agent_name,
        CAST(isoyear(CAST(last_called_at AS DATE)) AS INTEGER) AS call_iso_year,
        CAST(week(CAST(last_called_at AS DATE)) AS INTEGER) AS call_iso_week,
        status, COUNT(*) AS leads, COUNT(*) FILTER (WHERE attrition = 'Ja') AS attrition
-FROM lr GROUP BY 1, 2, 3, 4
+FROM lead_report GROUP BY 1, 2, 3, 4
 """

@@ -3,6 +3,9 @@
 A run builds the lead report for its parameters, and if it has rows, plans the
 upsert against the newest published snapshot and publishes the result as the
 next snapshot. Errors raise; an empty lead report skips only its own target.
+
+Runs over the same tables share their work: the parameters of all runs are one
+small table, and the leads, calls and recordings are read once for all of them.
 """
 
 from __future__ import annotations
@@ -11,19 +14,18 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadsync.config import ReportRules
-from pyspark.sql import functions as F
-
 from leadsync.operators.filters import filter_imported, filter_required, signup_window_predicate, with_signup_date
 from leadsync.operators.joins import join_result_code
 from leadsync.operators.sizing import written
 from leadsync.plans.extract import LEAD_COLUMNS, joined_lead_rows
 from leadsync.plans.report import lead_report, lead_reports_for_runs
 from leadsync.plans.upsert import plan_upsert
-from leadsync.sources.report_store import Published, ReportStore, empty_report
 from leadsync.session import fresh_dir
+from leadsync.sources.report_store import Published, ReportStore
 from leadsync.sources.tables import Tables
 
 
@@ -50,14 +52,14 @@ def upsert_into(
     it for a written lead report; otherwise the lead report is written and
     counted here.
     """
-    report = store.read()
     if lead_rows is None:
         leads_report = written(leads_report, "lead-report")
         lead_rows = leads_report.count()
     if lead_rows == 0:
         return SyncResult(target, True, 0, 0, None)
-    plan = plan_upsert(report, leads_report, rules, lead_rows, store.max_row())
-    published = store.publish(plan.snapshot, label, plan.updated_rows, plan.appended_rows, plan.max_row)
+    total_rows, max_row = store.size()
+    plan = plan_upsert(store.read(), leads_report, rules, lead_rows, max_row)
+    published = store.publish(plan.snapshot, label, plan.updated_rows, plan.appended_rows, plan.max_row, total_rows + plan.appended_rows)
     return SyncResult(target, False, plan.updated_rows, plan.appended_rows, published)
 
 
@@ -66,6 +68,44 @@ def run_upsert(store: ReportStore, tables: Tables, rules: ReportRules, label: st
     return upsert_into(store, lead_report(tables, rules), rules, label, target)
 
 
+def span_rows(tables: Tables, runs: list[ReportRules]) -> DataFrame:
+    """Joined lead rows of every lead that qualifies on some of the runs.
+
+    That is a lead with the required fields and a code that one of the campaigns
+    knows, imported by the last run day and signed up since the first window
+    began. The rows keep ``imported_at``, ``signup_date`` and ``campaign_pk`` so
+    that each run can pick its own leads.
+    """
+    leads = tables["leads"].select(*LEAD_COLUMNS, "imported_at")
+    leads = filter_imported(filter_required(leads), max(runs, key=lambda r: r.as_of))
+    leads = with_signup_date(leads).where(signup_window_predicate(F.col("signup_date"), min(runs, key=lambda r: r.first_signup_date)))
+    leads = join_result_code(leads, tables["result_codes"], *runs)
+    return joined_lead_rows(tables, runs[0], leads)
+
+
+def lead_reports(spark: SparkSession, tables: Tables, runs: dict[str, ReportRules]) -> dict[str, tuple[DataFrame, int]]:
+    """The lead report of each named run and its number of rows, written and read back.
+
+    Runs that differ only in run time, window, campaign, client and match scope
+    come from one plan; a run's rows don't depend on which others there are.
+    """
+    alike: dict[ReportRules, dict[str, ReportRules]] = {}
+    own = ReportRules()
+    for name, rules in runs.items():
+        common = rules.with_(as_of=own.as_of, days_back=own.days_back, campaign=own.campaign, client=own.client, match_scope=own.match_scope)
+        alike.setdefault(common, {})[name] = rules
+    found = {}
+    for group in alike.values():
+        reports, folder = lead_reports_for_runs(tables, span_rows(tables, list(group.values())), group), fresh_dir(spark, "lead-reports")
+        # one folder per run: each reads its own rows only
+        reports.write.partitionBy("run").parquet(folder)
+        reports = spark.read.schema(reports.schema).parquet(folder)
+        sizes = dict(reports.groupBy("run").count().collect())
+        for name in group:
+            found[name] = reports.where(F.col("run") == name).drop("run"), sizes.get(name, 0)
+    return found
+
+
 @dataclass(frozen=True)
 class Target:
     """One report to keep up to date: its store and its own parameters."""
@@ -91,8 +131,14 @@ def sync_reports(spark: SparkSession, tables: Tables, targets: list[Target]) ->
     A target whose lead report is empty is skipped without writing; any error
     stops the whole run (nothing is reported as a success).
     """
-    results = [run_upsert(t.store, tables, t.rules, target=t.name) for t in targets]
-    rows = [(r.target, r.skipped, r.updated_rows, r.appended_rows) for r in results]
+    if len({t.name for t in targets}) < len(targets):
+        raise ValueError("two targets have the same name")
+    reports = lead_reports(spark, tables, {t.name: t.rules for t in targets})
+    rows = []
+    for target in targets:
+        report, lead_rows = reports[target.name]
+        result = upsert_into(target.store, report, target.rules, target=target.name, lead_rows=lead_rows)
+        rows.append((target.name, result.skipped, result.updated_rows, result.appended_rows))
     return spark.createDataFrame(rows, SYNC_SCHEMA)
 
 
@@ -100,22 +146,6 @@ def days(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
-def span_rows(tables: Tables, first_rules: ReportRules, last_rules: ReportRules) -> DataFrame:
-    """Joined lead rows of every lead that qualifies on some run of a span.
-
-    Runs later in the span have later cut-offs for both the import date and
-    the signup date, so a lead qualifies on some run exactly when it has the
-    required fields and a known code, was imported by the last run day and
-    signed up on or after the first run's first window day. The rows keep
-    ``imported_at`` and ``signup_date`` so each run can pick its own leads.
-    """
-    leads = tables["leads"].select(*LEAD_COLUMNS, "imported_at")
-    leads = filter_imported(filter_required(leads), last_rules)
-    leads = with_signup_date(leads).where(signup_window_predicate(F.col("signup_date"), first_rules))
-    leads = join_result_code(leads, tables["result_codes"], first_rules)
-    return joined_lead_rows(tables, first_rules, leads)
-
-
 def replay_days(
     store: ReportStore,
     tables: Tables,
@@ -129,43 +159,16 @@ def replay_days(
     Each day runs with ``as_of`` = that day at ``run_time`` and upserts into
     the previous day's snapshot. Each day's result is published with the day
     as its label, so a replay stopped part-way resumes after the last
-    published day. A day with an empty lead report publishes an unchanged
-    copy, so it too counts as done.
-
-    The joins of leads with call attempts, agents, call counts and
-    recordings do not depend on the day, only which leads qualify does; they
-    run once for every lead that qualifies on some day of the span, and the
-    lead reports of all days are computed together in one plan
-    (``lead_reports_for_runs``). Only the upserts, which build on each other,
-    run day by day.
+    published day. A day with an empty lead report publishes nothing.
+
+    The lead reports of all days are computed together; only the upserts, which
+    build on each other, run day by day.
     """
-    done = store.labels()
-    todo = [d for d in days(first, last) if d.isoformat() not in done]
-    last_published = store.latest()
-    if not todo:
-        return last_published
-    rules_of = {d: rules.with_(as_of=dt.datetime.combine(d, run_time)) for d in todo}
-    rows = span_rows(tables, rules_of[todo[0]], rules_of[todo[-1]])
-    # one folder per day: each day reads its own rows only
-    reports, folder = lead_reports_for_runs(tables, rows, rules_of), fresh_dir(store.spark, "daily-reports")
-    reports.write.partitionBy("run_day").parquet(folder)
-    reports = store.spark.read.schema(reports.schema).parquet(folder)
-    sizes = {r.run_day: r.n for r in reports.groupBy("run_day").agg(F.count(F.lit(1)).alias("n")).collect()}
-    for day in todo:
-        day_report = reports.where(F.col("run_day") == F.lit(day)).drop("run_day")
-        n = sizes.get(day, 0)
-        result = upsert_into(store, day_report, rules_of[day], label=day.isoformat(), lead_rows=n)
-        if result.published is not None:
-            last_published = result.published
-        else:
-            last_published = store.publish(store.read(), day.isoformat(), max_row=store.max_row())
-    return last_published
-
-
-def initial_load(spark: SparkSession, store_root: str, tables: Tables, rules: ReportRules, header_only: DataFrame | None = None) -> SyncResult:
-    """Fill a new, header-only report with every lead of the given window."""
-    seed_root = f"{store_root.rstrip('/')}/_header"
-    header = empty_report(spark) if header_only is None else header_only
-    header.write.mode("ignore").parquet(seed_root)
-    store = ReportStore(spark, store_root, seed=seed_root)
-    return run_upsert(store, tables, rules, label="initial")
+    done = max(store.labels(), default="")
+    runs = {day.isoformat(): rules.with_(as_of=dt.datetime.combine(day, run_time)) for day in days(first, last) if day.isoformat() > done}
+    if runs:
+        reports = lead_reports(store.spark, tables, runs)
+        for label, day_rules in runs.items():
+            report, lead_rows = reports[label]
+            upsert_into(store, report, day_rules, label=label, lead_rows=lead_rows)
+    return store.latest()

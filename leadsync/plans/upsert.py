@@ -25,7 +25,6 @@ from leadsync.operators.addressing import number_rows
 from leadsync.operators.filters import filter_valid_address, in_report_window, usable_address
 from leadsync.operators.sizing import written
 from leadsync.plans import sql_text as sql
-from leadsync.plans.report import LEAD_REPORT_SQL
 from leadsync.schemas import MANAGED_COLUMNS, REPORT
 from leadsync.sources.report_store import max_sheet_row
 
@@ -195,7 +194,7 @@ def plan_upsert(
     )
 
 
-# Reference SQL of the upsert family, composed from the lead report's.
+# Reference SQL of the upsert family; ``lead_report`` is the lead report's result.
 def _render_sql(alias: str = "lr") -> str:
     cols = []
     for c in MANAGED_COLUMNS:
@@ -212,33 +211,30 @@ def _render_sql(alias: str = "lr") -> str:
 
 
 RENDER_CELLS_SQL = f"""
-WITH lr AS ({LEAD_REPORT_SQL})
 SELECT
   {_render_sql()}
-FROM lr
+FROM lead_report lr
 """
 
 _MANAGED = ", ".join(MANAGED_COLUMNS)
 
 
-def _upsert_ctes(scope_all: bool, base: str = "SELECT * FROM report") -> str:
+def _upsert_ctes(scope_all: bool) -> str:
     scope = "TRUE" if scope_all else sql.in_signup_window("signup_date")
     return f"""
-lr AS ({LEAD_REPORT_SQL}),
-base AS ({base}),
-rendered AS (SELECT {_render_sql()} FROM lr),
-scope AS (SELECT * FROM base WHERE {scope}),
+rendered AS (SELECT {_render_sql()} FROM lead_report lr),
+scope AS (SELECT * FROM report WHERE {scope}),
 addressed AS (SELECT s.sheet_row, s.result_id FROM scope s JOIN rendered r ON s.result_id = r.result_id),
 newkeys AS (
   SELECT r.* FROM rendered r
   WHERE NOT EXISTS (SELECT 1 FROM scope s WHERE s.result_id = r.result_id)
 ),
-top AS (SELECT coalesce(max(sheet_row), 1) AS m FROM base),
+top AS (SELECT coalesce(max(sheet_row), 1) AS m FROM report),
 updated AS (
   SELECT rep.sheet_row,
          {", ".join(f"CASE WHEN a.sheet_row IS NOT NULL THEN r.{c} ELSE rep.{c} END AS {c}" for c in MANAGED_COLUMNS)},
          rep.note
-  FROM base rep
+  FROM report rep
   LEFT JOIN addressed a ON rep.sheet_row = a.sheet_row
   LEFT JOIN rendered r ON a.result_id = r.result_id
 ),
@@ -249,9 +245,9 @@ appended AS (
 )"""
 
 
-def _upsert_sql(scope_all: bool, base: str = "SELECT * FROM report") -> str:
+def _upsert_sql(scope_all: bool) -> str:
     return f"""
-WITH {_upsert_ctes(scope_all, base)}
+WITH {_upsert_ctes(scope_all)}
 SELECT * FROM updated
 UNION ALL
 SELECT * FROM appended
@@ -260,20 +256,16 @@ SELECT * FROM appended
 
 REPORT_UPSERT_SQL = _upsert_sql(scope_all=False)
 REPORT_UPSERT_ALL_SCOPE_SQL = _upsert_sql(scope_all=True)
-# First fill of a header-only report: every lead of a 400-day window appended from row 2.
-REPORT_INITIAL_LOAD_SQL = sql.with_parameters(
-    _upsert_sql(scope_all=False, base="SELECT * FROM report WHERE FALSE"), days_back=400
-)
 
 JOIN_ROW_ADDRESS_SQL = f"WITH {_upsert_ctes(False)} SELECT sheet_row, result_id FROM addressed"
 # One target, the report: skipped when the lead report is empty, else the counts.
 SYNC_REPORTS_SQL = f"""
 WITH {_upsert_ctes(False)}
 SELECT 'report' AS target,
-       (SELECT COUNT(*) FROM lr) = 0 AS skipped,
-       CASE WHEN (SELECT COUNT(*) FROM lr) = 0 THEN 0 ELSE (SELECT COUNT(*) FROM addressed WHERE sheet_row >= 2) END
+       (SELECT COUNT(*) FROM lead_report) = 0 AS skipped,
+       CASE WHEN (SELECT COUNT(*) FROM lead_report) = 0 THEN 0 ELSE (SELECT COUNT(*) FROM addressed WHERE sheet_row >= 2) END
          AS updated_rows,
-       CASE WHEN (SELECT COUNT(*) FROM lr) = 0 THEN 0 ELSE (SELECT COUNT(*) FROM newkeys) END AS appended_rows
+       CASE WHEN (SELECT COUNT(*) FROM lead_report) = 0 THEN 0 ELSE (SELECT COUNT(*) FROM newkeys) END AS appended_rows
 """
 SEMI_EXISTING_SQL = f"WITH {_upsert_ctes(False)} SELECT DISTINCT result_id FROM addressed"
 ANTI_NEW_SQL = f"WITH {_upsert_ctes(False)} SELECT result_id FROM newkeys"

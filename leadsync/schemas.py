@@ -148,7 +148,10 @@ REPORT = T.StructType(
     + [T.StructField("note", S, True)]
 )
 
-REPORT_TABLES = {"report": REPORT}
+# The report saved as CSV files: one row per CSV record, line 1 of a file is its header.
+REPORT_EXPORT = _struct(("line_pk", L), ("file_no", L), ("line_no", L), ("sheet_row", L), ("line", S))
+
+REPORT_TABLES = {"report": REPORT, "report_export": REPORT_EXPORT}
 
 ALL_TABLES = {**DIALER_TABLES, **BACKOFFICE_TABLES, **REPORT_TABLES}
 

@@ -8,6 +8,7 @@ session without that setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -15,6 +16,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Names the folder in which repeatable jobs keep their progress between calls.
+RUNS_CONF = "spark.leadsync.runs.dir"
 
 # Settings the jobs are written for: AQE re-plans joins and coalesces small
 # shuffles at run time, skewed join partitions are split, and times are
@@ -73,5 +76,17 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}/run-{uuid.uuid4().hex[:12]}"
 
 
+def run_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The folder of a job's progress on ``tables_dir``.
+
+    With ``spark.leadsync.runs.dir`` set it is the same on each call, so a job
+    that was stopped goes on from what it published; otherwise it is a new one.
+    """
+    runs = spark.conf.get(RUNS_CONF, None)
+    if not runs:
+        return fresh_dir(spark, job)
+    return f"{runs.rstrip('/')}/{job}/{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -33,6 +33,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("updated_rows", T.LongType()),
         T.StructField("appended_rows", T.LongType()),
         T.StructField("max_row", T.LongType()),
+        T.StructField("total_rows", T.LongType()),
     ]
 )
 
@@ -45,6 +46,7 @@ class Published:
     updated_rows: int = 0
     appended_rows: int = 0
     max_row: int | None = None
+    total_rows: int | None = None
 
 
 class ReportStore:
@@ -83,7 +85,7 @@ class ReportStore:
                     raise
                 rows = []
             self._history = [
-                Published(r.version, r.path, r.label, r.updated_rows or 0, r.appended_rows or 0, r.max_row)
+                Published(r.version, r.path, r.label, r.updated_rows or 0, r.appended_rows or 0, r.max_row, r.total_rows)
                 for r in rows
             ]
         return list(self._history)
@@ -92,31 +94,36 @@ class ReportStore:
         hist = self.history()
         return hist[-1] if hist else None
 
-    def current_path(self) -> str:
+    def current_path(self) -> str | None:
         last = self.latest()
-        if last is not None:
-            return last.path
-        if self.seed is None:
-            raise FileNotFoundError(f"report store {self.root} has no snapshot and no seed")
-        return self.seed
+        return self.seed if last is None else last.path
 
     def read(self, path: str | None = None) -> DataFrame:
         """A snapshot (the newest by default). The seed is checked against the
-        declared schema; snapshots this store wrote are read with it directly."""
+        declared schema; snapshots this store wrote are read with it directly.
+        A store without either holds a header only."""
         path = path or self.current_path()
+        if path is None:
+            return empty_report(self.spark, self.schema)
         if path == self.seed:
             return conform(self.name, self.spark.read.parquet(path), self.schema)
         return self.spark.read.schema(self.schema).parquet(path)
 
-    def max_row(self) -> int:
-        """Largest row address of the newest snapshot (1 when it is empty).
+    def size(self) -> tuple[int, int]:
+        """Number of rows and largest row address (1 when empty) of the newest snapshot.
 
         Recorded in the log at each publish, so only the seed is scanned.
         """
         last = self.latest()
-        if last is not None and last.max_row is not None:
-            return last.max_row
-        return max_sheet_row(self.read())
+        if last is not None and last.max_row is not None and last.total_rows is not None:
+            return last.total_rows, last.max_row
+        rows, max_row = self.read().agg(F.count(F.lit(1)), F.max("sheet_row")).first()
+        return rows, 1 if max_row is None else int(max_row)
+
+    def published_runs(self) -> DataFrame:
+        """``run_label, updated_rows, appended_rows, total_rows`` of every published snapshot."""
+        runs = [(p.label, p.updated_rows, p.appended_rows, p.total_rows) for p in self.history()]
+        return self.spark.createDataFrame(runs, "run_label string, updated_rows long, appended_rows long, total_rows long")
 
     def publish(
         self,
@@ -125,21 +132,22 @@ class ReportStore:
         updated_rows: int = 0,
         appended_rows: int = 0,
         max_row: int | None = None,
+        total_rows: int | None = None,
     ) -> Published:
         """Write ``snapshot`` to a new folder, then append its entry to the log.
 
-        ``max_row`` is the snapshot's largest row address when the caller
-        knows it (report snapshots); it is kept in the log.
+        ``max_row`` and ``total_rows`` are the snapshot's largest row address and
+        number of rows when the caller knows them; they are kept in the log.
         """
         last = self.latest()
         version = 1 if last is None else last.version + 1
         path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         snapshot.select(*[f.name for f in self.schema.fields]).write.parquet(path)
         entry = self.spark.createDataFrame(
-            [(version, path, label, int(updated_rows), int(appended_rows), max_row)], LOG_SCHEMA
+            [(version, path, label, int(updated_rows), int(appended_rows), max_row, total_rows)], LOG_SCHEMA
         )
         entry.coalesce(1).write.mode("append").json(self.log_path)
-        published = Published(version, path, label, updated_rows, appended_rows, max_row)
+        published = Published(version, path, label, updated_rows, appended_rows, max_row, total_rows)
         self._history = self.history() + [published]
         return published
 

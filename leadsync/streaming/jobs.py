@@ -158,7 +158,8 @@ class LandingZone:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
-STREAMED_TABLES = ("call_attempts", "recordings", "leads")
+# calls and recordings change the report only once their leads are there
+STREAMED_TABLES = ("leads", "call_attempts", "recordings")
 
 
 def report_sync(
@@ -181,16 +182,17 @@ def report_sync(
     store = ReportStore(spark, f"{work_root}/report", seed=report_seed)
     zones = {name: LandingZone(spark, f"{work_root}/land/{name}", name) for name in STREAMED_TABLES}
 
-    def upsert_seen() -> None:
-        seen = FrameTables({name: zone.read() for name, zone in zones.items()}, fallback=fixed)
-        run_upsert(store, seen, rules)
+    def upsert_seen(label: str) -> None:
+        if label not in store.labels():
+            seen = FrameTables({name: zone.read() for name, zone in zones.items()}, fallback=fixed)
+            run_upsert(store, seen, rules, label)
 
     for name in STREAMED_TABLES:
         zone = zones[name]
 
         def sink(batch: DataFrame, batch_id: int, zone: LandingZone = zone) -> None:
             zone.land(batch, batch_id)
-            upsert_seen()
+            upsert_seen(f"{zone.name}-{batch_id}")
 
         stream = read_stream(spark, tables_dir, name, files_per_batch)
         run_available(_start(stream, "append", sink, f"{work_root}/checkpoint/{name}"))

@@ -58,6 +58,14 @@ def duck001(sf001):
     return duck_for(sf001)
 
 
+def with_lead_report(con: duckdb.DuckDBPyConnection, lead_report) -> duckdb.DuckDBPyConnection:
+    """Adds a lead report that Spark made, for SQL that goes on from there."""
+    folder = tempfile.mkdtemp(prefix="lead-report-") + "/rows"
+    lead_report.write.parquet(folder)
+    con.execute(f"CREATE OR REPLACE VIEW lead_report AS SELECT * FROM read_parquet('{folder}/*.parquet')")
+    return con
+
+
 def _norm(v):
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)

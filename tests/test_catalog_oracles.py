@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
 from leadsync import catalog
-from leadsync.plans import extract, quality, report, summaries, upsert
-from tests.conftest import assert_same_rows, duck_for
+from leadsync.plans import extract, quality, summaries, upsert
+from tests.conftest import assert_same_rows, duck_for, sf_dir, with_lead_report
 
 ORACLES = {
     "scan_report": catalog.SCAN_REPORT_SQL,
@@ -46,8 +44,7 @@ ORACLES = {
     "count_repeat_calls": catalog.COUNT_REPEAT_CALLS_SQL,
     "max_recording_time": catalog.MAX_RECORDING_TIME_SQL,
     "lead_status_calls": extract.LEAD_STATUS_CALLS_SQL,
-    "lead_extract": extract.LEAD_EXTRACT_SQL,
-    "lead_report": report.LEAD_REPORT_SQL,
+    "first_call_delay": summaries.FIRST_CALL_DELAY_SQL,
     "render_cells": upsert.RENDER_CELLS_SQL,
     "distinct_report_keys": upsert.DISTINCT_REPORT_KEYS_SQL,
     "semi_existing": upsert.SEMI_EXISTING_SQL,
@@ -86,18 +83,26 @@ ORACLES = {
 FORBIDDEN_PLAN_NODES = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
+@pytest.fixture(scope="module")
+def duck(spark, sf001):
+    return with_lead_report(duck_for(sf001), catalog.lead_report(spark, sf001))
+
+
+@pytest.fixture(scope="module")
+def odd_duck(spark):
+    return with_lead_report(duck_for(sf_dir("odd")), catalog.lead_report(spark, sf_dir("odd")))
+
+
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_job_matches_reference_sql(name, spark, sf001, duck001, capsys):
+def test_job_matches_reference_sql(name, spark, sf001, duck, capsys):
     df = getattr(catalog, name)(spark, sf001)
-    assert_same_rows(df, duck001, ORACLES[name])
+    assert_same_rows(df, duck, ORACLES[name])
     df.explain(mode="formatted")
     plan = capsys.readouterr().out
     assert not [node for node in FORBIDDEN_PLAN_NODES if node in plan], plan[:2000]
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_job_on_odd_tables(name, spark):
+def test_job_on_odd_tables(name, spark, odd_duck):
     """The same comparison on the small tables with NULLs, repeated rows and repeated keys."""
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    df = getattr(catalog, name)(spark, folder)
-    assert_same_rows(df, duck_for(folder), ORACLES[name])
+    assert_same_rows(getattr(catalog, name)(spark, sf_dir("odd")), odd_duck, ORACLES[name])

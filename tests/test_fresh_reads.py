@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from leadsync import catalog
 from leadsync.functions.dates import strict_date, strict_minute
 from leadsync.plans.quality import report_validation
-from leadsync.schemas import REPORT
 
 from .conftest import sf_dir
 
@@ -34,8 +33,7 @@ def test_replaced_leads_are_seen_in_the_same_session(spark, copied_tables):
     pq.write_table(leads.slice(0, 0), path)
     assert before > 0 and catalog.lead_report(spark, copied_tables).count() == 0
     # a first fill without any lead is an empty report
-    header = spark.createDataFrame([], REPORT)
-    assert catalog.initial_load_from(spark, copied_tables, header).count() == 0
+    assert catalog.report_initial_load(spark, copied_tables).count() == 0
 
 
 def test_a_final_newline_is_no_part_of_a_date_or_key(spark):

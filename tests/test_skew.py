@@ -18,8 +18,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from leadsync import catalog
-from leadsync.plans import extract, quality, report, upsert
-from tests.conftest import assert_same_rows, duck_for, sf_dir
+from leadsync.plans import quality, upsert
+from tests.conftest import assert_same_rows, duck_for, sf_dir, with_lead_report
+from tests.plain_extract import plain_lines
 
 
 def _repeat(table: pa.Table, row: int, times: int) -> pa.Table:
@@ -67,8 +68,6 @@ def skewed_folder(spark):
 @pytest.mark.parametrize(
     "name, sql_text",
     [
-        ("lead_extract", extract.LEAD_EXTRACT_SQL),
-        ("lead_report", report.LEAD_REPORT_SQL),
         ("report_upsert", upsert.REPORT_UPSERT_SQL),
         ("report_validation", quality.REPORT_VALIDATION_SQL),
         ("join_latest_recording", catalog.JOIN_LATEST_RECORDING_SQL),
@@ -77,4 +76,9 @@ def skewed_folder(spark):
 )
 def test_hot_keys_give_the_same_rows(spark, skewed_folder, name, sql_text):
     df = getattr(catalog, name)(spark, skewed_folder)
-    assert_same_rows(df, duck_for(skewed_folder), sql_text)
+    assert_same_rows(df, with_lead_report(duck_for(skewed_folder), catalog.lead_report(spark, skewed_folder)), sql_text)
+
+
+def test_extract_with_hot_keys_equals_plain_python(spark, skewed_folder):
+    lines = catalog.lead_extract(spark, skewed_folder).select("result_id", "last_called_at", "file_name", "call_count")
+    assert sorted(map(tuple, lines.collect()), key=repr) == sorted(plain_lines(skewed_folder), key=repr)

@@ -9,7 +9,6 @@ import tempfile
 import pyarrow.parquet as pq
 
 from leadsync import catalog
-from leadsync.plans import upsert as ups
 from leadsync.streaming import jobs
 from tests.conftest import duck_for, rows_of_duck, rows_of_spark, sf_dir
 
@@ -76,7 +75,7 @@ def test_report_sync_stream_equals_one_upsert(spark):
     work = tempfile.mkdtemp(prefix="stream-report-")
     got = jobs.report_sync(spark, folder, work, os.path.join(folder, "report.parquet"), files_per_batch=1)
     con = duck_for(source)
-    want = rows_of_duck(con, ups.REPORT_UPSERT_SQL)
+    want = rows_of_spark(catalog.report_upsert(spark, source))
     assert _without_address(rows_of_spark(got)) == _without_address(want)
     old_max = max(r[0] for r in rows_of_duck(con, "SELECT sheet_row FROM report").elements())
     original = {r[0] for r in rows_of_duck(con, "SELECT sheet_row FROM report").elements()}

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from leadsync.config import ReportRules
 from leadsync.plans import upsert as ups
 from leadsync.plans.report import lead_report
-from leadsync.plans.sync import Target, initial_load, replay_days, run_upsert, sync_reports, upsert_into
-from leadsync.sources.report_store import ReportStore, empty_report
+from leadsync.plans.sync import Target, replay_days, run_upsert, sync_reports, upsert_into
+from leadsync.sources.report_store import ReportStore
 from leadsync.sources.tables import ParquetTables
-from tests.conftest import rows_of_duck, rows_of_spark, sf_dir
+from tests.conftest import rows_of_duck, rows_of_spark, sf_dir, with_lead_report
 
 RULES = ReportRules()
 
@@ -62,9 +62,9 @@ def test_sync_reports_counts_and_skips(spark, tables001):
 
 
 def test_header_only_report_appends_from_row_two(spark, tables001):
-    root = tempfile.mkdtemp(prefix="first-") + "/s"
-    result = initial_load(spark, root, tables001, RULES.with_(days_back=400), empty_report(spark))
-    snap = ReportStore(spark, root).read()
+    store = ReportStore(spark, tempfile.mkdtemp(prefix="first-") + "/s")
+    result = run_upsert(store, tables001, RULES.with_(days_back=400))
+    snap = store.read()
     n = snap.count()
     assert n == result.appended_rows and result.updated_rows == 0
     rows = snap.orderBy("result_id").select("sheet_row").collect()
@@ -91,10 +91,11 @@ def test_row_numbering_matches_a_global_row_number(spark):
     assert got == expected
 
 
-def _duck_upsert_day(con, day: dt.date):
+def _duck_upsert_day(con, tables, day: dt.date):
     as_of = f"{day.isoformat()} 12:00:00"
     from leadsync.plans import sql_text as sql
 
+    with_lead_report(con, lead_report(tables, RULES.with_(as_of=dt.datetime.combine(day, dt.time(12)))))
     text = sql.with_parameters(ups.REPORT_UPSERT_SQL, as_of=as_of)
     con.execute(f"CREATE OR REPLACE TABLE next_report AS {text}")
     con.execute("CREATE OR REPLACE TABLE report_state AS SELECT * FROM next_report")
@@ -107,14 +108,11 @@ def test_replay_matches_daily_sql_and_resumes(spark):
 
     # reference: the daily upsert SQL, each day over the previous day's result
     con = duckdb.connect()
-    for name in ("leads", "call_attempts", "agents", "result_codes", "recordings", "bo_orders", "bo_branches",
-                 "bo_projects", "bo_charities", "bo_order_statuses"):
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     con.execute(f"CREATE TABLE report_state AS SELECT * FROM read_parquet('{folder}/report.parquet')")
     con.execute("CREATE VIEW report AS SELECT * FROM report_state")
     day = first
     while day <= last:
-        _duck_upsert_day(con, day)
+        _duck_upsert_day(con, tables, day)
         day += dt.timedelta(days=1)
     want = rows_of_duck(con, "SELECT * FROM report_state")
 
