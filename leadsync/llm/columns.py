@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RARITY_BUCKETS = 65_536
+WORD_BUCKETS = 2**18
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -29,3 +30,18 @@ def rare_first_ranks(texts: DataFrame, column: str) -> Column:
     counts = dict(hashed.groupBy("bucket").count().collect())
     ranks = {bucket: rank for rank, bucket in enumerate(sorted(range(RARITY_BUCKETS), key=lambda b: (counts.get(b, 0), b)))}
     return F.split(F.lit(",".join(str(ranks[b] - RARITY_BUCKETS // 2) for b in range(RARITY_BUCKETS))), ",").cast("array<long>")
+
+
+def frequency_classes(texts: DataFrame, column: str) -> Callable[[Column], Column]:
+    """Gives the class, 0 to 90, of a word by its 64-bit hash: how frequent its hash bucket is in all of ``texts``.
+
+    Classes follow the logarithm of the count. One character for each of
+    ``WORD_BUCKETS`` buckets, a fixed number, comes to the driver.
+    """
+    words = texts.select(F.explode(F.split(F.col(column), r"[\x20\x09-\x0D]+")).alias("word"))
+    counted = words.select(F.xxhash64("word").bitwiseAND(WORD_BUCKETS - 1).alias("bucket")).groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
+    every = counted.union(texts.sparkSession.range(WORD_BUCKETS).select("id", F.lit(0).cast("long"))).groupBy("bucket").agg(F.sum("n").alias("n"))
+    letter = F.char(33 + F.least(F.lit(90), F.floor(2.2 * F.log2(F.greatest("n", F.lit(1))))))
+    rows = every.groupBy(F.shiftright("bucket", 10).alias("part")).agg(F.array_sort(F.collect_list(F.struct("bucket", letter.alias("letter")))).alias("found"))
+    table = "".join(row.letters for row in rows.select("part", F.array_join("found.letter", "").alias("letters")).orderBy("part").collect())
+    return lambda hashed: F.ascii(F.substring(F.lit(table.encode()), hashed.bitwiseAND(WORD_BUCKETS - 1).cast("int") + 1, 1).cast("string")) - 33

@@ -6,12 +6,15 @@ similar must share one of their first words when all sets are ordered alike, and
 rare words come first, so few lines meet (prefix filter). Lines that meet are
 compared by size (length filter), by the words left from the shared one on
 (positional filter) and by a 64-bit sketch of their words that bounds how many
-they can share (bitmap filter). Only what passes is compared word by word.
+they can share (bitmap filter). That says little of long lines, so these take
+longer prefixes, of which they must share several words. Only what passes is
+compared word by word.
 
 Boilerplate with small changes makes large groups of similar lines. They don't
 become pairs of all with all: where more than ``CROWD`` lines share a first word,
-each is first compared with the earliest of them, and only lines that this
-doesn't remove meet all earlier ones.
+each is first compared with the earliest of them. Of all lines that it meets so,
+each is compared word by word with the most alike. Only lines that this doesn't
+remove are compared with all others.
 
 Defined cases: a null text has no lines; lines without a word are no duplicates
 and stay; rows equal in key and text are one document; rows that share a key but
@@ -21,32 +24,34 @@ empty table gives no rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadsync.llm.columns import once, rare_first_ranks, words_of
+from leadsync.llm.columns import frequency_classes, once, words_of
 from leadsync.session import fresh_dir
 
 CROWD = 32
+LONG_LINE = 40
 _SPACES = " \t\n\x0b\f\r"
 
 
-def _prefixes(lines: DataFrame, ranks: Column, similarity: float) -> DataFrame:
+def _prefixes(lines: DataFrame, frequency: Callable[[Column], Column], similarity: float) -> DataFrame:
     """Each line's first words: ``at, size, bits, prefix``.
 
-    A word is its 64-bit hash with the bucket's 16 bits replaced by the bucket's
-    rank and put first, so that plain order is rare words first.
+    A word is 56 bits of its hash behind its frequency class, so that plain
+    order is rare words first.
     """
     hashes = F.array_distinct(F.transform(F.split("line", r"[\x20\x09-\x0D]+"), lambda w: F.xxhash64(w)))
 
     def ranked(h: Column) -> Column:
-        rank = F.coalesce(F.get(ranks, h.bitwiseAND(65_535).cast("int")), F.lit(0))
-        return F.shiftleft(rank, 48).bitwiseOR(F.shiftrightunsigned(h, 16))
+        return F.shiftleft(frequency(h).cast("long"), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
 
     ordered = lines.select("at", F.sort_array(F.transform(hashes, ranked)).alias("words"))
     size = F.size("words")
     bits = F.aggregate("words", F.lit(0).cast("long"), lambda seen, w: seen.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))))
-    prefix = F.slice("words", F.lit(1), (size - F.ceil(size * similarity - 1e-9) + 1).cast("int"))
+    prefix = F.slice("words", F.lit(1), (size - F.ceil(size * similarity - 1e-9) + _shared_words(size)).cast("int"))
     return ordered.select("at", size.alias("size"), bits.alias("bits"), prefix.alias("prefix"))
 
 
@@ -56,10 +61,20 @@ def _can_match(similarity: float) -> Column:
     left = F.least(F.col("x_size") - F.col("x_place"), F.col("size") - F.col("place"))
     needed = similarity / (1 + similarity) * both - 1e-9
     # words that only one line has flip a bit each, so at least as many words differ as bits do
-    common = (both - F.bit_count(F.col("bits").bitwiseXOR(F.col("x_bits")))) / 2
+    common = (both - _unlike()) / 2
     return (least >= similarity * most - 1e-9) & (left + F.least("x_place", "place") >= needed) & (common >= needed)
 
 
+def _shared_words(size: Column) -> Column:
+    """How many of their first words similar lines of this size share: each more makes the prefixes one longer."""
+    return F.floor(size / LONG_LINE) + 1
+
+
+def _unlike() -> Column:
+    """How many words at least only one of the lines x and y has."""
+    return F.bit_count(F.col("bits").bitwiseXOR(F.col("x_bits")))
+
+
 def _as_x(words: DataFrame, *more: str) -> DataFrame:
     """The same rows as the earlier line of a pair."""
     return words.select("word", F.col("at").alias("x"), *(F.col(c).alias(f"x_{c}") for c in ("place", "size", "bits")), *more)
@@ -86,7 +101,7 @@ def repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
 
     def similar(pairs: DataFrame, name: str) -> DataFrame:
         """``at`` of those pairs ``x``, ``at`` whose whole sets reach the similarity."""
-        pairs = kept(pairs.select("x", "at").distinct(), f"{name}-pairs")
+        pairs = kept(pairs.select("x", "at"), f"{name}-pairs")
         compared = pairs.select("at").union(pairs.select("x")).distinct()
         texts = kept(lines.join(compared, "at", "left_semi").dropDuplicates(["at"]), f"{name}-texts")
         both = pairs.join(texts, "at").join(texts.select(F.col("at").alias("x"), F.col("line").alias("x_line")), "x")
@@ -99,20 +114,24 @@ def repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
         return kept(both.where(once(words, alike)).select("at").distinct(), name)
 
     # an outer join, as Spark would move an anti-join before the cut to prefixes and shuffle whole lines
-    marked = _prefixes(lines, rare_first_ranks(lines, "line"), similarity).join(copies.select("at", F.lit(True).alias("copy")), "at", "left")
+    marked = _prefixes(lines, frequency_classes(lines, "line"), similarity).join(copies.select("at", F.lit(True).alias("copy")), "at", "left")
     prefixes = kept(marked.where("copy IS NULL").drop("copy"), "prefixes")
-    # the words are dealt out once, for their counts and both lines of a pair, and all that comes of them is written together
-    words = prefixes.select("at", "size", "bits", F.posexplode("prefix").alias("place", "word")).repartition("word")
+    # the words are dealt out once, for their counts and both lines of a pair: the filter is one that Spark would add to some uses
+    words = prefixes.select("at", "size", "bits", F.posexplode("prefix").alias("place", "word"))
+    words = words.where(" AND ".join(f"{c} IS NOT NULL" for c in words.columns)).repartition("word")
     counts = words.groupBy("word").agg(F.min(F.struct("at", "place", "size", "bits")).alias("x"), F.count(F.lit(1)).alias("n")).where("n > 1")
     few = words.join(counts.where(F.col("n") <= CROWD).select("word", F.col("x").alias("earliest")), "word").where("earliest.at < at")
-    pairs = few.join(_as_x(words), "word").where("x < at").where(_can_match(similarity)).select("x", "at")
+    pairs = few.join(_as_x(words), "word").where("x < at").where(_can_match(similarity)).select("x", "at", _unlike().alias("unlike"), F.least("size", "x_size").alias("least_size"))
     earliest = counts.where(F.col("n") > CROWD).select("word", F.col("x.at").alias("x"), *(F.col(f"x.{c}").alias(f"x_{c}") for c in ("place", "size", "bits")))
     met = kept(words.join(earliest, "word").unionByName(pairs, allowMissingColumns=True), "met")
-    crowded = met.where("word IS NOT NULL")
-    near = similar(met.where("word IS NULL").select("x", "at").union(crowded.where("x < at").where(_can_match(similarity)).select("x", "at")), "near")
-
-    left = crowded.where("x < at").select("word", "at", "place", "size", "bits", F.col("x").alias("tried")).join(near, "at", "left_anti")
-    rest = left.join(_as_x(crowded), "word").where("x < at AND x <> tried").where(_can_match(similarity))
+    crowded, pairs = met.where("word IS NOT NULL"), met.where("word IS NULL").select("x", "at", "unlike", "least_size")
+    first = crowded.where("x < at").where(_can_match(similarity)).select("x", "at", _unlike().alias("unlike"))
+    near = similar(pairs.drop("least_size").union(first).groupBy("at").agg(F.min_by("x", "unlike").alias("x")), "near")
+
+    left = crowded.where("x < at").select("word", "at", "place", "size", "bits").join(near, "at", "left_anti")
+    rest = left.join(_as_x(crowded), "word").where("x < at").where(_can_match(similarity)).select("x", "at", F.least("size", "x_size").alias("least_size"))
+    shared = rest.unionByName(pairs.drop("unlike").join(near, "at", "left_anti")).groupBy("x", "at", "least_size").agg(F.count(F.lit(1)).alias("n"))
+    rest = shared.where(F.col("n") >= _shared_words(F.col("least_size")))
     removed = copies.union(near).union(similar(rest, "rest")).distinct()
     return removed.select(F.when(F.col("at.key") != -(2**63), F.col("at.key")).alias("doc_key"), F.col("at.hash").alias("doc_hash"), F.col("at.no").alias("line_no"))
 
