@@ -91,14 +91,18 @@ def measure_texts(docs: DataFrame, *, key: str = "doc_id", text: str = "text", h
     return rows.mapInArrow(measured, "doc_key long, doc_hash long, doc_host string, " + ", ".join(f"{m} long" for m in MEASURES))
 
 
-def beta_prior(mean: float, variance: float) -> tuple[float, float]:
-    """Beta parameters with this mean and variance of host rates (method of moments).
-
-    Hosts that hardly differ give a strong prior, at most 1,000 documents' worth;
-    hosts that differ as much as they can give a weak one, at least one document's.
+def beta_prior(mean: float, variance: float, chance: float) -> tuple[float, float]:
+    """Beta parameters of the hosts' own rates, from the mean and variance of the measured ones.
+
+    ``chance`` is the mean of 1/n over hosts of n documents. Equal hosts measure
+    differently by chance, the more so the smaller they are; only the variance
+    beyond that tells how much hosts differ. Hosts that don't differ beyond
+    chance give a strong prior, at most 1,000 documents' worth; hosts that differ
+    as much as they can give a weak one, at least one document's.
     """
     mean = min(max(mean, 0.001), 0.999)
-    weight = min(max(mean * (1 - mean) / variance - 1 if variance else 1000.0, 1.0), 1000.0)
+    differing = (variance / (mean * (1 - mean)) - chance) / (1 - chance) if chance < 1 else 0.0
+    weight = min(max(1 / differing - 1, 1.0), 1000.0) if differing > 0 else 1000.0
     return mean * weight, (1 - mean) * weight
 
 
@@ -120,8 +124,7 @@ def judge_documents(docs: DataFrame, rules: HostRules = HostRules(), *, key: str
 
     hosts = judged.where("doc_host IS NOT NULL").groupBy("doc_host").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("rule_failed").cast("long")).alias("failed"))
     rate = F.col("failed") / F.col("n")
-    spread = hosts.agg(F.avg(rate), F.var_pop(rate)).first()
-    a, b = beta_prior(spread[0] or 0.0, spread[1] or 0.0)
+    a, b = beta_prior(*(x or 0.0 for x in hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("n"))).first()))
     rates = hosts.select("doc_host", ((F.col("failed") + a) / (F.col("n") + a + b)).alias("host_rate"))
     verdict = ~F.col("base_failed") & (F.coalesce(F.col("host_rate"), F.lit(0.0)) <= rules.max_host_rate)
     return judged.join(rates, "doc_host", "left").withColumn("kept", verdict)

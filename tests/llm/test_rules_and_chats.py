@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 from hypothesis import given, settings
@@ -42,6 +43,24 @@ def test_bad_hosts_take_their_documents_along(docs_of):
     assert host_rules.judge_documents(docs_of(rows, hosts).limit(0)).count() == 0
 
 
+def test_small_equal_hosts_are_not_rejected_by_chance(docs_of):
+    random.seed(5)
+    good = " ".join(f"word{i}" for i in range(20))
+    # made-up hosts of 1 to 3 documents, each of which fails with the same chance
+    hosts = [f"h{i}" for i in range(400) for _ in range(1 + i % 3)]
+    rows = [(i, random.choice([good, good, "short"])) for i in range(len(hosts))]
+    judged = host_rules.judge_documents(docs_of(rows, hosts)).collect()
+    assert all(r.kept != r.base_failed for r in judged)
+    failed, counts = Counter(h for h, (_, t) in zip(hosts, rows, strict=True) if t == "short"), Counter(hosts)
+    rates = [failed[h] / n for h, n in counts.items()]
+    mean = sum(rates) / len(rates)
+    a, b = host_rules.beta_prior(mean, sum((r - mean) ** 2 for r in rates) / len(rates), sum(1 / n for n in counts.values()) / len(rates))
+    assert a + b > 20
+    for r in judged:
+        host = hosts[r.doc_key]
+        assert abs(r.host_rate - (failed[host] + a) / (counts[host] + a + b)) < 1e-9
+
+
 def test_snapshots_collapse_into_the_longest(spark):
     # made-up turns: 1 and 2 are snapshots of 3, 4 equals 3, 5 shares its first turn only, 6 is 1 in another role
     talk = [("user", "hi"), ("assistant", "hello"), ("user", None)]
