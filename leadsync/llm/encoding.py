@@ -1,9 +1,10 @@
 """Tokenisation of many texts with a word cache.
 
-Byte-pair encoders never merge across the start of a run of white space, so a
-text's ids are those of its pieces (white space, then a word) in a row. Words
-repeat far more often than texts: each distinct piece goes through the
-tokenizer once and its ids are then gathered with numpy.
+Byte-pair encoders never merge across the start of a run of white space, nor
+across a single space before a word, so a text's ids are those of its pieces
+(white space, then a word) in a row. Words repeat far more often than texts: each
+distinct piece goes through the tokenizer once and its ids are then gathered with
+numpy.
 """
 
 from __future__ import annotations
@@ -22,6 +23,15 @@ _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _TEXT_CHARS_AT_ONCE = 2_000_000
 
 
+def _pieces(text: str) -> list[str]:
+    """The text's pieces as cache keys: a word stands for itself after a space, any other piece follows a space."""
+    if "  " in text:
+        return [p[1:] if p[0] == " " and " " not in p[1:] else " " + p for p in _PIECE.findall(text)]
+    words = text.split(" ")
+    words[0] = " " + words[0]
+    return words
+
+
 class CachedEncoder:
     """Encodes texts with a ``tokenizers`` file, keeping the ids of up to ``max_words`` pieces.
 
@@ -42,7 +52,8 @@ class CachedEncoder:
         self._starts = array("q", [0])
 
     def _add(self, words: list[str]) -> None:
-        for word, found in zip(words, self._tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
+        pieces = [word[1:] if word[:1] == " " else " " + word for word in words]
+        for word, found in zip(words, self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False), strict=True):
             self._slot[word] = len(self._slot)
             self._ids.extend(found.ids)
             self._starts.append(len(self._ids))
@@ -51,7 +62,7 @@ class CachedEncoder:
         """All ids in a row (uint32) and each text's number of ids."""
         if len(self._slot) > self._max_words:
             self._clear()
-        pieces = [_PIECE.findall(text) for text in texts]
+        pieces = [_pieces(text) for text in texts]
         flat = list(chain.from_iterable(pieces))
         slots = np.fromiter(map(self._slot.get, flat, repeat(-1)), np.int64, len(flat))
         missing = np.flatnonzero(slots < 0).tolist()

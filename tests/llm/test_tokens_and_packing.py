@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -101,3 +102,14 @@ def test_packed_pieces_cover_every_text(docs_of):
             end += r.length
         assert end <= 512
     assert sum(r.length for r in got) == sum(map(len, want))
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_cached_ids_equal_the_tokenizers(name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    encoder, tokenizer = CachedEncoder(path), Tokenizer.from_file(path)
+    random.seed(2)
+    parts = [" ", " ", "  ", "   ", "\n", "\t", "\n\n", " ", " ", "a", "the", "Word", "é", "'s", "12", "...", "日本", "́"]
+    texts = ["", " ", "  ", "a ", " a", *("".join(random.choices(parts, k=random.randrange(1, 12))) for _ in range(4_000))]
+    ids, lengths = encoder.encode(texts)
+    assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
