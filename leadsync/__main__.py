@@ -3,11 +3,14 @@
     python -m leadsync report  --tables DIR --out DIR [--as-of T] [--days-back N]
     python -m leadsync upsert  --tables DIR --store DIR [--seed PATH] [--as-of T] [--scope window|all]
     python -m leadsync replay  --tables DIR --store DIR --first DAY --last DAY [--seed PATH]
+    python -m leadsync sync    --config FILE [--as-of T]
     python -m leadsync export  --store DIR --out DIR
 
 ``--tables`` holds one ``{name}.parquet`` per table; ``--store`` is the
 report's snapshot folder (shared by all executors on a cluster); ``--seed`` is
-the report table the store starts from (default: the tables' report). The
+the report table the store starts from (default: the tables' report). ``sync``
+keeps several reports up to date, from databases or files, as a JSON file says
+(see ``leadsync.sync_file``). The
 session is the one ``spark-submit`` provides, or a local one.
 """
 
@@ -17,16 +20,18 @@ import argparse
 import datetime as dt
 import json
 import sys
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from leadsync.config import ReportRules
 from leadsync.plans.report import lead_report
-from leadsync.plans.sync import replay_days, run_upsert
+from leadsync.plans.sync import replay_days, run_upsert, sync_reports
 from leadsync.session import RUNTIME_CONF
 from leadsync.sources.headers import write_report_export
 from leadsync.sources.report_store import ReportStore
 from leadsync.sources.tables import ParquetTables
+from leadsync.sync_file import tables_of, targets_of
 
 
 def _session() -> SparkSession:
@@ -63,6 +68,9 @@ def main(argv: list[str] | None = None) -> int:
     sub.choices["upsert"].add_argument("--scope", choices=["window", "all"])
     sub.choices["replay"].add_argument("--first", required=True, type=dt.date.fromisoformat)
     sub.choices["replay"].add_argument("--last", required=True, type=dt.date.fromisoformat)
+    sync = sub.add_parser("sync")
+    sync.add_argument("--config", required=True, type=Path)
+    sync.add_argument("--as-of", dest="as_of", type=dt.datetime.fromisoformat)
     export = sub.add_parser("export")
     export.add_argument("--store", required=True)
     export.add_argument("--out", required=True)
@@ -72,6 +80,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "export":
         write_report_export(ReportStore(spark, args.store).read(), args.out)
         return 0
+    if args.command == "sync":
+        config = json.loads(args.config.read_text())
+        for row in sync_reports(spark, tables_of(spark, config), targets_of(spark, config, args.as_of)).collect():
+            print(json.dumps(row.asDict()))
+        return 0
     tables = ParquetTables(spark, args.tables)
     rules = _rules(args)
     if args.command == "report":

@@ -88,6 +88,20 @@ class FrameTables(Tables):
         return self.fallback.table(name)
 
 
+@dataclass
+class SplitTables(Tables):
+    """Tables that lie in several places: each table's own source, and one for all others."""
+
+    sources: dict[str, Tables]
+    fallback: Tables | None = None
+
+    def table(self, name: str) -> DataFrame:
+        source = self.sources.get(name, self.fallback)
+        if source is None:
+            raise KeyError(name)
+        return source.table(name)
+
+
 @dataclass
 class JdbcSlice:
     """How to split a JDBC read: a numeric column and its value range."""

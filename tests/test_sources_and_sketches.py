@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import math
+import json
 import os
 import tempfile
 
@@ -16,8 +17,12 @@ from leadsync import catalog
 from leadsync.plans import summaries
 from leadsync.schemas import LEADS, REPORT_HEADERS
 from leadsync.sources.headers import read_report_export, unique_headers, write_report_export
+from leadsync.__main__ import main
+from leadsync.config import ReportRules
+from leadsync.plans.report import lead_report
+from leadsync.sync_file import tables_of
 from leadsync.sources.tables import JdbcSlice, JdbcTables, ParquetTables, SchemaMismatch
-from tests.conftest import rows_of_duck, rows_of_spark
+from tests.conftest import rows_of_duck, rows_of_spark, with_lead_report
 
 
 def test_missing_or_mistyped_column_is_an_error(spark, sf001):
@@ -43,6 +48,25 @@ def test_jdbc_tables_read_in_slices(spark, sf001):
     assert rows_of_spark(got) == rows_of_spark(leads)
 
 
+def test_sync_file_reads_databases_and_files(spark, sf001, tmp_path, capsys, monkeypatch):
+    url = f"jdbc:derby:memory:sync{os.getpid()}"
+    files = ParquetTables(spark, sf001)
+    for name in ("leads", "agents"):
+        files[name].write.format("jdbc").option("url", f"{url};create=true").option("dbtable", name).mode("overwrite").save()
+    monkeypatch.setenv("DIALER_USER", "app")
+    dialer = {"url": url, "properties": {"user": "env:DIALER_USER"}, "tables": {"leads": {"slice": {"column": "lead_pk", "lower": 0, "upper": 50_000_000, "partitions": 2}}, "agents": {"name": "agents"}}}
+    targets = [{"name": "main", "store": f"{tmp_path}/main", "seed": files.path("report")}, {"name": "new", "store": f"{tmp_path}/new", "campaign": 19, "client": 12}, {"name": "none", "store": f"{tmp_path}/none", "campaign": 99}]
+    config = tmp_path / "sync.json"
+    config.write_text(json.dumps({"tables": sf001, "databases": [dialer], "targets": targets}))
+    assert main(["sync", "--config", str(config), "--as-of", "2025-06-30T12:00"]) == 0
+    shown = [json.loads(line) for line in capsys.readouterr().out.splitlines() if line.startswith("{")]
+    assert [(r["target"], r["skipped"]) for r in shown] == [("main", False), ("new", False), ("none", True)]
+    for row, rules in zip(shown, (ReportRules(), ReportRules(campaign=19, client=12)), strict=False):
+        assert row["updated_rows"] + row["appended_rows"] >= lead_report(files, rules).count() > 0
+    with pytest.raises(ValueError, match="two databases"):
+        tables_of(spark, {"databases": [dialer, dialer]})
+
+
 @pytest.mark.parametrize(
     "headers, expected",
     [
@@ -133,4 +157,4 @@ def test_quantiles_rank_error(spark, sf001, duck001):
 
 def test_report_counts_from_other_summaries(spark, sf001, duck001):
     got = catalog.weekly_recruitment_summary(spark, sf001)
-    assert rows_of_spark(got) == rows_of_duck(duck001, summaries.WEEKLY_RECRUITMENT_SUMMARY_SQL)
+    assert rows_of_spark(got) == rows_of_duck(with_lead_report(duck001, catalog.lead_report(spark, sf001)), summaries.WEEKLY_RECRUITMENT_SUMMARY_SQL)
