@@ -13,7 +13,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from itertools import chain, repeat
+from itertools import accumulate, chain, repeat
 
 import numpy as np
 
@@ -53,10 +53,10 @@ class CachedEncoder:
 
     def _add(self, words: list[str]) -> None:
         pieces = [word[1:] if word[:1] == " " else " " + word for word in words]
-        for word, found in zip(words, self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False), strict=True):
-            self._slot[word] = len(self._slot)
-            self._ids.extend(found.ids)
-            self._starts.append(len(self._ids))
+        found = [encoded.ids for encoded in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        self._slot.update(zip(words, range(len(self._slot), len(self._slot) + len(words)), strict=True))
+        self._starts.extend(accumulate(map(len, found), initial=self._starts.pop()))
+        self._ids.extend(chain.from_iterable(found))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row (uint32) and each text's number of ids."""
