@@ -96,6 +96,12 @@ def lead_reports(spark: SparkSession, tables: Tables, runs: dict[str, ReportRule
         alike.setdefault(common, {})[name] = rules
     found = {}
     for group in alike.values():
+        if len(group) == 1:
+            # a run by itself has nothing to share
+            name, rules = next(iter(group.items()))
+            report = written(lead_report(tables, rules), "lead-report")
+            found[name] = report, report.count()
+            continue
         reports, folder = lead_reports_for_runs(tables, span_rows(tables, list(group.values())), group), fresh_dir(spark, "lead-reports")
         # one folder per run: each reads its own rows only
         reports.write.partitionBy("run").parquet(folder)
