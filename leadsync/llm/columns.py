@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 RARITY_BUCKETS = 65_536
 WORD_BUCKETS = 2**18
+FILTER_BITS = 2**23
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -45,3 +46,23 @@ def frequency_classes(texts: DataFrame, column: str) -> Callable[[Column], Colum
     rows = every.groupBy(F.shiftright("bucket", 10).alias("part")).agg(F.array_sort(F.collect_list(F.struct("bucket", letter.alias("letter")))).alias("found"))
     table = "".join(row.letters for row in rows.select("part", F.array_join("found.letter", "").alias("letters")).orderBy("part").collect())
     return lambda hashed: F.ascii(F.substring(F.lit(table.encode()), hashed.bitwiseAND(WORD_BUCKETS - 1).cast("int") + 1, 1).cast("string")) - 33
+
+
+def possible_values(rows: DataFrame, column: str) -> Callable[[Column], Column]:
+    """Tells whether a value may be one of ``column`` of ``rows``: true for all that are, false for most others.
+
+    Put before a join with ``rows``, it keeps most rows without a partner out of
+    the shuffle. One bit for each of ``FILTER_BITS`` hashes, a fixed number, comes
+    to the driver; over many millions of values it lets more others through.
+    """
+    one = F.lit(1).cast("long")
+    bits = rows.select(F.xxhash64(column).bitwiseAND(FILTER_BITS - 1).alias("bit"))
+    words = bits.groupBy(F.shiftright("bit", 6).alias("at")).agg(F.bit_or(F.call_function("shiftleft", one, F.col("bit").bitwiseAND(63).cast("int"))).alias("set"))
+    found = dict(words.collect())
+    table = F.split(F.lit(",".join(str(found.get(i, 0)) for i in range(FILTER_BITS // 64))), ",").cast("array<long>")
+
+    def may_be(value: Column) -> Column:
+        bit = F.xxhash64(value).bitwiseAND(FILTER_BITS - 1)
+        return F.getbit(F.get(table, F.shiftright(bit, 6).cast("int")), bit.bitwiseAND(63).cast("int")) == 1
+
+    return may_be

@@ -29,7 +29,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadsync.llm.columns import frequency_classes, once, words_of
+from leadsync.llm.columns import frequency_classes, once, possible_values, words_of
 from leadsync.session import fresh_dir
 
 CROWD = 32
@@ -102,8 +102,9 @@ def repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     def similar(pairs: DataFrame, name: str) -> DataFrame:
         """``at`` of those pairs ``x``, ``at`` whose whole sets reach the similarity."""
         pairs = kept(pairs.select("x", "at"), f"{name}-pairs")
-        compared = pairs.select("at").union(pairs.select("x")).distinct()
-        texts = kept(lines.join(compared, "at", "left_semi").dropDuplicates(["at"]), f"{name}-texts")
+        compared = kept(pairs.select("at").union(pairs.select("x")).distinct(), f"{name}-compared")
+        likely = lines.where(possible_values(compared, "at")(F.col("at")))
+        texts = kept(likely.join(compared, "at", "left_semi").dropDuplicates(["at"]), f"{name}-texts")
         both = pairs.join(texts, "at").join(texts.select(F.col("at").alias("x"), F.col("line").alias("x_line")), "x")
 
         def alike(words: Column) -> Column:

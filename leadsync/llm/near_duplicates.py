@@ -32,6 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadsync.llm.columns import possible_values
 from leadsync.llm.components import components
 from leadsync.session import fresh_dir
 
@@ -152,9 +153,10 @@ def similar_texts(docs: DataFrame, *, key: str = "doc_id", text: str = "text", s
     members = kept(placed.drop("n_bytes").join(shared, ["tree", "node"]), "members")
 
     met = members.groupBy("text_id").agg(F.collect_list(F.struct("tree", "node", "blocks")).alias("places")).join(distinct.select("text_id", "nodes"), "text_id")
-    # a table of its own, which Spark sends to the texts while it is small, so that only texts that meet are shuffled
     meeting = kept(members.select("text_id").distinct(), "meeting")
-    candidates = texts.select("text_id", "doc_text").join(meeting, "text_id", "left_semi").dropDuplicates(["text_id"])
+    # most texts that meet no other stay out of the shuffle
+    likely = texts.select("text_id", "doc_text").where(possible_values(meeting, "text_id")(F.col("text_id")))
+    candidates = likely.join(meeting, "text_id", "left_semi").dropDuplicates(["text_id"])
     dealt = candidates.join(met, "text_id").select("text_id", "doc_text", "nodes", F.explode("places").alias("at"))
     block = F.pmod(F.xxhash64("text_id"), F.col("at.blocks")).cast("int")
     paired = dealt.select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("at.blocks") - 1)).alias("other"))
