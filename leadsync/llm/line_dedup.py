@@ -1,20 +1,18 @@
 """Near-duplicate line removal: an exact set-similarity join of all lines.
 
 A line is the set of its words. It goes if an earlier line (by document key,
-then place) has a Jaccard index of ``similarity`` or more with it. Two sets that
-similar must share one of their first words when all sets are ordered alike, and
-rare words come first, so few lines meet (prefix filter). Lines that meet are
-compared by size (length filter), by the words left from the shared one on
-(positional filter) and by a 64-bit sketch of their words that bounds how many
-they can share (bitmap filter). That says little of long lines, so these take
-longer prefixes, of which they must share several words. Only what passes is
-compared word by word.
+then place) has a Jaccard index of ``similarity`` or more with it. All sets are
+ordered alike, rare words first. Two sets that similar differ in few words, and
+each of these parts at most one pair of neighbours among the words that both
+have. So some two neighbours among the first words are neighbours in both sets
+(prefix filter on word pairs), and few other lines share such a pair. Lines that
+meet are compared by size (length filter) and by the words left from the shared
+pair on (positional filter), and what passes is compared word by word.
 
 Boilerplate with small changes makes large groups of similar lines. They don't
-become pairs of all with all: where more than ``CROWD`` lines share a first word,
-each is first compared with the earliest of them. Of all lines that it meets so,
-each is compared word by word with the most alike. Only lines that this doesn't
-remove are compared with all others.
+become pairs of all with all: each line is first compared with one line only, of
+the earliest lines of its word pairs the one that it meets most often. Only lines
+that this doesn't remove are compared with all others that they meet.
 
 Defined cases: a null text has no lines; lines without a word are no duplicates
 and stay; rows equal in key and text are one document; rows that share a key but
@@ -32,56 +30,44 @@ from pyspark.sql import functions as F
 from leadsync.llm.columns import frequency_classes, once, possible_values, words_of
 from leadsync.session import fresh_dir
 
-CROWD = 32
-LONG_LINE = 40
 _SPACES = " \t\n\x0b\f\r"
 
 
-def _prefixes(lines: DataFrame, frequency: Callable[[Column], Column], similarity: float) -> DataFrame:
-    """Each line's first words: ``at, size, bits, prefix``.
+def _first_pairs(lines: DataFrame, frequency: Callable[[Column], Column], similarity: float) -> DataFrame:
+    """``at`` and ``size`` of each line with the hashes ``pairs`` of its first neighbouring words.
 
     A word is 56 bits of its hash behind its frequency class, so that plain
-    order is rare words first.
+    order is rare words first. A line of one word has that word for a pair.
     """
     hashes = F.array_distinct(F.transform(F.split("line", r"[\x20\x09-\x0D]+"), lambda w: F.xxhash64(w)))
 
     def ranked(h: Column) -> Column:
         return F.shiftleft(frequency(h).cast("long"), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
 
-    ordered = lines.select("at", F.sort_array(F.transform(hashes, ranked)).alias("words"))
     size = F.size("words")
-    bits = F.aggregate("words", F.lit(0).cast("long"), lambda seen, w: seen.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))))
-    prefix = F.slice("words", F.lit(1), (size - F.ceil(size * similarity - 1e-9) + _shared_words(size)).cast("int"))
-    return ordered.select("at", size.alias("size"), bits.alias("bits"), prefix.alias("prefix"))
+    # at most `own` words are missing in a similar line; then at most `differing` stand in one line only
+    own = F.floor(size * (1 - similarity) + 1e-9)
+    differing = F.floor((size - own) * (1 - similarity) / similarity + 1e-9)
+    n = (own + differing + 1).cast("int")
+    pairs = F.zip_with(F.slice("words", F.lit(1), n), F.slice("words", F.lit(2), n), lambda a, b: F.xxhash64(a, b))
+    return lines.select("at", F.sort_array(F.transform(hashes, ranked)).alias("words")).select("at", size.alias("size"), pairs.alias("pairs"))
 
 
 def _can_match(similarity: float) -> Column:
-    """Length, positional and bitmap filter for lines x and y that share a word of their prefixes."""
-    least, most, both = F.least("x_size", "size"), F.greatest("x_size", "size"), F.col("x_size") + F.col("size")
+    """Length and positional filter for lines x and y that share a pair of words."""
     left = F.least(F.col("x_size") - F.col("x_place"), F.col("size") - F.col("place"))
-    needed = similarity / (1 + similarity) * both - 1e-9
-    # words that only one line has flip a bit each, so at least as many words differ as bits do
-    common = (both - _unlike()) / 2
-    return (least >= similarity * most - 1e-9) & (left + F.least("x_place", "place") >= needed) & (common >= needed)
-
-
-def _shared_words(size: Column) -> Column:
-    """How many of their first words similar lines of this size share: each more makes the prefixes one longer."""
-    return F.floor(size / LONG_LINE) + 1
-
-
-def _unlike() -> Column:
-    """How many words at least only one of the lines x and y has."""
-    return F.bit_count(F.col("bits").bitwiseXOR(F.col("x_bits")))
-
-
-def _as_x(words: DataFrame, *more: str) -> DataFrame:
-    """The same rows as the earlier line of a pair."""
-    return words.select("word", F.col("at").alias("x"), *(F.col(c).alias(f"x_{c}") for c in ("place", "size", "bits")), *more)
+    needed = similarity / (1 + similarity) * (F.col("x_size") + F.col("size")) - 1e-9
+    alike = F.least("x_size", "size") >= similarity * F.greatest("x_size", "size") - 1e-9
+    return alike & (left + F.least("x_place", "place") >= needed)
 
 
 def repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
-    """``doc_key``, ``doc_hash`` (of the text) and ``line_no`` of every line to remove."""
+    """``doc_key``, ``doc_hash`` (of the text) and ``line_no`` of every line to remove.
+
+    ``similarity`` must be over 2/3: below that, similar lines needn't share neighbours.
+    """
+    if similarity <= 2 / 3:
+        raise ValueError("similarity must be over 2/3")
     spark = docs.sparkSession
     folder = fresh_dir(spark, "line-dedup")
 
@@ -114,25 +100,20 @@ def repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
         words = F.struct(*(F.array_distinct(words_of(F.col(c))).alias(side) for c, side in (("line", "a"), ("x_line", "b"))))
         return kept(both.where(once(words, alike)).select("at").distinct(), name)
 
-    # an outer join, as Spark would move an anti-join before the cut to prefixes and shuffle whole lines
-    marked = _prefixes(lines, frequency_classes(lines, "line"), similarity).join(copies.select("at", F.lit(True).alias("copy")), "at", "left")
-    prefixes = kept(marked.where("copy IS NULL").drop("copy"), "prefixes")
-    # the words are dealt out once, for their counts and both lines of a pair: the filter is one that Spark would add to some uses
-    words = prefixes.select("at", "size", "bits", F.posexplode("prefix").alias("place", "word"))
-    words = words.where(" AND ".join(f"{c} IS NOT NULL" for c in words.columns)).repartition("word")
-    counts = words.groupBy("word").agg(F.min(F.struct("at", "place", "size", "bits")).alias("x"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    few = words.join(counts.where(F.col("n") <= CROWD).select("word", F.col("x").alias("earliest")), "word").where("earliest.at < at")
-    pairs = few.join(_as_x(words), "word").where("x < at").where(_can_match(similarity)).select("x", "at", _unlike().alias("unlike"), F.least("size", "x_size").alias("least_size"))
-    earliest = counts.where(F.col("n") > CROWD).select("word", F.col("x.at").alias("x"), *(F.col(f"x.{c}").alias(f"x_{c}") for c in ("place", "size", "bits")))
-    met = kept(words.join(earliest, "word").unionByName(pairs, allowMissingColumns=True), "met")
-    crowded, pairs = met.where("word IS NOT NULL"), met.where("word IS NULL").select("x", "at", "unlike", "least_size")
-    first = crowded.where("x < at").where(_can_match(similarity)).select("x", "at", _unlike().alias("unlike"))
-    near = similar(pairs.drop("least_size").union(first).groupBy("at").agg(F.min_by("x", "unlike").alias("x")), "near")
-
-    left = crowded.where("x < at").select("word", "at", "place", "size", "bits").join(near, "at", "left_anti")
-    rest = left.join(_as_x(crowded), "word").where("x < at").where(_can_match(similarity)).select("x", "at", F.least("size", "x_size").alias("least_size"))
-    shared = rest.unionByName(pairs.drop("unlike").join(near, "at", "left_anti")).groupBy("x", "at", "least_size").agg(F.count(F.lit(1)).alias("n"))
-    rest = shared.where(F.col("n") >= _shared_words(F.col("least_size")))
+    frequency, copied = frequency_classes(lines, "line"), possible_values(copies, "at")(F.col("at"))
+    # an outer join, as Spark would move an anti-join before the cut to first words and shuffle whole lines
+    unsure = _first_pairs(lines.where(copied), frequency, similarity).join(copies.select("at", F.lit(True).alias("copy")), "at", "left")
+    firsts = _first_pairs(lines.where(~copied), frequency, similarity).union(unsure.where("copy IS NULL").drop("copy"))
+    # dealt out once, for the counts and for the lines: the filter is one that Spark would add to one of these uses
+    dealt = firsts.select("at", "size", F.posexplode("pairs").alias("place", "pair")).where("pair IS NOT NULL").repartition("pair")
+    shared = dealt.groupBy("pair").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("pair")
+    met = kept(dealt.join(shared, "pair"), "met")
+
+    as_x = met.select("pair", F.col("at").alias("x"), F.col("size").alias("x_size"), F.col("place").alias("x_place"))
+    earliest = met.groupBy("pair").agg(F.min(F.struct("at", "size", "place")).alias("x")).select("pair", F.col("x.at").alias("x"), F.col("x.size").alias("x_size"), F.col("x.place").alias("x_place"))
+    first = met.join(earliest, "pair").where("x < at").where(_can_match(similarity)).groupBy("at", "x").agg(F.count(F.lit(1)).alias("n"))
+    near = similar(first.groupBy("at").agg(F.max_by("x", "n").alias("x")), "near")
+    rest = met.join(near, "at", "left_anti").join(as_x, "pair").where("x < at").where(_can_match(similarity)).select("x", "at").distinct()
     removed = copies.union(near).union(similar(rest, "rest")).distinct()
     return removed.select(F.when(F.col("at.key") != -(2**63), F.col("at.key")).alias("doc_key"), F.col("at.hash").alias("doc_hash"), F.col("at.no").alias("line_no"))
 
@@ -142,12 +123,22 @@ def lines_by_document(removed: DataFrame) -> DataFrame:
     return removed.groupBy("doc_key", "doc_hash").agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines"))
 
 
+def without_repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
+    """``row``, all columns of ``docs``, with ``kept``, its text without the repeated lines, and ``removed_lines`` (null: none)."""
+    removed = lines_by_document(repeated_lines(docs, key=key, text=text, similarity=similarity))
+    losing = removed.select(F.struct("doc_key", "doc_hash").alias("of"), "removed_lines")
+    packed = docs.select(F.struct("*").alias("row"), F.struct(F.col(key).cast("long").alias("doc_key"), F.xxhash64(text).alias("doc_hash")).alias("own"))
+    own = F.col("row")[text]
+    # documents that lose no line mostly stay out of the shuffle
+    loses = possible_values(losing, "of")(F.col("own"))
+    whole = packed.where(~loses).select("row", own.alias("kept"), F.lit(None).cast("array<int>").alias("removed_lines"))
+    joined = packed.where(loses).join(losing, F.expr("own <=> of"), "left")
+    stays = F.filter(F.split(own, "\n"), lambda line, i: ~F.array_contains(F.col("removed_lines"), i))
+    cut = F.when(F.col("removed_lines").isNull(), own).otherwise(F.array_join(stays, "\n"))
+    return whole.union(joined.select("row", cut.alias("kept"), "removed_lines"))
+
+
 def drop_repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
     """``docs`` with the repeated lines taken out of their texts, all other columns as they are."""
-    removed = lines_by_document(repeated_lines(docs, key=key, text=text, similarity=similarity))
-    losing = removed.select(F.struct("doc_key", "doc_hash").alias("_of"), F.col("removed_lines").alias("_removed"))
-    packed = docs.select(F.struct("*").alias("_row"), F.struct(F.col(key).cast("long").alias("doc_key"), F.xxhash64(text).alias("doc_hash")).alias("_own"))
-    joined = packed.join(losing, F.expr("_own <=> _of"), "left")
-    own = F.col("_row")[text]
-    stays = F.filter(F.split(own, "\n"), lambda line, i: ~F.array_contains(F.col("_removed"), i))
-    return joined.select(*(F.when(F.col("_removed").isNull(), own).otherwise(F.array_join(stays, "\n")).alias(c) if c == text else F.col("_row")[c].alias(c) for c in docs.columns))
+    left = without_repeated_lines(docs, key=key, text=text, similarity=similarity)
+    return left.select(*(F.col("kept").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns))

@@ -100,9 +100,10 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document that has a line an earlier line nearly equals, with the numbers of those lines."""
-    removed = line_dedup.lines_by_document(line_dedup.repeated_lines(documents(spark, tables_dir)))
-    return removed.select(F.col("doc_key").alias("doc_id"), F.size("removed_lines").alias("n_removed"), "removed_lines")
+    """What is left of every document without lines that an earlier line nearly equals, and the numbers of those lines."""
+    left = line_dedup.without_repeated_lines(documents(spark, tables_dir))
+    lines = F.coalesce("removed_lines", F.array().cast("array<int>"))
+    return left.select("row.doc_id", F.size(lines).alias("n_removed"), F.sha2(F.coalesce("kept", F.lit("")), 256).alias("kept_sha256"), lines.alias("removed_lines"))
 
 
 def segmented_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from leadsync.llm import line_dedup
 
 
@@ -46,3 +48,26 @@ def test_odd_rows(docs_of):
     got = sorted((r.doc_id or 0, r.text) for r in line_dedup.drop_repeated_lines(docs_of(rows)).collect())
     assert got == [(0, same), (1, ""), (2, "x y z\nq"), (2, "x y z\nq"), (3, "r s"), (3, "r s t u")]
     assert line_dedup.drop_repeated_lines(docs_of(rows).limit(0)).count() == 0
+
+
+def test_similar_lines_share_a_pair_of_first_words():
+    # every size of two sets of similarity 0.8 or more, with the words that differ spread in many ways
+    random.seed(8)
+    for _ in range(20_000):
+        common = random.randrange(1, 60)
+        differing = random.randrange(common // 4 + 1)
+        own = random.randrange(differing + 1)
+        order = [0] * common + [1] * own + [2] * (differing - own)
+        random.shuffle(order)
+        sides = [[i for i, side in enumerate(order) if side in (0, mine)] for mine in (1, 2)]
+        pairs = []
+        for words in sides:
+            missing = int(len(words) * 0.2 + 1e-9)
+            first = missing + int((len(words) - missing) * 0.25 + 1e-9) + 1
+            pairs.append(set(zip(words[:first], [*words[1:], None], strict=False)))
+        assert pairs[0] & pairs[1]
+
+
+def test_less_similar_lines_are_refused(docs_of):
+    with pytest.raises(ValueError, match="over 2/3"):
+        line_dedup.repeated_lines(docs_of([(1, "a b")]), similarity=0.5)
