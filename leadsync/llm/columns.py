@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 RARITY_BUCKETS = 65_536
 WORD_BUCKETS = 2**18
-FILTER_BITS = 2**23
+FILTER_BITS = 3 * 2**21
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -55,14 +55,22 @@ def possible_values(rows: DataFrame, column: str) -> Callable[[Column], Column]:
     the shuffle. One bit for each of ``FILTER_BITS`` hashes, a fixed number, comes
     to the driver; over many millions of values it lets more others through.
     """
-    one = F.lit(1).cast("long")
-    bits = rows.select(F.xxhash64(column).bitwiseAND(FILTER_BITS - 1).alias("bit"))
-    words = bits.groupBy(F.shiftright("bit", 6).alias("at")).agg(F.bit_or(F.call_function("shiftleft", one, F.col("bit").bitwiseAND(63).cast("int"))).alias("set"))
-    found = dict(words.collect())
-    table = F.split(F.lit(",".join(str(found.get(i, 0)) for i in range(FILTER_BITS // 64))), ",").cast("array<long>")
+    def place(value: Column) -> Column:
+        return F.pmod(F.xxhash64(value), F.lit(FILTER_BITS))
+
+    # six bits a character, as only plain text is read from a literal without a copy per row
+    bits = rows.select(place(F.col(column)).alias("bit"))
+    shifted = F.call_function("shiftleft", F.lit(1), (F.col("bit") % 6).cast("int"))
+    letters = bits.groupBy(F.floor(F.col("bit") / 6).alias("at")).agg(F.bit_or(shifted).alias("set"))
+    parts = letters.groupBy(F.floor(F.col("at") / 4096).alias("part")).agg(F.collect_list(F.struct("at", "set")).alias("found"))
+    table = bytearray(b"0" * (FILTER_BITS // 6))
+    for row in parts.select("found.at", "found.set").toLocalIterator():
+        for at, value in zip(row["at"], row["set"], strict=True):
+            table[at] = 48 + value
+    found = F.lit(bytes(table))
 
     def may_be(value: Column) -> Column:
-        bit = F.xxhash64(value).bitwiseAND(FILTER_BITS - 1)
-        return F.getbit(F.get(table, F.shiftright(bit, 6).cast("int")), bit.bitwiseAND(63).cast("int")) == 1
+        letter = F.substring(found, F.floor(place(value) / 6).cast("int") + 1, F.lit(1)).cast("string")
+        return F.getbit(F.ascii(letter) - 48, (place(value) % 6).cast("int")) == 1
 
     return may_be

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadsync.llm.columns import frequency_classes, once, possible_values, words_of
@@ -89,8 +89,8 @@ def repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
         """``at`` of those pairs ``x``, ``at`` whose whole sets reach the similarity."""
         pairs = kept(pairs.select("x", "at"), f"{name}-pairs")
         compared = kept(pairs.select("at").union(pairs.select("x")).distinct(), f"{name}-compared")
-        likely = lines.where(possible_values(compared, "at")(F.col("at")))
-        texts = kept(likely.join(compared, "at", "left_semi").dropDuplicates(["at"]), f"{name}-texts")
+        # a few others come along, which the joins leave out
+        texts = kept(lines.where(possible_values(compared, "at")(F.col("at"))).dropDuplicates(["at"]), f"{name}-texts")
         both = pairs.join(texts, "at").join(texts.select(F.col("at").alias("x"), F.col("line").alias("x_line")), "x")
 
         def alike(words: Column) -> Column:
@@ -104,16 +104,23 @@ def repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     # an outer join, as Spark would move an anti-join before the cut to first words and shuffle whole lines
     unsure = _first_pairs(lines.where(copied), frequency, similarity).join(copies.select("at", F.lit(True).alias("copy")), "at", "left")
     firsts = _first_pairs(lines.where(~copied), frequency, similarity).union(unsure.where("copy IS NULL").drop("copy"))
-    # dealt out once, for the counts and for the lines: the filter is one that Spark would add to one of these uses
-    dealt = firsts.select("at", "size", F.posexplode("pairs").alias("place", "pair")).where("pair IS NOT NULL").repartition("pair")
-    shared = dealt.groupBy("pair").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("pair")
-    met = kept(dealt.join(shared, "pair"), "met")
-
-    as_x = met.select("pair", F.col("at").alias("x"), F.col("size").alias("x_size"), F.col("place").alias("x_place"))
-    earliest = met.groupBy("pair").agg(F.min(F.struct("at", "size", "place")).alias("x")).select("pair", F.col("x.at").alias("x"), F.col("x.size").alias("x_size"), F.col("x.place").alias("x_place"))
-    first = met.join(earliest, "pair").where("x < at").where(_can_match(similarity)).groupBy("at", "x").agg(F.count(F.lit(1)).alias("n"))
+    # the outer form, as Spark would put a filter before the plain one that cuts each line into words many times
+    paired = firsts.select("at", "size", F.posexplode_outer("pairs").alias("place", "pair"))
+    dealt = paired.select("pair", F.struct("at.key", "at.hash", "at.no", "size", "place").alias("line"))
+    # one pass over the sorted pairs finds those of several lines, and the earliest line of each
+    same_pair = Window.partitionBy("pair").orderBy("line")
+    ranked = dealt.select("pair", "line", F.first("line").over(same_pair).alias("earliest"), F.lead("pair").over(same_pair).alias("next"))
+
+    def parts(line: str, prefix: str = "") -> list[Column]:
+        at = F.struct(*(F.col(f"{line}.{c}").alias(c) for c in ("key", "hash", "no")))
+        return [at.alias("x" if prefix else "at"), *(F.col(f"{line}.{c}").alias(prefix + c) for c in ("size", "place"))]
+
+    met = kept(ranked.where("earliest < line OR next IS NOT NULL").drop("next"), "met")
+    lines_met, as_x = met.select("pair", *parts("line")), met.select("pair", *parts("line", "x_"))
+    first = met.select(*parts("line"), *parts("earliest", "x_"))
+    first = first.where("x < at").where(_can_match(similarity)).groupBy("at", "x").agg(F.count(F.lit(1)).alias("n"))
     near = similar(first.groupBy("at").agg(F.max_by("x", "n").alias("x")), "near")
-    rest = met.join(near, "at", "left_anti").join(as_x, "pair").where("x < at").where(_can_match(similarity)).select("x", "at").distinct()
+    rest = lines_met.join(near, "at", "left_anti").join(as_x, "pair").where("x < at").where(_can_match(similarity)).select("x", "at").distinct()
     removed = copies.union(near).union(similar(rest, "rest")).distinct()
     return removed.select(F.when(F.col("at.key") != -(2**63), F.col("at.key")).alias("doc_key"), F.col("at.hash").alias("doc_hash"), F.col("at.no").alias("line_no"))
 
