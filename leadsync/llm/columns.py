@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 RARITY_BUCKETS = 65_536
 WORD_BUCKETS = 2**18
-FILTER_BITS = 3 * 2**21
+FILTER_BITS = 3 * 2**19
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
