@@ -4,23 +4,58 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import accumulate, pairwise
 
+import xxhash
 from pyspark.sql import functions as F
 
 from leadsync.llm import licenses, syncmers
 from leadsync.llm.neighbours import with_next
 
 
+def _signed(data: bytes, seed: int) -> int:
+    return int.from_bytes(xxhash.xxh64(data, seed % 2**64).digest(), "big", signed=True)
+
+
+def _plain_places(text):
+    """Where runs of words start whose least pair stands at an edge; 0 for a text shorter than one run."""
+    words = [_signed(w.encode(), 42) for w in (text or "").split()]
+    pairs = [_signed(b.to_bytes(8, "little", signed=True), _signed(a.to_bytes(8, "little", signed=True), 42)) for a, b in pairwise(words)]
+    runs = [pairs[i : i + syncmers.PAIRS] for i in range(len(words) - syncmers.K + 1)]
+    return [i for i, run in enumerate(runs) if min(run) in (run[0], run[-1])] if runs else [0]
+
+
+def test_anchors_equal_plain_ones_and_prints_keep_their_places(docs_of):
+    random.seed(4)
+    sizes = [0, 1, 15, 16, 17, 18, 19, 33, 500, 3000, 60]
+    # made-up texts, some of few different words or of one word alone
+    rows = [(i, " ".join(f"w{random.randrange(10 ** (i % 4 + 1))}" for _ in range(n))) for i, n in enumerate(sizes)]
+    rows += [(90, None), (91, "same " * 80), (92, " \n\t ")]
+    got = docs_of(rows).select("doc_id", "text", syncmers.syncmer_anchors(F.col("text")).alias("anchors"), syncmers.fingerprint(F.col("text")).alias("prints")).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        places = [a.place for a in r.anchors]
+        assert places == _plain_places(r.text)
+        assert list(accumulate(p & 15 for p in r.prints)) == places
+        assert [p >> 4 for p in r.prints] == [a.hash >> 4 for a in r.anchors]
+
+
+def test_fingerprints_are_much_smaller_than_their_texts(docs_of):
+    random.seed(5)
+    text = " ".join("".join(random.choices("abcdefgh", k=random.randrange(2, 9))) for _ in range(20_000))
+    size = docs_of([(1, text)]).select(F.length(syncmers.fingerprint_text(syncmers.fingerprint(F.col("text"))))).first()[0]
+    assert size < len(text) / 5
+
+
 def test_anchors_depend_on_their_own_words_alone(docs_of):
     random.seed(3)
-    a, b, c = ([f"{x}{random.randrange(10**6)}" for _ in range(200)] for x in "abc")
+    a, b, c = ([f"{x}{random.randrange(10**6)}" for _ in range(400)] for x in "abc")
     # made-up texts: the passage b stands in both, at different places
     rows = [(0, " ".join(a + b)), (1, " ".join(["x"] * 7 + b + c)), (2, None), (3, ""), (4, "three words only"), (5, "three words only")]
     got = {r.doc_id: r for r in docs_of(rows).select("doc_id", syncmers.syncmer_anchors(F.col("text")).alias("anchors"), syncmers.fingerprint(F.col("text")).alias("prints")).collect()}
-    inside = [{(x.place - at, x.hash) for x in got[i].anchors if at <= x.place <= at + 200 - syncmers.K} for i, at in ((0, 200), (1, 7))]
-    assert inside[0] == inside[1] and 60 < len(inside[0]) < 140
+    inside = [{(x.place - at, x.hash) for x in got[i].anchors if at <= x.place <= at + 400 - syncmers.K} for i, at in ((0, 400), (1, 7))]
+    assert inside[0] == inside[1] and 30 < len(inside[0]) < 70
     assert got[2].prints == got[3].prints and got[4].prints == got[5].prints != got[3].prints
-    assert got[0].prints == [(x.hash << 32) + x.place for x in got[0].anchors]
 
 
 def test_likeness_is_near_the_jaccard_index(docs_of):
