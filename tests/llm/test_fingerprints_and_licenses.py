@@ -18,11 +18,11 @@ def _signed(data: bytes, seed: int) -> int:
 
 
 def _plain_places(text):
-    """Where runs of words start whose least pair stands at an edge; 0 for a text shorter than one run."""
+    """Where runs of words start whose least pair stands at an edge; 0 for a text without any."""
     words = [_signed(w.encode(), 42) for w in (text or "").split()]
     pairs = [_signed(b.to_bytes(8, "little", signed=True), _signed(a.to_bytes(8, "little", signed=True), 42)) for a, b in pairwise(words)]
     runs = [pairs[i : i + syncmers.PAIRS] for i in range(len(words) - syncmers.K + 1)]
-    return [i for i, run in enumerate(runs) if min(run) in (run[0], run[-1])] if runs else [0]
+    return [i for i, run in enumerate(runs) if min(run) in (run[0], run[-1])] or [0]
 
 
 def test_anchors_equal_plain_ones_and_prints_keep_their_places(docs_of):
@@ -78,7 +78,7 @@ def test_long_texts_are_matched_by_all_anchors_and_their_places(docs_of):
 
 
 def test_every_text_has_an_anchor(docs_of):
-    rows = [(i, " ".join(f"w{i * 7 + k}" for k in range(i % 9))) for i in range(200)]
+    rows = [(i, " ".join(f"w{i * 7 + k}" for k in range(i % 40))) for i in range(400)]
     found = docs_of(rows).select("text", syncmers.fingerprint(F.col("text")).alias("prints")).withColumn("own", syncmers.likeness(F.col("prints"), F.col("prints")))
     assert all(r.prints and r.own == 1 for r in found.collect())
 
