@@ -139,10 +139,23 @@ class ReportStore:
         ``max_row`` and ``total_rows`` are the snapshot's largest row address and
         number of rows when the caller knows them; they are kept in the log.
         """
-        last = self.latest()
-        version = 1 if last is None else last.version + 1
-        path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/v{self._next_version():06d}-{uuid.uuid4().hex[:8]}"
         snapshot.select(*[f.name for f in self.schema.fields]).write.parquet(path)
+        return self._log(path, label, updated_rows, appended_rows, max_row, total_rows)
+
+    def publish_again(self, label: str) -> Published:
+        """Publish the newest snapshot under one more label, for a run that changes no row. Nothing is copied."""
+        if self.current_path() is None:
+            return self.publish(self.read(), label, max_row=1, total_rows=0)
+        total_rows, max_row = self.size()
+        return self._log(self.current_path(), label, 0, 0, max_row, total_rows)
+
+    def _next_version(self) -> int:
+        last = self.latest()
+        return 1 if last is None else last.version + 1
+
+    def _log(self, path: str, label: str | None, updated_rows: int, appended_rows: int, max_row: int | None, total_rows: int | None) -> Published:
+        version = self._next_version()
         entry = self.spark.createDataFrame(
             [(version, path, label, int(updated_rows), int(appended_rows), max_row, total_rows)], LOG_SCHEMA
         )

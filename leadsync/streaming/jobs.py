@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from leadsync import schemas
 from leadsync.config import ReportRules
 from leadsync.operators.aggregates import latest_recordings
+from leadsync.operators.sizing import written
 from leadsync.plans.sync import run_upsert
 from leadsync.sources.report_store import ReportStore
 from leadsync.sources.tables import FrameTables, ParquetTables
@@ -162,6 +163,22 @@ class LandingZone:
 STREAMED_TABLES = ("leads", "call_attempts", "recordings")
 
 
+def touched_leads(leads: DataFrame, name: str, batch: DataFrame) -> DataFrame:
+    """All leads whose report rows a batch of table ``name`` can change.
+
+    A call changes the call count of its lead, and what is shown of the last call
+    where a lead points to it; a recording changes the leads that point to its
+    call. A report row is drawn from all leads with its key, so those come along.
+    """
+    if name == "leads":
+        keys = batch.select("result_id")
+    else:
+        keys = leads.join(batch.select(F.col("attempt_pk").alias("last_attempt_pk")), "last_attempt_pk", "left_semi").select("result_id")
+        if name == "call_attempts":
+            keys = keys.union(leads.join(batch.select("lead_pk"), "lead_pk", "left_semi").select("result_id"))
+    return leads.join(written(keys.distinct(), "touched-keys"), "result_id", "left_semi").select(*leads.columns)
+
+
 def report_sync(
     spark: SparkSession,
     tables_dir: str,
@@ -172,27 +189,31 @@ def report_sync(
 ) -> DataFrame:
     """Keep the report current while leads, call attempts and recordings stream in.
 
-    Each micro-batch of any of the three streams is landed, then the report is
-    upserted with everything landed so far (the other tables are read as
-    they are) and the result published as a complete snapshot. Because the
-    upsert is idempotent and keyed, the final snapshot equals one upsert over
+    Each micro-batch of any of the three streams is landed. The leads that it
+    touches are then joined with everything landed so far (the other tables are
+    read as they are), and only their rows are upserted; all other rows are as an
+    earlier batch left them. Every batch publishes a complete snapshot, or the
+    last one again if it changes no row. The final snapshot equals one upsert over
     the complete tables, apart from the addresses given to new rows.
     """
     fixed = ParquetTables(spark, tables_dir)
     store = ReportStore(spark, f"{work_root}/report", seed=report_seed)
     zones = {name: LandingZone(spark, f"{work_root}/land/{name}", name) for name in STREAMED_TABLES}
 
-    def upsert_seen(label: str) -> None:
-        if label not in store.labels():
-            seen = FrameTables({name: zone.read() for name, zone in zones.items()}, fallback=fixed)
-            run_upsert(store, seen, rules, label)
+    def upsert_touched(name: str, batch: DataFrame, label: str) -> None:
+        if label in store.labels():
+            return
+        seen = {other: zone.read() for other, zone in zones.items()}
+        seen["leads"] = touched_leads(seen["leads"], name, batch)
+        if run_upsert(store, FrameTables(seen, fallback=fixed), rules, label).skipped:
+            store.publish_again(label)
 
     for name in STREAMED_TABLES:
         zone = zones[name]
 
         def sink(batch: DataFrame, batch_id: int, zone: LandingZone = zone) -> None:
             zone.land(batch, batch_id)
-            upsert_seen(f"{zone.name}-{batch_id}")
+            upsert_touched(zone.name, batch, f"{zone.name}-{batch_id}")
 
         stream = read_stream(spark, tables_dir, name, files_per_batch)
         run_available(_start(stream, "append", sink, f"{work_root}/checkpoint/{name}"))

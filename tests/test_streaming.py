@@ -9,6 +9,7 @@ import tempfile
 import pyarrow.parquet as pq
 
 from leadsync import catalog
+from leadsync.sources.report_store import ReportStore
 from leadsync.streaming import jobs
 from tests.conftest import duck_for, rows_of_duck, rows_of_spark, sf_dir
 
@@ -63,6 +64,34 @@ def test_streams_resume_without_double_counting(spark):
     assert rows_of_spark(latest) == rows_of_duck(con, catalog.LATEST_RECORDING_STREAM_SQL)
 
 
+def test_a_batch_touches_the_leads_that_it_can_change(spark):
+    # made-up leads: key k1 has two, lead 3 points to a call that is stored for lead 1
+    leads = spark.createDataFrame([(1, "k1", 10), (2, "k1", 20), (3, "k3", 11), (4, "k4", None), (5, None, 50)], "lead_pk long, result_id string, last_attempt_pk long")
+
+    def touched(name, rows, schema):
+        return sorted(r.lead_pk for r in jobs.touched_leads(leads, name, spark.createDataFrame(rows, schema)).collect())
+
+    calls = "attempt_pk long, lead_pk long"
+    assert touched("call_attempts", [(11, 1), (11, 1)], calls) == [1, 2, 3]
+    assert touched("call_attempts", [(99, 4), (50, 5), (None, None)], calls) == [4]
+    assert touched("recordings", [(20,), (None,)], "attempt_pk long") == [1, 2]
+    assert touched("recordings", [], "attempt_pk long") == []
+    assert touched("leads", [("k4",), (None,)], "result_id string") == [4]
+
+
+def test_an_unchanged_snapshot_is_published_without_a_copy(spark):
+    source = os.path.join(sf_dir("sf0.001"), "report.parquet")
+    store = ReportStore(spark, tempfile.mkdtemp(prefix="report-store-"), seed=source)
+    store.publish_again("first")
+    store.publish_again("second")
+    again = ReportStore(spark, store.root, seed=source)
+    assert [(p.version, p.path, p.label) for p in again.history()] == [(1, source, "first"), (2, source, "second")]
+    assert again.read().count() == again.size()[0] == spark.read.parquet(source).count()
+    empty = ReportStore(spark, tempfile.mkdtemp(prefix="report-store-"))
+    empty.publish_again("nothing yet")
+    assert empty.read().count() == 0 and empty.labels() == {"nothing yet"}
+
+
 def _without_address(rows):
     return sorted((r[1:] for r in rows.elements()), key=repr)
 
@@ -78,6 +107,8 @@ def test_report_sync_stream_equals_one_upsert(spark):
     want = rows_of_spark(catalog.report_upsert(spark, source))
     assert _without_address(rows_of_spark(got)) == _without_address(want)
     old_max = max(r[0] for r in rows_of_duck(con, "SELECT sheet_row FROM report").elements())
+    # two batches for each of the three streams, each with its snapshot
+    assert len(ReportStore(spark, f"{work}/report").labels()) == len(STREAMED) * parts
     original = {r[0] for r in rows_of_duck(con, "SELECT sheet_row FROM report").elements()}
     added = [r[0] for r in rows_of_spark(got).elements() if r[0] not in original]
     assert len(added) == len(set(added)) and all(a > old_max for a in added)
