@@ -61,7 +61,9 @@ def _seeds(seed: int, numbers: np.ndarray) -> np.ndarray:
 
 
 class PieceTable:
-    """The pieces of a SentencePiece model by length and hash, with log probabilities.
+    """The pieces of a SentencePiece model, and all their beginnings, by length and hash, with log probabilities.
+
+    A beginning that is no piece itself has the id -1.
 
     Unigram models have them as scores. Scores of merge (BPE) models are ranks;
     there the probability of rank r is taken as 1 / (r + 2), Zipf's law.
@@ -75,21 +77,28 @@ class PieceTable:
         usable = [i for i in range(size) if not (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i) or self.model.is_unused(i))]
         scores = {i: max(self.model.get_score(i), -float(size)) for i in usable}  # runs of spaces have no score of their own
         ranks = all(float(s).is_integer() for s in scores.values())
-        by_length: dict[int, list[tuple[int, int, float]]] = {}
+        by_length: dict[int, dict[int, tuple[int, float]]] = {}
         for i, score in scores.items():
-            piece = self.model.id_to_piece(i)
-            by_length.setdefault(len(piece), []).append((self._hash(piece), i, -np.log(2 - score) if ranks else score))
+            *beginnings, whole = enumerate(self._hashes(self.model.id_to_piece(i)), 1)
+            for length, found in beginnings:
+                by_length.setdefault(length, {}).setdefault(found, (-1, -np.inf))
+            by_length.setdefault(whole[0], {})[whole[1]] = i, -np.log(2 - score) if ranks else score
         self.longest = max(by_length)
-        self.by_length = {n: tuple(np.array(x, t) for x, t in zip(zip(*sorted(rows), strict=True), (np.uint64, np.int32, np.float64), strict=True)) for n, rows in by_length.items()}
+        self.by_length = {}
+        for length, found in by_length.items():
+            hashes = np.array(sorted(found), np.uint64)
+            ids, log_probs = zip(*(found[h] for h in hashes.tolist()), strict=True)
+            self.by_length[length] = hashes, np.array(ids, np.int32), np.array(log_probs)
         self.byte_ids = np.array([self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32)
-        self.byte_log_prob = min(x[2].min() for x in self.by_length.values()) - 1
+        self.byte_log_prob = min(log_probs[ids >= 0].min(initial=0.0) for _, ids, log_probs in self.by_length.values()) - 1
 
     @staticmethod
-    def _hash(piece: str) -> int:
+    def _hashes(piece: str) -> Iterator[int]:
+        """The hash of each beginning of a piece, the whole of it last."""
         found = 0
         for char in piece:
             found = (found * int(_TIMES) + ord(char) + 1) % 2**64
-        return found
+            yield found
 
 
 class Lattice:
@@ -134,18 +143,21 @@ class Lattice:
         n = len(chars)
         left = np.repeat(start + lengths, lengths) - np.arange(n)
         width = min(table.longest, int(lengths.max()))
-        weight = np.full((n, width), -np.inf)
-        all_ids = np.full((n, width), -1, np.int32)
+        own = slice(self._used, self._used + n)
+        weight, all_ids = self.reach[own], self.ids[own]
+        weight.fill(-np.inf)
+        all_ids.fill(-1)
         at, hashes = np.arange(n), np.zeros(n, np.uint64)
         for length in range(1, width + 1):
             here = left[at] >= length
             at = at[here]
             hashes = hashes[here] * _TIMES + chars[at + length - 1] + np.uint64(1)
-            if length in table.by_length:
-                known, ids, log_probs = table.by_length[length]
-                place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                hit = known[place] == hashes
-                weight[at[hit], length - 1], all_ids[at[hit], length - 1] = log_probs[place[hit]], ids[place[hit]]
+            known, ids, log_probs = table.by_length[length]
+            place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+            # only where some piece begins like this can a longer one follow
+            hit = known[place] == hashes
+            at, hashes, place = at[hit], hashes[hit], place[hit]
+            weight[at, length - 1], all_ids[at, length - 1] = log_probs[place], ids[place]
         # a character without a piece of its own is spelled in bytes
         spelled = np.flatnonzero(all_ids[:, 0] < 0)
         weight[spelled, 0] = table.byte_log_prob * _utf8_length(chars[spelled])
@@ -163,40 +175,33 @@ class Lattice:
             total = chance.sum(axis=1)
             ahead[rows] = most[:, 0] + np.log(total)
             weight[rows, :m] = chance / total[:, None]
-        chance = np.where(np.isfinite(weight), weight, 0.0)
-
-        own = slice(self._used, self._used + n)
+        np.cumsum(np.maximum(weight, 0.0, out=weight), axis=1, out=weight)
         self.left[own], self.chars[own] = left, chars
-        self.reach[own, :width], self.ids[own, :width] = np.cumsum(chance, axis=1), all_ids
-        self.reach[own, width:] = self.reach[own, width - 1 : width]
         self._start.update(zip(words, (start + self._used).tolist(), strict=True))
         self._used += n
 
-    def chance(self, places: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-        """Probability of the chosen piece at each place."""
-        before = np.where(chosen > 0, self.reach[places, chosen - 1], 0.0)
-        return self.reach[places, chosen] - before
-
     def others(self, place: int, barred: list[int]) -> np.ndarray:
         """Probabilities of the pieces at a place, with 0 for the barred ones."""
         chance = np.diff(self.reach[place], prepend=0.0)
         chance[barred] = 0
         return chance
 
-    def walk(self, starts: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Draws the rest of a word from each start: number of the start, and place and length - 1 of each piece."""
+    def walk(self, starts: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Draws the rest of a word from each start: number of the start, and place, length - 1 and log probability of each piece."""
         live, at, steps = np.arange(len(starts)), starts, []
         while len(live):
             reach = self.reach[at]
             chosen = (reach > (_random(seeds[live], len(steps)) * reach[:, -1])[:, None]).argmax(axis=1)
-            steps.append((live, at, chosen))
+            ends = np.arange(len(at)) * reach.shape[1] + chosen
+            chance = reach.ravel()[ends] - np.where(chosen > 0, reach.ravel()[ends - 1], 0.0)
+            steps.append((live, at, chosen, np.log(chance)))
             more = self.left[at] > chosen + 1
             live, at = live[more], at[more] + chosen[more] + 1
         if not steps:
-            return (np.zeros(0, np.int64),) * 3
-        owner, places, chosen = (np.concatenate(x) for x in zip(*steps, strict=True))
+            return *(np.zeros(0, np.int64),) * 3, np.zeros(0)
+        owner, places, chosen, log_chance = (np.concatenate(x) for x in zip(*steps, strict=True))
         order = np.argsort(owner, kind="stable")
-        return owner[order], places[order], chosen[order]
+        return owner[order], places[order], chosen[order], log_chance[order]
 
     def piece_ids(self, places: np.ndarray, chosen: np.ndarray) -> np.ndarray:
         ids = self.ids[places, chosen]
@@ -222,7 +227,7 @@ class _Search:
 
     def __init__(self, lattice: Lattice, words: np.ndarray, seed: int):
         self.lattice, self.words, self.seed = lattice, words, seed
-        self.samples: list[tuple[np.ndarray, np.ndarray, np.ndarray, float, float]] = []
+        self.samples: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, float, float]] = []
         self._regions: list[np.ndarray] = []  # per sample: the best score of the region at each of its steps
         self._taken: dict[tuple[int, int], list[int]] = {}  # choices taken at the step where a sample left its parent
         self.best = float(-np.log(-np.log(_random(_seeds(seed, np.array([0])), 0)[0])))
@@ -232,16 +237,17 @@ class _Search:
         """Fixes the next sample's first pieces; returns where the free walk starts, and its seeds."""
         number = len(self.samples)
         if self._from is None:
-            self._head, first_word, rest = (np.zeros(0, np.int64),) * 3, 0, np.zeros(0, np.int64)
+            self._head, first_word, rest = (*(np.zeros(0, np.int64),) * 3, np.zeros(0)), 0, np.zeros(0, np.int64)
             self._left, self._barred = 0, []
         else:
             parent, step = self._from
-            owner, places, chosen, *_ = self.samples[parent]
+            owner, places, chosen, log_chance, *_ = self.samples[parent]
             at = places[step]
             barred = self._taken.get(self._from, [int(chosen[step])])
             reach = np.cumsum(self.lattice.others(at, barred))
             pick = int((reach > _random(_seeds(self.seed, np.array([number])), 1)[0] * reach[-1]).argmax())
-            self._head = (owner[: step + 1], np.append(places[:step], at), np.append(chosen[:step], pick))
+            own_chance = np.log(self.lattice.others(at, [])[pick])
+            self._head = (owner[: step + 1], places[: step + 1], np.append(chosen[:step], pick), np.append(log_chance[:step], own_chance))
             self._left, self._barred = step, [*barred, pick]
             first_word = owner[step] + 1
             rest = np.array([at + pick + 1] if self.lattice.left[at] > pick + 1 else [], np.int64)
@@ -249,13 +255,12 @@ class _Search:
         self._numbers = np.concatenate([np.full(len(rest), first_word - 1), np.arange(first_word, len(self.words))])
         return starts, _seeds(self.seed + number * 0x51_7C_C1_B7, self._numbers + 1)
 
-    def close(self, owner: np.ndarray, places: np.ndarray, chosen: np.ndarray) -> None:
+    def close(self, owner: np.ndarray, *walked: np.ndarray) -> None:
         """Takes the walked pieces, and splits the sample's region."""
         number = len(self.samples)
-        owner, places, chosen = (np.concatenate(x) for x in zip(self._head, (self._numbers[owner], places, chosen), strict=True))
-        log_chance = np.log(self.lattice.chance(places, chosen))
+        owner, places, chosen, log_chance = (np.concatenate(x) for x in zip(self._head, (self._numbers[owner], *walked), strict=True))
         so_far = np.cumsum(log_chance)
-        self.samples.append((owner, places, chosen, self.best, float(so_far[-1]) if len(so_far) else 0.0))
+        self.samples.append((owner, places, chosen, log_chance, self.best, float(so_far[-1]) if len(so_far) else 0.0))
         if self._from is not None:
             self._regions[self._from[0]][self._from[1]] = -np.inf
         # regions this unlikely never have the best score: the noise of 64-bit numbers is below 40
@@ -287,15 +292,15 @@ def sample_batch(lattice: Lattice, texts: list[str], seeds: list[int], samples:
             break
         starts, walk_seeds = zip(*(s.open() for s in live), strict=True)
         bounds = np.cumsum([0, *map(len, starts)])
-        owner, places, chosen = lattice.walk(np.concatenate(starts), np.concatenate(walk_seeds))
+        owner, *walked = lattice.walk(np.concatenate(starts), np.concatenate(walk_seeds))
         cuts = np.searchsorted(owner, bounds)
         for i, s in enumerate(live):
             own = slice(cuts[i], cuts[i + 1])
-            s.close(owner[own] - bounds[i], places[own], chosen[own])
+            s.close(owner[own] - bounds[i], *(x[own] for x in walked))
     out = []
     for s in searches:
         rows = []
-        for _, places, chosen, score, log_prob in s.samples:
+        for _, places, chosen, _, score, log_prob in s.samples:
             gap = log_prob - s.best  # against the best score that was not drawn
             inclusion = gap if gap < -30 else float(np.log(-np.expm1(-np.exp(min(gap, 50.0)))))
             rows.append((score, log_prob, inclusion, lattice.piece_ids(places, chosen)))
