@@ -30,6 +30,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -170,10 +171,27 @@ def _row_id(key: Column, text: Column) -> Column:
     return F.xxhash64(key.cast("long"), F.coalesce(text, F.lit("")))
 
 
-def repeated_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text", length: int = LENGTH, max_group: int = MAX_GROUP) -> tuple[DataFrame, DataFrame]:
-    """The texts (``doc_row, doc_key, doc_text``) and the spans of bytes in them that are repeated.
+def _groups_of(rows: list[dict], length: int) -> Iterator[tuple[bytes, int, int, int, int]]:
+    """Every occurrence of the maximal repeats around one anchor: ``string, n_places, doc_row, start, end``."""
+    same: dict[tuple[bytes, bytes], list[dict]] = defaultdict(list)
+    for row in rows:
+        same[row["before"], row["after"]].append(row)
+    around = list(same)
+    groups = list(maximal_repeats(around, length)) if len(around) > 1 else []
+    # surroundings that stand several times are a repeat too, unless longer ones hold them
+    whole = {i for before, after, group in groups for i in group if (before, after) == (len(around[i][0]), len(around[i][1]))}
+    groups += [(len(b), len(a), [i]) for i, (b, a) in enumerate(around) if len(same[b, a]) > 1 and i not in whole]
+    for before, after, group in groups:
+        left, right = around[group[0]]
+        string = xxhash.xxh3_128_digest(left[:before][::-1] + right[:after])
+        places = [row for i in group for row in same[around[i]]]
+        for row in places:
+            yield string, len(places), row["doc_row"], row["place"] - before, row["place"] + after
+
+
+def _surroundings(docs: DataFrame, key: str, text: str, length: int, max_group: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The texts (``doc_row, doc_key, doc_text``), the bytes around each shared anchor, and the hashed strings of anchors with over ``max_group`` occurrences.
 
-    Spans are one row per text: ``doc_row`` and an array of ``start``, ``end``.
     Every join takes the texts with the same columns and key, so they are
     shuffled once.
     """
@@ -211,6 +229,27 @@ def repeated_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
 
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, text, hot in zip(*(batch[c].to_pylist() for c in ("doc_row", "doc_text", "hot")), strict=True):
+                data, wanted = text.encode(), np.array(hot, np.int64)
+                hashes, _, first, last = find_anchors(data, length)
+                own = np.isin(hashes.view(np.int64), wanted)
+                starts = [s for a, b in zip(first[own].tolist(), last[own].tolist(), strict=True) for s in range(a, b + 1)]
+                strings = [xxhash.xxh3_128_digest(data[s : s + length]) for s in starts]
+                yield pa.RecordBatch.from_arrays([pa.array([row] * len(starts), pa.int64()), pa.array(starts, pa.int64()), pa.array(strings, pa.binary())], names=["doc_row", "start", "string"])
+
+    strings = marked.where(F.size("hot") > 0).select("doc_row", "doc_key", "doc_text", "hot").mapInArrow(hashed, "doc_row long, start long, string binary")
+    around = marked.select("doc_row", "doc_key", "doc_text", "cold").mapInArrow(cut, around_schema)
+    return texts, around, strings
+
+
+def repeated_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text", length: int = LENGTH, max_group: int = MAX_GROUP) -> tuple[DataFrame, DataFrame]:
+    """The texts (``doc_row, doc_key, doc_text``) and the spans of bytes in them that are repeated.
+
+    Spans are one row per text: ``doc_row`` and an array of ``start``, ``end``.
+    """
+    texts, around, strings = _surroundings(docs, key, text, length, max_group)
     span_schema = "doc_row long, start long, end long"
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,20 +262,7 @@ def repeated_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows, strict=True)], names=["doc_row", "start", "end"])
 
-    around = marked.select("doc_row", "doc_key", "doc_text", "cold").mapInArrow(cut, around_schema)
     spans = around.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(scanned, span_schema)
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, text, hot in zip(*(batch[c].to_pylist() for c in ("doc_row", "doc_text", "hot")), strict=True):
-                data, wanted = text.encode(), np.array(hot, np.int64)
-                hashes, _, first, last = find_anchors(data, length)
-                own = np.isin(hashes.view(np.int64), wanted)
-                starts = [s for a, b in zip(first[own].tolist(), last[own].tolist(), strict=True) for s in range(a, b + 1)]
-                strings = [xxhash.xxh3_128_digest(data[s : s + length]) for s in starts]
-                yield pa.RecordBatch.from_arrays([pa.array([row] * len(starts), pa.int64()), pa.array(starts, pa.int64()), pa.array(strings, pa.binary())], names=["doc_row", "start", "string"])
-
-    strings = marked.where(F.size("hot") > 0).select("doc_row", "doc_key", "doc_text", "hot").mapInArrow(hashed, "doc_row long, start long, string binary")
     repeated = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
     hot_spans = strings.join(repeated, "string").select("doc_row", "start", (F.col("start") + length).alias("end"))
 
@@ -244,6 +270,31 @@ def repeated_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     return texts, found
 
 
+def repeat_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text", length: int = LENGTH, max_group: int = MAX_GROUP) -> DataFrame:
+    """All maximal repeats with every place where they stand: ``repeat_id, n_places, doc_row, doc_key, start, end``.
+
+    One row per repeat and place; ``start`` and ``end`` count bytes, and
+    ``repeat_id`` is a hash of the repeated string. Repeats lie within each other
+    where some places share more than others do. Each string of ``length`` bytes
+    that stands at n places lies in a repeat with just these n places. Around
+    anchors with over ``max_group`` occurrences each such string is a repeat of
+    its own. ``doc_row`` tells apart rows that share a key.
+    """
+    texts, around, strings = _surroundings(docs, key, text, length, max_group)
+    schema = pa.schema([("repeat_id", pa.binary()), *((c, pa.int64()) for c in ("n_places", "doc_row", "start", "end"))])
+
+    def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (row for group in _grouped(batches) for row in _groups_of(group, length))
+        while rows := list(islice(found, 20_000)):
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), schema.types, strict=True)], schema=schema)
+
+    groups = around.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(scanned, "repeat_id binary, n_places long, doc_row long, start long, end long")
+    counted = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n_places")).where("n_places > 1")
+    hot = strings.join(counted, "string").select(F.col("string").alias("repeat_id"), "n_places", "doc_row", "start", (F.col("start") + length).alias("end"))
+    keys = texts.select("doc_row", "doc_key").distinct()
+    return groups.union(hot).join(keys, "doc_row").select("repeat_id", "n_places", "doc_row", "doc_key", "start", "end")
+
+
 def without_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """Each text's bytes that are left: ``doc_key, n_bytes, n_removed, n_spans, kept``."""
     texts, spans = repeated_spans(docs, key=key, text=text, **options)
