@@ -23,7 +23,7 @@ from leadsync.operators.joins import join_result_code
 from leadsync.operators.sizing import written
 from leadsync.plans.extract import LEAD_COLUMNS, joined_lead_rows
 from leadsync.plans.report import lead_report, lead_reports_for_runs
-from leadsync.plans.upsert import plan_upsert
+from leadsync.plans.upsert import in_scope, plan_upsert
 from leadsync.session import fresh_dir
 from leadsync.sources.report_store import Published, ReportStore
 from leadsync.sources.tables import Tables
@@ -45,12 +45,15 @@ def upsert_into(
     label: str | None = None,
     target: str = "report",
     lead_rows: int | None = None,
+    report: DataFrame | None = None,
+    shared_path: str | None = None,
 ) -> SyncResult:
     """Upsert ``leads_report`` into the store's newest snapshot and publish the result.
 
     ``lead_rows``: the lead report's row count, when the caller already has
     it for a written lead report; otherwise the lead report is written and
-    counted here.
+    counted here. ``report`` and ``shared_path``: the newest snapshot's rows that
+    can be matched and the folder that holds all others, if they are kept apart.
     """
     if lead_rows is None:
         leads_report = written(leads_report, "lead-report")
@@ -58,8 +61,8 @@ def upsert_into(
     if lead_rows == 0:
         return SyncResult(target, True, 0, 0, None)
     total_rows, max_row = store.size()
-    plan = plan_upsert(store.read(), leads_report, rules, lead_rows, max_row)
-    published = store.publish(plan.snapshot, label, plan.updated_rows, plan.appended_rows, plan.max_row, total_rows + plan.appended_rows)
+    plan = plan_upsert(store.read() if report is None else report, leads_report, rules, lead_rows, max_row)
+    published = store.publish(plan.snapshot, label, plan.updated_rows, plan.appended_rows, plan.max_row, total_rows + plan.appended_rows, shared_path)
     return SyncResult(target, False, plan.updated_rows, plan.appended_rows, published)
 
 
@@ -168,13 +171,22 @@ def replay_days(
     published day. A day with an empty lead report publishes nothing.
 
     The lead reports of all days are computed together; only the upserts, which
-    build on each other, run day by day.
+    build on each other, run day by day. Report rows from before the first day's
+    window are written once and shared by all snapshots, as no day can match them.
     """
     done = max(store.labels(), default="")
     runs = {day.isoformat(): rules.with_(as_of=dt.datetime.combine(day, run_time)) for day in days(first, last) if day.isoformat() > done}
     if runs:
         reports = lead_reports(store.spark, tables, runs)
+        runs = {label: day_rules for label, day_rules in runs.items() if reports[label][1]}
+    if runs:
+        open_rows, shared_path = store.read(), None
+        if rules.match_scope == "window":
+            matchable = F.coalesce(in_scope(min(runs.values(), key=lambda r: r.first_signup_date)), F.lit(False))
+            shared_path = store.set_apart(open_rows.where(~matchable))
+            open_rows = open_rows.where(matchable)
         for label, day_rules in runs.items():
-            report, lead_rows = reports[label]
-            upsert_into(store, report, day_rules, label=label, lead_rows=lead_rows)
+            leads_report, lead_rows = reports[label]
+            result = upsert_into(store, leads_report, day_rules, label=label, lead_rows=lead_rows, report=open_rows, shared_path=shared_path)
+            open_rows = store.read_folders(result.published.path)
     return store.latest()

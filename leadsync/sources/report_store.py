@@ -8,6 +8,10 @@ when nothing is published yet), so they never see a half-written one; a run
 stopped before publishing leaves an unpublished folder that nobody reads, and
 the rerun writes a fresh folder. One writer per store is assumed.
 
+A series of upserts may set apart the rows that none of them can touch. These
+are written once, and each snapshot of the series consists of that folder and
+one of its own.
+
 Everything goes through Spark's readers and writers, so the store works on
 any file system the cluster uses.
 """
@@ -34,6 +38,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("appended_rows", T.LongType()),
         T.StructField("max_row", T.LongType()),
         T.StructField("total_rows", T.LongType()),
+        T.StructField("shared_path", T.StringType()),
     ]
 )
 
@@ -47,6 +52,8 @@ class Published:
     appended_rows: int = 0
     max_row: int | None = None
     total_rows: int | None = None
+    # folder with the snapshot's other rows, which it shares with further snapshots
+    shared_path: str | None = None
 
 
 class ReportStore:
@@ -85,7 +92,7 @@ class ReportStore:
                     raise
                 rows = []
             self._history = [
-                Published(r.version, r.path, r.label, r.updated_rows or 0, r.appended_rows or 0, r.max_row, r.total_rows)
+                Published(r.version, r.path, r.label, r.updated_rows or 0, r.appended_rows or 0, r.max_row, r.total_rows, r.shared_path)
                 for r in rows
             ]
         return list(self._history)
@@ -107,7 +114,18 @@ class ReportStore:
             return empty_report(self.spark, self.schema)
         if path == self.seed:
             return conform(self.name, self.spark.read.parquet(path), self.schema)
-        return self.spark.read.schema(self.schema).parquet(path)
+        shared = {p.shared_path for p in self.history() if p.path == path and p.shared_path}
+        return self.read_folders(path, *shared)
+
+    def read_folders(self, *paths: str) -> DataFrame:
+        """The rows of these folders, without any that their snapshots share."""
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def set_apart(self, rows: DataFrame) -> str:
+        """Write rows that several snapshots are to share; the folder, to be named when those are published."""
+        path = f"{self.root}/shared-{uuid.uuid4().hex[:12]}"
+        rows.select(*[f.name for f in self.schema.fields]).write.parquet(path)
+        return path
 
     def size(self) -> tuple[int, int]:
         """Number of rows and largest row address (1 when empty) of the newest snapshot.
@@ -133,34 +151,38 @@ class ReportStore:
         appended_rows: int = 0,
         max_row: int | None = None,
         total_rows: int | None = None,
+        shared_path: str | None = None,
     ) -> Published:
         """Write ``snapshot`` to a new folder, then append its entry to the log.
 
+        With ``shared_path`` (see ``set_apart``), the rows there belong to the snapshot too.
+
         ``max_row`` and ``total_rows`` are the snapshot's largest row address and
         number of rows when the caller knows them; they are kept in the log.
         """
         path = f"{self.root}/v{self._next_version():06d}-{uuid.uuid4().hex[:8]}"
         snapshot.select(*[f.name for f in self.schema.fields]).write.parquet(path)
-        return self._log(path, label, updated_rows, appended_rows, max_row, total_rows)
+        return self._log(path, label, updated_rows, appended_rows, max_row, total_rows, shared_path)
 
     def publish_again(self, label: str) -> Published:
         """Publish the newest snapshot under one more label, for a run that changes no row. Nothing is copied."""
         if self.current_path() is None:
             return self.publish(self.read(), label, max_row=1, total_rows=0)
         total_rows, max_row = self.size()
-        return self._log(self.current_path(), label, 0, 0, max_row, total_rows)
+        last = self.latest()
+        return self._log(self.current_path(), label, 0, 0, max_row, total_rows, last.shared_path if last else None)
 
     def _next_version(self) -> int:
         last = self.latest()
         return 1 if last is None else last.version + 1
 
-    def _log(self, path: str, label: str | None, updated_rows: int, appended_rows: int, max_row: int | None, total_rows: int | None) -> Published:
+    def _log(self, path: str, label: str | None, updated_rows: int, appended_rows: int, max_row: int | None, total_rows: int | None, shared_path: str | None = None) -> Published:
         version = self._next_version()
         entry = self.spark.createDataFrame(
-            [(version, path, label, int(updated_rows), int(appended_rows), max_row, total_rows)], LOG_SCHEMA
+            [(version, path, label, int(updated_rows), int(appended_rows), max_row, total_rows, shared_path)], LOG_SCHEMA
         )
         entry.coalesce(1).write.mode("append").json(self.log_path)
-        published = Published(version, path, label, updated_rows, appended_rows, max_row, total_rows)
+        published = Published(version, path, label, updated_rows, appended_rows, max_row, total_rows, shared_path)
         self._history = self.history() + [published]
         return published
 

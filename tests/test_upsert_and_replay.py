@@ -126,6 +126,17 @@ def test_replay_matches_daily_sql_and_resumes(spark):
     assert rows_of_spark(resumed.read()) == want
 
 
+def test_replayed_days_share_the_rows_that_no_day_can_match(spark, tables001):
+    store = ReportStore(spark, tempfile.mkdtemp(prefix="replay-") + "/s", seed=tables001.path("report"))
+    replay_days(store, tables001, dt.date(2025, 6, 10), dt.date(2025, 6, 11), RULES)
+    first, last = ReportStore(spark, store.root, seed=store.seed).history()
+    assert first.shared_path == last.shared_path
+    for run in (first, last):
+        own = store.read_folders(run.path)
+        assert own.count() < run.total_rows / 2 and own.where("signup_date LIKE '%2024'").count() == 0
+        assert store.read(run.path).count() == run.total_rows
+
+
 @pytest.mark.parametrize("scope", ["window", "all"])
 def test_update_and_append_partition_the_keys(spark, tables001, scope):
     rules = RULES.with_(match_scope=scope)
