@@ -137,6 +137,20 @@ def test_replayed_days_share_the_rows_that_no_day_can_match(spark, tables001):
         assert store.read(run.path).count() == run.total_rows
 
 
+def test_shared_rows_belong_to_every_snapshot_that_names_them(spark):
+    root = tempfile.mkdtemp(prefix="shared-") + "/s"
+    schema = "sheet_row long, note string"
+    store = ReportStore(spark, root, schema=spark.createDataFrame([], schema).schema)
+    shared = store.set_apart(spark.createDataFrame([(2, "old")], schema))
+    store.publish(spark.createDataFrame([(3, "a")], schema), "1", 0, 1, 3, 2, shared)
+    store.publish_again("2")
+    store.publish(spark.createDataFrame([(9, "alone")], schema), "3", 0, 0, 9, 1)
+    fresh = ReportStore(spark, root, schema=store.schema)
+    rows = [sorted(tuple(r) for r in fresh.read(p.path).collect()) for p in fresh.history()]
+    assert rows == [[(2, "old"), (3, "a")], [(2, "old"), (3, "a")], [(9, "alone")]]
+    assert [r.total_rows for r in fresh.published_runs().orderBy("run_label").collect()] == [2, 2, 1]
+
+
 @pytest.mark.parametrize("scope", ["window", "all"])
 def test_update_and_append_partition_the_keys(spark, tables001, scope):
     rules = RULES.with_(match_scope=scope)
