@@ -58,13 +58,18 @@ def agent_call_activity(attempts: DataFrame) -> DataFrame:
 
 
 def lead_call_history(attempts: DataFrame) -> DataFrame:
-    """Per lead: distinct attempts, first and last call time, distinct agents."""
-    return attempts.groupBy("lead_pk").agg(
+    """Per lead: distinct attempts, first and last call time, distinct agents.
+
+    Both distinct counts in one aggregate would hold each call several times in a
+    task's memory, so each has an aggregate of its own.
+    """
+    calls = attempts.groupBy("lead_pk").agg(
         F.count_distinct("attempt_pk").alias("attempts"),
         F.min("finished_at").alias("first_call_at"),
         F.max("finished_at").alias("last_call_at"),
-        F.count_distinct("agent_pk").alias("agents"),
     )
+    agents = attempts.groupBy("lead_pk").agg(F.count_distinct("agent_pk").alias("agents"))
+    return _null_safe_join(calls, agents, ["lead_pk"], "inner")
 
 
 def first_call_delay(leads: DataFrame, attempts: DataFrame) -> DataFrame:

@@ -158,3 +158,16 @@ def test_quantiles_rank_error(spark, sf001, duck001):
 def test_report_counts_from_other_summaries(spark, sf001, duck001):
     got = catalog.weekly_recruitment_summary(spark, sf001)
     assert rows_of_spark(got) == rows_of_duck(with_lead_report(duck001, catalog.lead_report(spark, sf001)), summaries.WEEKLY_RECRUITMENT_SUMMARY_SQL)
+
+
+def test_call_history_holds_each_call_once(spark):
+    rows = [(1, 5, 7, "2025-06-01 10:00:00"), (1, 5, 7, "2025-06-01 10:00:00"), (2, 5, 7, None), (3, 5, 8, "2025-06-02 10:00:00"), (4, 6, None, None), (5, None, 7, None)]
+    calls = spark.createDataFrame(rows, "attempt_pk long, lead_pk long, agent_pk long, finished_at string").withColumn("finished_at", F.col("finished_at").cast("timestamp_ntz"))
+    history = summaries.lead_call_history(calls)
+    assert {(r.lead_pk, r.attempts, str(r.first_call_at), str(r.last_call_at), r.agents) for r in history.collect()} == {
+        (5, 3, "2025-06-01 10:00:00", "2025-06-02 10:00:00", 2),
+        (6, 1, "None", "None", 0),
+        (None, 1, "None", "None", 1),
+    }
+    # an Expand copies every row once per distinct count
+    assert "Expand" not in history._jdf.queryExecution().executedPlan().toString()
