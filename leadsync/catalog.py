@@ -646,7 +646,7 @@ def report_export_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     Lines that can't be read and report rows that no line was saved from are written aside.
     """
     t = tables_at(spark, tables_dir)
-    placed = grid.placed_lines(t["report_export"])
+    placed = written(grid.placed_lines(t["report_export"]), "report_export_lines")
     cells = written(grid.compared_with_report(grid.report_cells(placed), t["report"]), "report_export_grid")
     _set_aside(spark, grid.left_out_lines(placed), "export lines that can't be read", "report_export_left_out")
     _set_aside(spark, grid.uncovered_rows(cells, t["report"]), "report rows missing from the export", "report_export_uncovered")

@@ -36,17 +36,22 @@ def header_names(lines: DataFrame) -> DataFrame:
 
 
 def placed_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its fields, its file's column places and, if it can't be read, the ``problem``."""
-    read = lines.select("line_pk", "file_no", "line_no", "sheet_row", "line", csv_fields(F.col("line")).alias("fields"))
-    places = F.array(*(F.array_position("fields", display_name(c)) for c in CELLS))
-    headers = read.where("line_no = 1").groupBy("file_no").agg(F.count(F.lit(1)).alias("headers"), F.min(F.when(F.col("fields").isNotNull(), places)).alias("places"))
+    """Every line with its fields, its file's column places and, if it can't be read, the ``problem`` and the stored text.
+
+    Lines are joined to the places as stored and split into fields afterwards, so
+    that each text is shuffled once.
+    """
+    places = F.array(*(F.array_position("fields", display_name(c)).cast("int") for c in CELLS))
+    headers = lines.where("line_no = 1").select("file_no", csv_fields(F.col("line")).alias("fields")).groupBy("file_no").agg(F.count(F.lit(1)).alias("headers"), F.min(F.when(F.col("fields").isNotNull(), places)).alias("places"))
     problem = (
         F.when(F.col("headers").isNull(), "file without a header")
         .when(F.col("headers") > 1, "file with several headers")
         .when(F.col("places").isNull(), "file with a malformed header")
         .when(F.col("fields").isNull(), "malformed line")
     )
-    return read.join(headers, "file_no", "left").withColumn("problem", problem)
+    read = lines.select("line_pk", "file_no", "line_no", "sheet_row", "line").join(headers, "file_no", "left")
+    read = read.withColumn("fields", csv_fields(F.col("line"))).withColumn("problem", problem)
+    return read.withColumn("line", F.when(F.col("problem").isNotNull(), F.col("line")))
 
 
 def report_cells(placed: DataFrame) -> DataFrame:

@@ -103,3 +103,9 @@ def test_unreadable_files_are_set_aside_with_the_reason(spark):
     assert problems == {3: "malformed line", 5: several, 6: several, 7: several, 8: broken, 9: broken, 10: "file without a header"}
     report = spark.createDataFrame([(7, "5"), (8, "6"), (11, None)], "sheet_row long, result_id string")
     assert {r.sheet_row for r in export_grid.uncovered_rows(export_grid.report_cells(placed), report).collect()} == {8, 11}
+
+
+def test_lines_are_split_into_fields_after_the_shuffle(spark):
+    lines = spark.createDataFrame([(1, 1, 1, None, "Status")], "line_pk long, file_no long, line_no long, sheet_row long, line string")
+    plan = export_grid.placed_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("regexp_extract_all") < plan.index("Join")
