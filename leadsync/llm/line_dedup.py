@@ -76,8 +76,14 @@ def repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
     own = docs.where(F.col(text).isNotNull()).select(F.col(key).cast("long").alias("doc_key"), F.xxhash64(text).alias("doc_hash"), F.col(text).alias("doc_text"))
-    split = own.select("doc_key", "doc_hash", F.posexplode(F.split("doc_text", "\n")).alias("line_no", "line"))
-    at = F.struct(F.coalesce("doc_key", F.lit(-(2**63))).alias("key"), F.col("doc_hash").alias("hash"), F.col("line_no").alias("no"))
+    own = own.withColumn("doc_key", F.coalesce("doc_key", F.lit(-(2**63))))
+    # lines carry their text's hash only where texts share a key: hashes don't compress, and each line makes many rows
+    hashes = kept(own.select("doc_key", "doc_hash").distinct(), "hashes")
+    shared = kept(hashes.groupBy("doc_key").count().where("count > 1").select("doc_key"), "shared-keys")
+    told_apart = F.lit(False) if shared.isEmpty() else possible_values(shared, "doc_key")(F.col("doc_key"))
+    tie = F.when(told_apart, F.col("doc_hash")).otherwise(F.lit(0).cast("long"))
+    split = own.select("doc_key", tie.alias("tie"), F.posexplode(F.split("doc_text", "\n")).alias("line_no", "line"))
+    at = F.struct(F.col("doc_key").alias("key"), F.col("tie").alias("hash"), F.col("line_no").alias("no"))
     lines = split.select(at.alias("at"), F.trim("line", F.lit(_SPACES)).alias("line")).where("line <> ''")
 
     # equal lines, by hash: all but the earliest go, and only that one is compared with others
@@ -122,7 +128,9 @@ def repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     near = similar(first.groupBy("at").agg(F.max_by("x", "n").alias("x")), "near")
     rest = lines_met.join(near, "at", "left_anti").join(as_x, "pair").where("x < at").where(_can_match(similarity)).select("x", "at").distinct()
     removed = copies.union(near).union(similar(rest, "rest")).distinct()
-    return removed.select(F.when(F.col("at.key") != -(2**63), F.col("at.key")).alias("doc_key"), F.col("at.hash").alias("doc_hash"), F.col("at.no").alias("line_no"))
+    of = hashes.select(F.struct(F.col("doc_key").alias("key"), tie.alias("hash")).alias("of"), "doc_hash")
+    found = removed.select(F.struct("at.key", "at.hash").alias("of"), F.col("at.no").alias("line_no")).join(of, "of")
+    return found.select(F.when(F.col("of.key") != -(2**63), F.col("of.key")).alias("doc_key"), "doc_hash", "line_no")
 
 
 def lines_by_document(removed: DataFrame) -> DataFrame:
