@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from leadsync.llm import host_rules, line_dedup, near_duplicates, packing, repeats
 from leadsync.llm.queries import END_OF_PACKED_DOCUMENT, documents, tokenizer_file
-from leadsync.session import fresh_dir
+from leadsync.session import fresh_dir, write_step
 
 
 def _counted(docs: DataFrame) -> DataFrame:
@@ -61,7 +61,5 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     result, folder = documents(spark, tables_dir), fresh_dir(spark, "corpus")
     for name, stage in STAGES:
         made = stage(spark, result, tables_dir)
-        path = f"{folder}/{name.replace(' ', '-')}"
-        made.write.parquet(path)
-        result = spark.read.schema(made.schema).parquet(path)
+        result = write_step(made, f"{folder}/{name.replace(' ', '-')}")
     return result

@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadsync.session import fresh_dir
+from leadsync.session import fresh_dir, write_step
 
 
 def _written(df: DataFrame) -> DataFrame:
     """``df`` written to the shared folder and read back: later rounds don't repeat earlier ones."""
-    folder = fresh_dir(df.sparkSession, "components")
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return write_step(df, fresh_dir(df.sparkSession, "components"))
 
 
 def _to_least(links: DataFrame) -> DataFrame:

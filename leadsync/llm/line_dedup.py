@@ -6,8 +6,9 @@ ordered alike, rare words first. Two sets that similar differ in few words, and
 each of these parts at most one pair of neighbours among the words that both
 have. So some two neighbours among the first words are neighbours in both sets
 (prefix filter on word pairs), and few other lines share such a pair. Lines that
-meet are compared by size (length filter) and by the words left from the shared
-pair on (positional filter), and what passes is compared word by word.
+meet are compared by size (length filter) and by a sketch of 64 bits, of which
+each word flips one: no more bits differ than words do. So few texts of lines that
+meet by chance are fetched. What passes is compared word by word.
 
 Boilerplate with small changes makes large groups of similar lines. They don't
 become pairs of all with all: each line is first compared with one line only, of
@@ -28,13 +29,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadsync.llm.columns import frequency_classes, once, possible_values, words_of
-from leadsync.session import fresh_dir
+from leadsync.session import fresh_dir, write_step
 
 _SPACES = " \t\n\x0b\f\r"
 
 
 def _first_pairs(lines: DataFrame, frequency: Callable[[Column], Column], similarity: float) -> DataFrame:
-    """``at`` and ``size`` of each line with the hashes ``pairs`` of its first neighbouring words.
+    """``at``, ``size`` and ``sketch`` of each line with the hashes ``pairs`` of its first neighbouring words.
 
     A word is 56 bits of its hash behind its frequency class, so that plain
     order is rare words first. A line of one word has that word for a pair.
@@ -50,15 +51,16 @@ def _first_pairs(lines: DataFrame, frequency: Callable[[Column], Column], simila
     differing = F.floor((size - own) * (1 - similarity) / similarity + 1e-9)
     n = (own + differing + 1).cast("int")
     pairs = F.zip_with(F.slice("words", F.lit(1), n), F.slice("words", F.lit(2), n), lambda a, b: F.xxhash64(a, b))
-    return lines.select("at", F.sort_array(F.transform(hashes, ranked)).alias("words")).select("at", size.alias("size"), pairs.alias("pairs"))
+    one = F.lit(1).cast("long")
+    sketch = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", one, w.bitwiseAND(63).cast("int"))))
+    return lines.select("at", F.sort_array(F.transform(hashes, ranked)).alias("words")).select("at", size.alias("size"), sketch.alias("sketch"), pairs.alias("pairs"))
 
 
 def _can_match(similarity: float) -> Column:
-    """Length and positional filter for lines x and y that share a pair of words."""
-    left = F.least(F.col("x_size") - F.col("x_place"), F.col("size") - F.col("place"))
-    needed = similarity / (1 + similarity) * (F.col("x_size") + F.col("size")) - 1e-9
+    """Length and sketch filter for two lines that share a pair of words."""
     alike = F.least("x_size", "size") >= similarity * F.greatest("x_size", "size") - 1e-9
-    return alike & (left + F.least("x_place", "place") >= needed)
+    differing = (1 - similarity) / (1 + similarity) * (F.col("x_size") + F.col("size")) + 1e-9
+    return alike & (F.bit_count(F.col("x_sketch").bitwiseXOR(F.col("sketch"))) <= differing)
 
 
 def repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
@@ -72,8 +74,7 @@ def repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     folder = fresh_dir(spark, "line-dedup")
 
     def kept(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+        return write_step(df, f"{folder}/{name}")
 
     own = docs.where(F.col(text).isNotNull()).select(F.col(key).cast("long").alias("doc_key"), F.xxhash64(text).alias("doc_hash"), F.col(text).alias("doc_text"))
     own = own.withColumn("doc_key", F.coalesce("doc_key", F.lit(-(2**63))))
@@ -111,15 +112,15 @@ def repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     unsure = _first_pairs(lines.where(copied), frequency, similarity).join(copies.select("at", F.lit(True).alias("copy")), "at", "left")
     firsts = _first_pairs(lines.where(~copied), frequency, similarity).union(unsure.where("copy IS NULL").drop("copy"))
     # the outer form, as Spark would put a filter before the plain one that cuts each line into words many times
-    paired = firsts.select("at", "size", F.posexplode_outer("pairs").alias("place", "pair"))
-    dealt = paired.select("pair", F.struct("at.key", "at.hash", "at.no", "size", "place").alias("line"))
+    paired = firsts.select("at", "size", "sketch", F.explode_outer("pairs").alias("pair"))
+    dealt = paired.select("pair", F.struct("at.key", "at.hash", "at.no", "size", "sketch").alias("line"))
     # one pass over the sorted pairs finds those of several lines, and the earliest line of each
     same_pair = Window.partitionBy("pair").orderBy("line")
     ranked = dealt.select("pair", "line", F.first("line").over(same_pair).alias("earliest"), F.lead("pair").over(same_pair).alias("next"))
 
     def parts(line: str, prefix: str = "") -> list[Column]:
         at = F.struct(*(F.col(f"{line}.{c}").alias(c) for c in ("key", "hash", "no")))
-        return [at.alias("x" if prefix else "at"), *(F.col(f"{line}.{c}").alias(prefix + c) for c in ("size", "place"))]
+        return [at.alias("x" if prefix else "at"), *(F.col(f"{line}.{c}").alias(prefix + c) for c in ("size", "sketch"))]
 
     met = kept(ranked.where("earliest < line OR next IS NOT NULL").drop("next"), "met")
     lines_met, as_x = met.select("pair", *parts("line")), met.select("pair", *parts("line", "x_"))

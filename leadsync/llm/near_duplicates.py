@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from leadsync.llm.columns import possible_values
 from leadsync.llm.components import components
-from leadsync.session import fresh_dir
+from leadsync.session import fresh_dir, write_step
 
 WORDS = 5
 TREES, MAX_DEPTH = 16, 8
@@ -137,8 +137,7 @@ def similar_texts(docs: DataFrame, *, key: str = "doc_id", text: str = "text", s
     folder = fresh_dir(spark, "near-duplicates")
 
     def kept(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+        return write_step(df, f"{folder}/{name}")
 
     texts = docs.select(F.col(key).cast("long").alias("doc_key"), F.coalesce(F.col(text), F.lit("")).alias("doc_text")).withColumn("text_id", F.unhex(F.md5("doc_text")))
     rows = kept(_tree_nodes(texts, prefix_depth(similarity, recall)), "nodes")

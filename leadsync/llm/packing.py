@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadsync.llm.encoding import encoder, text_runs
-from leadsync.session import fresh_dir
+from leadsync.session import fresh_dir, write_step
 
 _TASK_BITS = 40  # sequence ids: task number, then the sequence's number in its task
 
@@ -103,10 +103,7 @@ def pack_pieces(pieces: DataFrame, *, max_tokens: int = 4096, open_bins: int = 2
     the number of tasks (each fills about ``open_bins * bins_per_task``
     sequences), and a retried task reads the same rows in the same order.
     """
-    spark = pieces.sparkSession
-    folder = fresh_dir(spark, "packing")
-    pieces.write.parquet(folder)
-    written = spark.read.schema(pieces.schema).parquet(folder)
+    written = write_step(pieces, fresh_dir(pieces.sparkSession, "packing"))
     total = written.agg(F.sum("length")).first()[0] or 0
     tasks = 1 + int(total) // (max_tokens * open_bins * bins_per_task)
 

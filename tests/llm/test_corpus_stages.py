@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from leadsync.llm import host_rules, line_dedup, near_duplicates, repeats
+from leadsync.session import SHUFFLE_CLEANUP_CONF, write_step
 
 STAGES = [host_rules.accepted_documents, line_dedup.drop_repeated_lines, near_duplicates.one_per_class, repeats.drop_repeats]
 
@@ -25,6 +28,21 @@ def test_stages_keep_columns_and_clean_rows(docs_of, stage):
     assert stage(docs.selectExpr(*(f"if(doc_id < 0, {c}, null) {c}" for c in docs.columns))).count() >= 0
 
 
+def test_written_steps_leave_no_shuffle_files(spark, tmp_path):
+    def shuffled():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {f for f in files.split("\n") if "/shuffle_" in f}
+
+    before, setting = shuffled(), spark.conf.get(SHUFFLE_CLEANUP_CONF)
+    step = write_step(spark.range(1000).repartition(5, "id").groupBy((F.col("id") % 7).alias("k")).count(), str(tmp_path / "step"))
+    assert sorted(r["count"] for r in step.collect()) == [142, 143, 143, 143, 143, 143, 143]
+    deadline = time.time() + 20
+    while shuffled() - before and time.time() < deadline:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert spark.conf.get(SHUFFLE_CLEANUP_CONF) == setting
+
+
 def test_one_document_of_each_class_stays(docs_of):
     text = " ".join(f"w{i}" for i in range(200))
     rows = [(5, text), (3, text + " more"), (3, text + " more"), (9, "own text"), (None, text), (None, "alone"), (7, None), (8, "")]

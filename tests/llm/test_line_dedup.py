@@ -68,6 +68,17 @@ def test_similar_lines_share_a_pair_of_first_words():
         assert pairs[0] & pairs[1]
 
 
+def test_lines_that_meet_by_chance_are_not_fetched(spark, docs_of, tmp_path, monkeypatch):
+    # each two lines share their two rarest words and little else
+    random.seed(6)
+    common = [f"c{i}" for i in range(60)]
+    rows = [(i, " ".join([f"a{i // 2}", f"b{i // 2}", *random.sample(common, 18)])) for i in range(200)]
+    monkeypatch.setattr(line_dedup, "fresh_dir", lambda *_: str(tmp_path / "steps"))
+    assert line_dedup.repeated_lines(docs_of(rows)).count() == 0
+    assert spark.read.parquet(str(tmp_path / "steps/met")).count() >= 200
+    assert all(spark.read.parquet(str(tmp_path / f"steps/{name}-pairs")).count() == 0 for name in ("near", "rest"))
+
+
 def test_less_similar_lines_are_refused(docs_of):
     with pytest.raises(ValueError, match="over 2/3"):
         line_dedup.repeated_lines(docs_of([(1, "a b")]), similarity=0.5)
