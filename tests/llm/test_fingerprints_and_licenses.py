@@ -103,6 +103,16 @@ def _plain_matches(text, notices, containment):
     return found
 
 
+def test_license_words_break_at_other_ascii_characters_only(docs_of):
+    chars = [chr(c) for c in (*range(0x500), 0x2028, 0x3000, 0xFFFF, 0x10000, 0x1F600, 0x10FFFF)]
+    rows = [(0, "".join(f"aB{c}" for c in chars)), (1, "".join(chars)), (2, " ".join(chars))]
+    got = docs_of(rows).select("doc_id", licenses.license_words(F.col("text")).alias("words")).collect()
+    counts = {r.doc_key: r.n_words for r in licenses.scan_licenses(docs_of(rows)).collect()}
+    for doc, text in rows:
+        plain = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        assert {r.doc_id: r.words for r in got}[doc] == plain and counts[doc] == len(plain)
+
+
 def test_license_scan_finds_what_comparing_all_blocks_finds(docs_of):
     random.seed(5)
     texts = [None, "", "MIT license, the Apache License; GNU GENERAL PUBLIC LICENSE\nmit\nlicense", "Mit licenses", "license"]
