@@ -13,7 +13,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from itertools import accumulate, chain, repeat
+from itertools import chain, islice, repeat
 
 import numpy as np
 
@@ -21,6 +21,7 @@ import numpy as np
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _TEXT_CHARS_AT_ONCE = 2_000_000
+_WORDS_AT_ONCE, _WORDS_JOINED = 2_000, 50
 
 
 def _pieces(text: str) -> list[str]:
@@ -35,33 +36,54 @@ def _pieces(text: str) -> list[str]:
 class CachedEncoder:
     """Encodes texts with a ``tokenizers`` file, keeping the ids of up to ``max_words`` pieces.
 
-    A full cache is emptied, so a worker's memory stays bounded.
+    A full cache keeps the half that it met first, which has most of the frequent
+    pieces, so a worker's memory stays bounded.
     """
 
-    def __init__(self, path: str, max_words: int = 1_500_000):
+    def __init__(self, path: str, max_words: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        special = self._tokenizer.get_added_tokens_decoder().items()
+        self._mark = next(((i, t.content) for i, t in special if t.special and not (t.normalized or t.lstrip or t.rstrip or t.single_word)), None)
         self._max_words = max_words
-        self._clear()
-
-    def _clear(self) -> None:
         self._slot: dict[str, int] = {}
         self._ids = array("I")
         self._starts = array("q", [0])
 
+    def _shorten(self, words: int) -> None:
+        self._slot = dict(islice(self._slot.items(), words))
+        self._starts = self._starts[: words + 1]
+        self._ids = self._ids[: self._starts[-1]]
+
     def _add(self, words: list[str]) -> None:
-        pieces = [word[1:] if word[:1] == " " else " " + word for word in words]
-        found = [encoded.ids for encoded in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        for first in range(0, len(words), _WORDS_AT_ONCE):
+            ids, counts = self._tokenized([word[1:] if word[:1] == " " else " " + word for word in words[first : first + _WORDS_AT_ONCE]])
+            self._starts.frombytes((self._starts[-1] + np.cumsum(counts)).tobytes())
+            self._ids.frombytes(ids.tobytes())
         self._slot.update(zip(words, range(len(self._slot), len(self._slot) + len(words)), strict=True))
-        self._starts.extend(accumulate(map(len, found), initial=self._starts.pop()))
-        self._ids.extend(chain.from_iterable(found))
+
+    def _tokenized(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces in a row and each piece's number of ids.
+
+        The tokenizer takes far longer for many short texts than for a few long
+        ones, so pieces are joined by a special token, at which it cuts any text.
+        """
+        if self._mark:
+            mark_id, mark = self._mark
+            joined = [mark.join([*pieces[i : i + _WORDS_JOINED], ""]) for i in range(0, len(pieces), _WORDS_JOINED)]
+            ids = np.fromiter(chain.from_iterable(e.ids for e in self._tokenizer.encode_batch_fast(joined, add_special_tokens=False)), np.uint32)
+            ends = np.flatnonzero(ids == mark_id)
+            if len(ends) == len(pieces):  # else a piece has the special token in it
+                return ids[ids != mark_id], np.diff(ends, prepend=-1) - 1
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row (uint32) and each text's number of ids."""
         if len(self._slot) > self._max_words:
-            self._clear()
+            self._shorten(self._max_words // 2)
         pieces = [_pieces(text) for text in texts]
         flat = list(chain.from_iterable(pieces))
         slots = np.fromiter(map(self._slot.get, flat, repeat(-1)), np.int64, len(flat))

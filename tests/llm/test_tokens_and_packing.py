@@ -31,6 +31,18 @@ def test_cached_encoder_equals_the_tokenizer(name):
             assert [x.tolist() for x in got] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_full_cache_keeps_the_words_it_met_first(name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    plain, cached = Tokenizer.from_file(path), CachedEncoder(path, 1000)
+    # made-up words, some with a special token in them
+    texts = [" ".join(f"w{i * 700 + k}" + "<|endoftext|>" * (i == 3 and k % 90 == 0) for k in range(700)) for i in range(8)]
+    for text in texts:
+        ids, counts = cached.encode([text])
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids and counts.tolist() == [len(ids)]
+        assert len(cached._slot) <= 1700 and "w1" in cached._slot
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.lists(st.one_of(st.integers(0, 3), st.integers(0, 50_000), st.integers(0, 2**64 - 1)), max_size=600), max_size=6))
 def test_simple8b_round_trip(lists):
